@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -22,7 +23,7 @@ def list_text(items: Column | str) -> Column:
     return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _python_float_text(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if pd.isna(v) else repr(float(v)))
 

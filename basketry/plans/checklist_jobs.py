@@ -14,7 +14,7 @@ from ..functions.text import join_line, list_text
 from ..operators.cooccurrence import pair_counts
 from ..operators.mining import item_frequencies
 from ..operators.numbering import dense_index
-from ..session import fresh_output
+from ..session import fresh_output, materialize, output_root
 from ..sources.checklists import (number_baskets, parse_lines, read_basket_lines,
                                   read_baskets)
 from ..sources.territories import code_at, small_domain
@@ -185,3 +185,20 @@ def pair_cooccurrence_counts_job(spark: SparkSession, tables_dir: str) -> DataFr
     return pairs.select(F.col("a").alias("code_a"), F.col("b").alias("code_b"),
                         F.col("together").alias("baskets"))
 
+
+
+def ingest_basket_lines_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load checklist lines into a numbered basket table, quarantining blank lines.
+
+    Quarantined lines keep their ids, so basket ids stay line positions.  Both
+    tables are overwritten in full, so a rerun writes identical tables.
+    """
+    numbered = materialize(number_baskets(parse_lines(read_basket_lines(spark, tables_dir))))
+    reason = F.when(F.col("value") == "", F.lit("blank"))
+    rows = numbered.withColumn("reason", reason)
+    base = out_dir or f"{output_root(spark).rstrip('/')}/ingest_basket_lines"
+    rows.where(F.col("reason").isNull()).select("id", "name", "items").write.mode(
+        "overwrite").parquet(f"{base}/baskets")
+    rows.where(F.col("reason").isNotNull()).select("file_name", "line_no", "id", "reason").write.mode(
+        "overwrite").parquet(f"{base}/quarantine")
+    return rows.select("id", "name", "items", "reason")
