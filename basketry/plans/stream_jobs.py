@@ -92,7 +92,9 @@ def stream_dedup_occurrences_job(spark: SparkSession, tables_dir: str, folder: s
               .drop("_event"))
     writer = stream.writeStream.format("parquet").outputMode("append").option("path", f"{base}/table")
     run_available(writer, f"{base}/_checkpoint")
-    return spark.read.schema(OCCURRENCES).parquet(f"{base}/table")
+    return spark.read.schema(OCCURRENCES).parquet(f"{base}/table").select(
+        "occ_id", "loaded_at", "taxon_id", "taxon_name", "region_code", "observed_at",
+        "status", "source", "remarks")
 
 
 def stream_region_daily_counts_job(spark: SparkSession, tables_dir: str, folder: str | None = None,
