@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import BROADCAST_ROW_LIMIT, materialize
+from ..session import BROADCAST_ROW_LIMIT, materialize, materialize_partitioned
 
 DEFAULT_MAX_ITER = 100
 
@@ -114,20 +114,21 @@ class KMeansResult:
         raise KeyError(run_id)
 
 
-def _exact_distance(n: str, m: str, dot: str, q: str) -> tuple:
-    """Numerator and denominator of the squared distance, as DECIMAL(38,0)."""
-    d = T.DecimalType(38, 0)
-    nn = F.col(n).cast(d)
-    num = nn * nn * F.col(m).cast(d) - F.lit(2).cast(d) * nn * F.col(dot).cast(d) + F.col(q).cast(d)
-    return num, nn * nn
-
-
 def _argmin_expr(col: str) -> F.Column:
-    """The candidate with the least ``num/den`` (exact), then the lowest cluster."""
+    """The candidate with the least ``num/den``, ties to the lowest cluster, exactly.
+
+    Distances whose doubles differ by more than a relative 1e-12 are ordered by
+    the doubles, which are within a few ulps of the exact values; closer pairs
+    are ordered exactly by cross-multiplying numerators and denominators in
+    DECIMAL(38,0).  Candidates come in cluster order, so keeping the accumulator on
+    equality keeps the lowest cluster.
+    """
+    exact = ("IF(CAST(x.num AS DECIMAL(38,0)) * CAST(acc.den AS DECIMAL(38,0)) < "
+             "CAST(acc.num AS DECIMAL(38,0)) * CAST(x.den AS DECIMAL(38,0)), x, acc)")
     return F.expr(
         f"aggregate({col}, {col}[0], (acc, x) -> "
-        "IF(x.num * acc.den < acc.num * x.den OR "
-        "(x.num * acc.den = acc.num * x.den AND x.cluster < acc.cluster), x, acc))")
+        "IF(abs(x.d - acc.d) > 1e-12 * greatest(abs(acc.d), 1.0), "
+        f"IF(x.d < acc.d, x, acc), {exact}))")
 
 
 class _Engine:
@@ -140,7 +141,7 @@ class _Engine:
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         key = "feature" if self.small_entities else "pos"
         slim = inc.select(F.col("pos").cast("bigint").alias("pos"), "feature").distinct()
-        self.inc = materialize(slim.repartition(parts, key))
+        self.inc = materialize_partitioned(slim, parts, key)
         sizes = self.inc.groupBy("pos").agg(F.count(F.lit(1)).alias("m"))
         ent = self.spark.range(n_entities).withColumnRenamed("id", "pos")
         self.ent = materialize(ent.join(sizes, "pos", "left").select(
@@ -158,38 +159,74 @@ class _Engine:
         return (self.inc.join(d, "pos")
                 .groupBy("run", "cluster", "feature").agg(F.count(F.lit(1)).alias("s")))
 
-    def stats(self, defs: DataFrame, counts: DataFrame) -> DataFrame:
-        """``run, cluster, n, q`` for every defined centre (Σk rows, broadcast)."""
-        n = defs.groupBy("run", "cluster").agg(F.count(F.lit(1)).alias("n"))
-        q = counts.groupBy("run", "cluster").agg(F.sum(F.col("s") * F.col("s")).alias("q"))
-        return F.broadcast(n.join(q, ["run", "cluster"], "left").select(
-            "run", "cluster", "n", F.coalesce("q", F.lit(0)).cast("bigint").alias("q")))
-
     # -- one assignment step ---------------------------------------------------
-    def assign(self, defs: DataFrame, active: list[int]) -> DataFrame:
-        """Nearest centre of every entity for the ``active`` runs: ``run, pos, cluster, num, den``."""
+    def scored(self, defs: DataFrame, active: list[int], prev: DataFrame | None) -> DataFrame:
+        """Distances of every entity to every centre of the ``active`` runs.
+
+        Returns ``run, pos, prev, cands`` where ``cands`` holds, in cluster order,
+        ``struct(cluster, num, den, d)`` with ``d = num / den`` the squared distance.
+
+        The per-cluster dot products are k conditional sums in a single
+        aggregation keyed by ``(run, pos)``.  Entities with no features and the
+        previous assignment enter that aggregation through a union, so neither
+        needs a join; the centre statistics are one broadcast row per run.
+        """
         defs = defs.where(F.col("run").isin(active))
         counts = self.counts(defs)
         if self.broadcast_counts:
             counts = F.broadcast(counts)
-        stats = self.stats(defs, counts)
-        dots = (self.inc.join(counts, "feature")
-                .groupBy("run", "pos", "cluster").agg(F.sum("s").alias("dot")))
-        pairs = F.array(*[F.struct(F.lit(r).cast("int").alias("run"),
-                                   F.lit(c).cast("int").alias("cluster"))
-                          for r in active for c in range(self.runs[r].k)])
-        cand = self.ent.select("pos", "m", F.explode(pairs).alias("rc")).select(
-            F.col("rc.run").alias("run"), "pos", F.col("rc.cluster").alias("cluster"), "m")
-        full = (cand.join(dots, ["run", "pos", "cluster"], "left")
-                .join(stats, ["run", "cluster"])
-                .withColumn("dot", F.coalesce("dot", F.lit(0))))
-        num, den = _exact_distance("n", "m", "dot", "q")
-        scored = full.select("run", "pos", F.struct(num.alias("num"), den.alias("den"),
-                                                    F.col("cluster")).alias("c"))
-        best = scored.groupBy("run", "pos").agg(F.collect_list("c").alias("cs"))
-        return best.select("run", "pos", _argmin_expr("cs").alias("b")).select(
-            "run", "pos", F.col("b.cluster").alias("cluster"),
-            F.col("b.num").alias("num"), F.col("b.den").alias("den"))
+        k_max = max(self.runs[r].k for r in active)
+        # n (members) and q (sum of squared counts) of every centre: one aggregation
+        # keyed by run over the definition rows and the count rows together.
+        one = F.lit(1).cast("bigint")
+        parts = (defs.select("run", "cluster", one.alias("n1"), F.lit(None).cast("bigint").alias("s2"))
+                 .unionByName(counts.select("run", "cluster", F.lit(None).cast("bigint").alias("n1"),
+                                            (F.col("s") * F.col("s")).alias("s2"))))
+        totals = parts.groupBy("run").agg(
+            *[F.sum(F.when(F.col("cluster") == c, F.col("n1"))).alias(f"_n{c}") for c in range(k_max)],
+            *[F.sum(F.when(F.col("cluster") == c, F.col("s2"))).alias(f"_q{c}") for c in range(k_max)])
+        ks = F.array(*[F.lit(self.runs[r].k if r in active else 0) for r in range(self.R)])
+        st = F.slice(F.array(*[F.struct(F.lit(c).cast("int").alias("cluster"),
+                                        F.col(f"_n{c}").alias("n"),
+                                        F.coalesce(F.col(f"_q{c}"), F.lit(0)).cast("bigint").alias("q"))
+                               for c in range(k_max)]),
+                     1, F.element_at(ks, F.col("run") + 1))
+        per_run = F.broadcast(totals.select("run", st.alias("st")))
+
+        none_i, none_l = F.lit(None).cast("int"), F.lit(None).cast("bigint")
+        dot_rows = self.inc.join(counts, "feature").select(
+            "run", "pos", "cluster", "s", none_l.alias("m"), none_i.alias("prev"))
+        runs = F.explode(F.array(*[F.lit(r).cast("int") for r in active]))
+        ent_rows = self.ent.select(runs.alias("run"), "pos", none_i.alias("cluster"),
+                                   none_l.alias("s"), "m", none_i.alias("prev"))
+        rows = dot_rows.unionByName(ent_rows)
+        if prev is not None:
+            rows = rows.unionByName(prev.where(F.col("run").isin(active)).select(
+                "run", "pos", none_i.alias("cluster"), none_l.alias("s"), none_l.alias("m"),
+                F.col("cluster").alias("prev")))
+        sums = [F.sum(F.when(F.col("cluster") == c, F.col("s"))).alias(f"_d{c}") for c in range(k_max)]
+        agg = rows.groupBy("run", "pos").agg(F.max("m").alias("m"), F.max("prev").alias("prev"), *sums)
+        dots = F.array(*[F.coalesce(F.col(f"_d{c}"), F.lit(0)).cast("bigint") for c in range(k_max)])
+        joined = agg.join(per_run, "run").select("run", "pos", "prev", "m", dots.alias("dots"), "st")
+
+        def cand(x):
+            nn = x["n"] * x["n"]
+            num = nn * F.col("m") - 2 * x["n"] * F.element_at("dots", x["cluster"] + 1) + x["q"]
+            return F.struct(x["cluster"].alias("cluster"), num.alias("num"), nn.alias("den"),
+                            (num.cast("double") / nn.cast("double")).alias("d"))
+
+        return joined.select("run", "pos", "prev", F.transform("st", cand).alias("cands"))
+
+    def assign(self, defs: DataFrame, active: list[int], prev: DataFrame | None = None) -> DataFrame:
+        """Nearest centre of every entity for the ``active`` runs.
+
+        Columns: ``run, pos, cluster, num, den, d, prev``.
+        """
+        best = self.scored(defs, active, prev).select("run", "pos", "prev",
+                                                      _argmin_expr("cands").alias("b"))
+        return best.select("run", "pos", F.col("b.cluster").alias("cluster"),
+                           F.col("b.num").alias("num"), F.col("b.den").alias("den"),
+                           F.col("b.d").alias("d"), "prev")
 
     # -- the loop ----------------------------------------------------------------
     def seeds(self) -> DataFrame:
@@ -208,25 +245,16 @@ class _Engine:
         p = 0
         while active:
             p += 1
-            fresh = self.assign(defs, active)
+            fresh = self.assign(defs, active, assign)
             if assign is not None:
-                frozen = assign.where(~F.col("run").isin(active))
-                fresh = fresh.unionByName(frozen)
-            new_assign = materialize(fresh)
+                fresh = fresh.unionByName(assign.where(~F.col("run").isin(active)))
+            assign = materialize(fresh)
             # Per (run, cluster): members, entities that moved, cost of this pass.
-            if assign is None:
-                moved = F.lit(1)
-                joined = new_assign
-            else:
-                prev = assign.select("run", "pos", F.col("cluster").alias("_prev"))
-                joined = new_assign.join(prev, ["run", "pos"])
-                moved = (F.col("cluster") != F.col("_prev")).cast("int")
-            per_cluster = (joined.where(F.col("run").isin(active))
+            moved = F.when(F.col("prev").isNull() | (F.col("prev") != F.col("cluster")), 1).otherwise(0)
+            per_cluster = (assign.where(F.col("run").isin(active))
                            .groupBy("run", "cluster")
-                           .agg(F.count(F.lit(1)).alias("members"),
-                                F.sum(moved).alias("moved"),
-                                F.sum(F.col("num").cast("double") / F.col("den").cast("double"))
-                                .alias("cost"))
+                           .agg(F.count(F.lit(1)).alias("members"), F.sum(moved).alias("moved"),
+                                F.sum("d").alias("cost"))
                            .collect())
             members: dict[tuple[int, int], int] = {}
             moved_by_run = {r: 0 for r in active}
@@ -246,8 +274,7 @@ class _Engine:
             else:
                 ghosts = self.spark.createDataFrame([], _DEFS_SCHEMA)
             ghost_keys = set(empty) | frozen_keys
-            defs = new_assign.select("run", "cluster", "pos").unionByName(ghosts)
-            assign = new_assign
+            defs = assign.select("run", "cluster", "pos").unionByName(ghosts)
 
             still = []
             for r in active:
@@ -263,28 +290,22 @@ class _Engine:
         return self.finish(assign, defs, summaries)
 
     def finish(self, assign: DataFrame, defs: DataFrame, summaries: list[RunSummary]) -> KMeansResult:
+        """Distances to the final centres (the means of the final members) and the centres."""
         defs = materialize(defs)
-        counts = materialize(self.counts(defs))
-        stats = self.stats(defs, counts)
-        own = assign.select("run", "pos", "cluster")
-        own_feat = self.inc.join(F.broadcast(own) if self.small_entities else own, "pos")
-        c = F.broadcast(counts) if self.broadcast_counts else counts
-        dots = (own_feat.join(c, ["run", "cluster", "feature"])
-                .groupBy("run", "pos").agg(F.sum("s").alias("dot")))
-        final = (own.join(self.ent, "pos").join(dots, ["run", "pos"], "left")
-                 .withColumn("dot", F.coalesce("dot", F.lit(0)))
-                 .join(stats, ["run", "cluster"]))
-        num, den = _exact_distance("n", "m", "dot", "q")
-        assignments = materialize(final.select(
-            "run", "pos", "cluster",
-            (num.cast("double") / den.cast("double")).alias("dist2")))
+        every = list(range(self.R))
+        own = self.scored(defs, every, assign.select("run", "pos", "cluster")).select(
+            "run", "pos", F.col("prev").alias("cluster"),
+            F.element_at("cands", F.col("prev") + 1)["d"].alias("dist2"))
+        assignments = materialize(own)
         totals = assignments.groupBy("run").agg(
             F.sum("dist2").alias("cost"), F.countDistinct("cluster").alias("clusters")).collect()
         for row in totals:
             summaries[row["run"]].cost = float(row["cost"])
             summaries[row["run"]].clusters = int(row["clusters"])
+        counts = self.counts(defs)
+        n = defs.groupBy("run", "cluster").agg(F.count(F.lit(1)).alias("n"))
         live = assign.select("run", "cluster").distinct()
-        centroids = (counts.join(live, ["run", "cluster"], "left_semi").join(stats, ["run", "cluster"])
+        centroids = (counts.join(live, ["run", "cluster"], "left_semi").join(F.broadcast(n), ["run", "cluster"])
                      .select("run", "cluster", "feature", F.col("s").alias("with"),
                              F.col("n").alias("size"),
                              (F.col("s").cast("double") / F.col("n").cast("double")).alias("coord")))
@@ -321,5 +342,4 @@ def nearest_centres(inc: DataFrame, n_entities: int, centre_defs: DataFrame) ->
                               F.col("cluster").cast("int").alias("cluster"),
                               F.col("pos").cast("bigint").alias("pos"))
     out = eng.assign(defs, [0])
-    return out.select("pos", "cluster",
-                      (F.col("num").cast("double") / F.col("den").cast("double")).alias("dist2"))
+    return out.select("pos", "cluster", F.col("d").alias("dist2"))

@@ -70,6 +70,28 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_partitioned(df: DataFrame, partitions: int, *cols: str) -> DataFrame:
+    """Checkpoint ``df`` hash-partitioned and sorted by ``cols``, keeping both known.
+
+    Under adaptive execution the final partitioning of a plan is decided at run
+    time, so a checkpoint of it records none and every later join or grouping on
+    ``cols`` would shuffle the table again.  Planning this one statement without
+    adaptive execution lets the checkpoint record the hash partitioning, and joins
+    and aggregations keyed by ``cols`` then reuse it without an exchange.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        return materialize(df.repartition(partitions, *cols).sortWithinPartitions(*cols))
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def broadcast_if_small(df: DataFrame, rows: int | None = None,
                        limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast of ``df`` only when its row count is known to be within ``limit``.
