@@ -49,7 +49,7 @@ def sketch_similarity(sketches: DataFrame, entities: DataFrame) -> DataFrame:
     right = ranked.select("idx", F.col("entity").alias("b"), F.col("sketch").alias("sb"))
     pairs = left.join(right, "idx")
     both = F.zip_with("sa", "sb", lambda x, y: F.struct(
-        (x.isNotNull() & (x == y)).cast("int").alias("hit"),
+        (x.isNotNull() & x.eqNullSafe(y)).cast("int").alias("hit"),
         (x.isNotNull() | y.isNotNull()).cast("int").alias("any")))
     hits = F.aggregate(both, F.lit(0), lambda acc, s: acc + s["hit"])
     anys = F.aggregate(both, F.lit(0), lambda acc, s: acc + s["any"])

@@ -202,3 +202,17 @@ def ingest_basket_lines_job(spark: SparkSession, tables_dir: str, out_dir: str |
     rows.where(F.col("reason").isNotNull()).select("file_name", "line_no", "id", "reason").write.mode(
         "overwrite").parquet(f"{base}/quarantine")
     return rows.select("id", "name", "items", "reason")
+
+
+def approx_basket_size_quantiles_job(spark: SparkSession, tables_dir: str,
+                                     quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Approximate quantiles of basket size (distinct items per line) in one pass.
+
+    ``percentile_approx`` keeps a mergeable sketch per task; an accuracy of 10,000
+    bounds the rank error by N / 10,000.
+    """
+    sizes = read_baskets(spark, tables_dir).select(F.size(F.array_distinct("items")).alias("size"))
+    est = sizes.agg(F.percentile_approx("size", list(quantiles), 10000).alias("v")).select(
+        F.posexplode("v").alias("i", "size_est"))
+    qs = spark.createDataFrame([(i, float(q)) for i, q in enumerate(quantiles)], "i int, q double")
+    return est.join(F.broadcast(qs), "i").select("q", F.col("size_est").cast("bigint").alias("size_est"))
