@@ -196,7 +196,8 @@ def ingest_occurrences_job(spark: SparkSession, tables_dir: str, out_dir: str |
     base = out_dir or f"{output_root(spark).rstrip('/')}/ingest_occurrences"
     clean = checked.where(F.col("reason").isNull()).drop("reason").withColumn(
         "load_date", F.to_date("loaded_at"))
-    clean.write.mode("overwrite").partitionBy("load_date").parquet(f"{base}/clean")
+    # One writer per load date: each date folder gets one file, not one per task.
+    clean.repartition("load_date").write.mode("overwrite").partitionBy("load_date").parquet(f"{base}/clean")
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine")
     return checked.select("occ_id", "loaded_at", "taxon_id", "region", "status", "reason")
 
