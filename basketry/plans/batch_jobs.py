@@ -62,12 +62,14 @@ class NightlyBaskets:
             F.count(F.lit(1)).alias("records"),
             F.max("loaded_at").alias("updated_at"))
 
-    def run(self) -> DataFrame:
+    def run(self, max_commits: int | None = None) -> DataFrame:
+        """Apply every unapplied batch (or the next ``max_commits`` commits of them)."""
         feed = read_occurrences(self.spark, self.tables_dir).withColumn("load_date", F.to_date("loaded_at"))
         dates = sorted(r["load_date"] for r in feed.select("load_date").distinct().collect())
         done = self._progress()
         todo = [d for d in dates if done is None or d > done]
-        for commit in _commits(todo, self.dates_per_commit):
+        commits = _commits(todo, self.dates_per_commit)
+        for commit in commits if max_commits is None else commits[:max_commits]:
             batch = feed.where(F.col("load_date").between(commit[0], commit[-1])).select(
                 "occ_id", "loaded_at", *STATE_COLS)
             try:

@@ -307,3 +307,20 @@ def sign_bit_kmeans_job(spark: SparkSession, tables_dir: str, k: int = 4, seed:
     res = K.kmeans(inc, n, [K.Run(0, k, seed, max_iter)])
     return res.assignments.join(ids, "pos").select("vec_id", "cluster")
 
+
+
+def cluster_country_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each final territory cluster (k=10, seed 123) splits over countries and kinds.
+
+    One row per cluster, country and kind: the number of member territories and
+    their share of the cluster, to see whether clusters follow political or
+    geographic lines.
+    """
+    res, _, _ = _final_run(spark, tables_dir)
+    terr = F.broadcast(read_table(spark, tables_dir, "territories").select("pos", "country", "kind"))
+    members = res.assignments.select("pos", "cluster").join(terr, "pos")
+    mix = members.groupBy("cluster", "country", "kind").agg(F.count(F.lit(1)).alias("territories"))
+    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size"))
+    return mix.join(F.broadcast(sizes), "cluster").select(
+        "cluster", "country", "kind", "territories",
+        (F.col("territories").cast("double") / F.col("_size").cast("double")).alias("share"))

@@ -129,3 +129,17 @@ def test_invalid_k_is_rejected():
     with pytest.raises(ValueError):
         K.draw_seeds(5, 6, 1)
     assert K.invalid_reason(K.Run(1, 200, 3), 84) is not None
+
+
+def test_cluster_country_mix(spark, tables, reference):
+    import pyarrow.parquet as pq
+    codes, _, (assign, *_rest) = reference
+    kinds = {r["code"]: (r["country"], r["kind"]) for r in
+             pq.read_table(f"{tables}/territories.parquet").to_pylist()}
+    want = {}
+    for j, c in enumerate(codes):
+        key = (assign[j],) + kinds[c]
+        want[key] = want.get(key, 0) + 1
+    got = {(r["cluster"], r["country"], r["kind"]): r["territories"]
+           for r in T.cluster_country_mix_job(spark, tables).collect()}
+    assert got == want
