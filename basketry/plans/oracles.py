@@ -406,3 +406,209 @@ ORACLES = {
     "stream_region_taxa_counts": REGION_TAXA_COUNTS_SQL,
     "stream_region_daily_counts": REGION_DAILY_COUNTS_SQL,
 }
+
+# ------------------------------------------------------------------ mining
+
+# Deepest item-set size the level-wise statements search; larger frequent sets
+# would be missed, so tests keep thresholds where sets stay smaller.
+_DEPTH = 8
+
+
+def _frequent(baskets: str, support: str) -> str:
+    """CTEs ending in ``fi(g, items, freq)``: frequent item sets of ``mb(g, bid, items)``.
+
+    A set of size k+1 is found by extending its first k items (sorted), which are
+    frequent themselves, with a larger item of the same basket; counts are exact.
+    ``thr`` holds ceil(s * N) per group g, N counting every basket.
+    """
+    parts = [baskets,
+             "bi AS (SELECT DISTINCT g, bid, unnest(items) AS item FROM mb)",
+             f"thr AS (SELECT g, count(*) AS n, ceil({support}::DOUBLE * count(*)::DOUBLE) AS t "
+             "FROM mb GROUP BY g)",
+             "c1 AS (SELECT g, [item] AS items, bid FROM bi)"]
+    for k in range(1, _DEPTH + 1):
+        if k > 1:
+            parts.append(f"c{k} AS (SELECT o.g, list_append(o.items, bi.item) AS items, o.bid "
+                         f"FROM o{k - 1} o JOIN bi ON bi.g IS NOT DISTINCT FROM o.g "
+                         f"AND bi.bid = o.bid AND bi.item > o.items[-1])")
+        parts.append(f"l{k} AS (SELECT c.g, c.items, count(*)::BIGINT AS freq FROM c{k} c "
+                     f"JOIN thr ON thr.g IS NOT DISTINCT FROM c.g GROUP BY c.g, c.items, thr.t "
+                     f"HAVING count(*) >= thr.t)")
+        parts.append(f"o{k} AS (SELECT c.* FROM c{k} c SEMI JOIN l{k} l "
+                     f"ON l.g IS NOT DISTINCT FROM c.g AND l.items = c.items)")
+    parts.append("fi AS (" + " UNION ALL ".join(f"SELECT * FROM l{k}" for k in range(1, _DEPTH + 1)) + ")")
+    return "WITH " + ",\n".join(parts)
+
+
+def _rules(confidence: str) -> str:
+    """CTE ``rules(g, antecedent, consequent, confidence, union_freq, cfreq, n)`` over ``fi``."""
+    return f""",
+splits AS (SELECT g, items AS u, freq AS uf, unnest(items) AS b FROM fi WHERE len(items) >= 2),
+rules AS (
+    SELECT s.g, a.items AS antecedent, [s.b] AS consequent,
+           s.uf::DOUBLE / a.freq::DOUBLE AS confidence, s.uf AS union_freq, c.freq AS cfreq, thr.n
+    FROM splits s
+    JOIN fi a ON a.g IS NOT DISTINCT FROM s.g AND a.items = list_filter(s.u, lambda i: i <> s.b)
+    JOIN fi c ON c.g IS NOT DISTINCT FROM s.g AND c.items = [s.b]
+    JOIN thr ON thr.g IS NOT DISTINCT FROM s.g
+    WHERE s.uf::DOUBLE / a.freq::DOUBLE >= {confidence}
+)"""
+
+
+_CHECKLIST_BASKETS = """mb AS (
+    SELECT 0 AS g, row_number() OVER () AS bid, string_split(value, ',')[2:] AS items FROM basket_lines
+)"""
+
+_CHECKLIST_FI = _frequent(_CHECKLIST_BASKETS, "0.1")
+_CHECKLIST_RULES = _CHECKLIST_FI + _rules("0.3")
+_INTEREST = "abs(confidence - cfreq::DOUBLE / n::DOUBLE)"
+
+FREQUENT_ITEMSETS_SQL = _CHECKLIST_FI + "\nSELECT items, freq FROM fi"
+
+ASSOCIATION_RULES_SQL = _CHECKLIST_RULES + "\nSELECT antecedent, consequent, confidence FROM rules"
+
+RULE_INTEREST_SQL = _CHECKLIST_RULES + f"""
+SELECT antecedent, consequent, confidence, consequent AS items, cfreq AS freq, {_INTEREST} AS interest
+FROM rules"""
+
+RULES_WITH_LIFT_SQL = _CHECKLIST_RULES + """
+SELECT antecedent, consequent, confidence, union_freq::DOUBLE / n::DOUBLE AS support,
+       confidence / (cfreq::DOUBLE / n::DOUBLE) AS lift
+FROM rules"""
+
+CLOSED_ITEMSETS_SQL = _CHECKLIST_FI + """
+SELECT x.items, x.freq, len(x.items)::INTEGER AS size FROM fi x
+WHERE NOT EXISTS (SELECT 1 FROM fi y WHERE len(y.items) > len(x.items)
+                  AND list_has_all(y.items, x.items) AND y.freq = x.freq)"""
+
+MAXIMAL_ITEMSETS_SQL = _CHECKLIST_FI + """
+SELECT x.items, x.freq, len(x.items)::INTEGER AS size FROM fi x
+WHERE NOT EXISTS (SELECT 1 FROM fi y WHERE len(y.items) > len(x.items) AND list_has_all(y.items, x.items))"""
+
+TOP_ITEMSETS_PER_SIZE_SQL = _CHECKLIST_FI + """
+SELECT size, rank, items, freq FROM (
+    SELECT len(items)::INTEGER AS size,
+           (row_number() OVER (PARTITION BY len(items) ORDER BY freq DESC, items))::INTEGER AS rank,
+           items, freq
+    FROM fi
+) WHERE rank <= 10"""
+
+TOP_RULES_PER_CONSEQUENT_SQL = _CHECKLIST_RULES + """
+SELECT consequent, rank, antecedent, confidence FROM (
+    SELECT consequent[1] AS consequent,
+           (row_number() OVER (PARTITION BY consequent[1]
+                               ORDER BY confidence DESC, len(antecedent), antecedent))::INTEGER AS rank,
+           antecedent, confidence
+    FROM rules
+) WHERE rank <= 5"""
+
+TOP_ITEMSETS_REPORT_SQL = _CHECKLIST_FI + """
+SELECT rank, items, freq, """ + _LIST_TEXT.format("items") + """ || ',' || freq::VARCHAR AS line FROM (
+    SELECT (row_number() OVER (ORDER BY len(items) DESC, freq DESC, items))::INTEGER AS rank, items, freq
+    FROM fi
+) WHERE rank <= 15"""
+
+TOP_RULES_REPORT_SQL = _CHECKLIST_RULES + """
+SELECT rank, antecedent, consequent, confidence,
+       """ + _LIST_TEXT.format("antecedent") + " || ',' || " + _LIST_TEXT.format("consequent") + """
+       || ',' || confidence::VARCHAR AS line
+FROM (
+    SELECT (row_number() OVER (ORDER BY len(antecedent) DESC, confidence DESC, antecedent, consequent))::INTEGER
+           AS rank, antecedent, consequent, confidence
+    FROM rules
+) WHERE rank <= 15"""
+
+TOP_INTEREST_REPORT_SQL = _CHECKLIST_RULES + f""",
+scored AS (SELECT antecedent, consequent, confidence, cfreq AS freq, {_INTEREST} AS interest FROM rules)
+SELECT rank, antecedent, consequent, confidence, consequent AS items, freq, interest,
+       """ + _LIST_TEXT.format("antecedent") + " || ',' || " + _LIST_TEXT.format("consequent") + """
+       || ',' || confidence::VARCHAR || ',' || """ + _LIST_TEXT.format("consequent") + """
+       || ',' || freq::VARCHAR || ',' || interest::VARCHAR AS line
+FROM (
+    SELECT (row_number() OVER (ORDER BY len(antecedent) DESC, interest DESC, antecedent, consequent))::INTEGER
+           AS rank, *
+    FROM scored
+) WHERE rank <= 15"""
+
+TOP_RULES_BY_LIFT_SQL = _CHECKLIST_RULES + """,
+lifted AS (SELECT antecedent, consequent, confidence, confidence / (cfreq::DOUBLE / n::DOUBLE) AS lift FROM rules)
+SELECT rank, antecedent, consequent, confidence, lift FROM (
+    SELECT (row_number() OVER (ORDER BY lift DESC, confidence DESC, antecedent, consequent))::INTEGER AS rank, *
+    FROM lifted
+) WHERE rank <= 20"""
+
+RULE_RECOMMENDATIONS_SQL = _CHECKLIST_RULES + """,
+lines AS (SELECT file_name, line_no, string_split(value, ',')[2:] AS items FROM basket_lines),
+fired AS (
+    SELECT l.file_name, l.line_no, r.consequent[1] AS b FROM lines l JOIN rules r
+      ON list_has_all(l.items, r.antecedent) AND NOT list_contains(l.items, r.consequent[1])
+)
+SELECT file_name, line_no, list_sort(list_distinct(list(b))) AS predicted FROM fired GROUP BY 1, 2"""
+
+MINED_ITEMSET_TABLE_SQL = _CHECKLIST_FI + """
+SELECT items, freq, len(items)::INTEGER AS size, thr.n::BIGINT AS n, 0.1::DOUBLE AS min_support
+FROM fi JOIN thr USING (g)"""
+
+COUNTRY_LEVEL_RULES_SQL = _frequent("""lines AS (
+    SELECT row_number() OVER () AS bid, string_split(value, ',')[2:] AS items FROM basket_lines
+),
+li AS (SELECT bid, unnest(items) AS item FROM lines),
+mb AS (
+    SELECT 0 AS g, l.bid, list(DISTINCT t.country) FILTER (WHERE t.country IS NOT NULL) AS items
+    FROM lines l LEFT JOIN li ON li.bid = l.bid LEFT JOIN territories t ON t.code = li.item
+    GROUP BY l.bid
+)""", "0.1") + _rules("0.3") + f"""
+SELECT antecedent, consequent, confidence, cfreq AS freq, {_INTEREST} AS interest FROM rules"""
+
+NATION_RETURN_INTEREST_SQL = _frequent("""mb AS (
+    SELECT 0 AS g, l_partkey AS bid, list(DISTINCT n_name) AS items
+    FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
+    JOIN nation ON c_nationkey = n_nationkey
+    WHERE l_returnflag = 'R'
+    GROUP BY l_partkey
+)""", "0.03") + _rules("0.3") + f""",
+scored AS (SELECT antecedent, consequent, confidence, cfreq AS freq, {_INTEREST} AS interest FROM rules)
+SELECT rank, antecedent, consequent, confidence, freq, interest FROM (
+    SELECT (row_number() OVER (ORDER BY len(antecedent) DESC, interest DESC, antecedent, consequent))::INTEGER
+           AS rank, *
+    FROM scored
+) WHERE rank <= 15"""
+
+
+GENUS_LEVEL_ITEMSETS_SQL = _frequent(_KEPT + """,
+mb AS (
+    SELECT 0 AS g, t.genus AS bid, list(DISTINCT k.region) AS items
+    FROM kept k JOIN taxa t ON t.taxon_id = k.taxon_id GROUP BY t.genus
+)""", "0.1") + "\nSELECT items, freq FROM fi"
+
+ITEMSETS_PER_SOURCE_SQL = _frequent(_KEPT + """,
+mb AS (SELECT source AS g, taxon_id AS bid, list(DISTINCT region) AS items FROM kept GROUP BY source, taxon_id)""",
+                                    "0.01") + """
+SELECT fi.g AS source, items, freq, thr.n::BIGINT AS n FROM fi JOIN thr ON thr.g IS NOT DISTINCT FROM fi.g"""
+
+OCCURRENCE_ITEMSETS_SQL = _frequent(_KEPT + """,
+mb AS (SELECT 0 AS g, taxon_id AS bid, list(DISTINCT region) AS items FROM kept GROUP BY taxon_id)""",
+                                    "0.01") + """
+SELECT items, freq, thr.n::BIGINT AS n FROM fi JOIN thr USING (g)"""
+
+ORACLES.update({
+    "frequent_itemsets": FREQUENT_ITEMSETS_SQL,
+    "association_rules": ASSOCIATION_RULES_SQL,
+    "rule_interest": RULE_INTEREST_SQL,
+    "rules_with_lift": RULES_WITH_LIFT_SQL,
+    "closed_itemsets": CLOSED_ITEMSETS_SQL,
+    "maximal_itemsets": MAXIMAL_ITEMSETS_SQL,
+    "top_itemsets_per_size": TOP_ITEMSETS_PER_SIZE_SQL,
+    "top_rules_per_consequent": TOP_RULES_PER_CONSEQUENT_SQL,
+    "top_itemsets_report": TOP_ITEMSETS_REPORT_SQL,
+    "top_rules_report": TOP_RULES_REPORT_SQL,
+    "top_interest_report": TOP_INTEREST_REPORT_SQL,
+    "top_rules_by_lift": TOP_RULES_BY_LIFT_SQL,
+    "rule_recommendations": RULE_RECOMMENDATIONS_SQL,
+    "mining_results_write": MINED_ITEMSET_TABLE_SQL,
+    "country_level_rules": COUNTRY_LEVEL_RULES_SQL,
+    "nation_return_interest": NATION_RETURN_INTEREST_SQL,
+    "genus_level_itemsets": GENUS_LEVEL_ITEMSETS_SQL,
+    "itemsets_per_source": ITEMSETS_PER_SOURCE_SQL,
+    "incremental_itemset_refresh": OCCURRENCE_ITEMSETS_SQL,
+})
