@@ -34,7 +34,7 @@ from __future__ import annotations
 import random
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -248,21 +248,23 @@ class _Engine:
             fresh = self.assign(defs, active, assign)
             if assign is not None:
                 fresh = fresh.unionByName(assign.where(~F.col("run").isin(active)))
-            assign = materialize(fresh)
-            # Per (run, cluster): members, entities that moved, cost of this pass.
+            # Members, moved entities and cost per run and cluster are observed while
+            # the checkpoint is written, so a pass needs no second query.
             moved = F.when(F.col("prev").isNull() | (F.col("prev") != F.col("cluster")), 1).otherwise(0)
-            per_cluster = (assign.where(F.col("run").isin(active))
-                           .groupBy("run", "cluster")
-                           .agg(F.count(F.lit(1)).alias("members"), F.sum(moved).alias("moved"),
-                                F.sum("d").alias("cost"))
-                           .collect())
-            members: dict[tuple[int, int], int] = {}
-            moved_by_run = {r: 0 for r in active}
-            cost_by_run = {r: 0.0 for r in active}
-            for row in per_cluster:
-                members[(row["run"], row["cluster"])] = row["members"]
-                moved_by_run[row["run"]] += row["moved"]
-                cost_by_run[row["run"]] += row["cost"]
+            metrics = []
+            for r in active:
+                in_run = F.col("run") == r
+                metrics.append(F.sum(F.when(in_run, moved)).alias(f"moved_{r}"))
+                metrics.append(F.sum(F.when(in_run, F.col("d"))).alias(f"cost_{r}"))
+                metrics += [F.count(F.when(in_run & (F.col("cluster") == c), 1)).alias(f"n_{r}_{c}")
+                            for c in range(self.runs[r].k)]
+            observed = Observation(f"kmeans_pass_{p}")
+            assign = materialize(fresh.observe(observed, *metrics))
+            values = observed.get
+            members = {(r, c): values[f"n_{r}_{c}"] for r in active for c in range(self.runs[r].k)
+                       if values[f"n_{r}_{c}"]}
+            moved_by_run = {r: int(values[f"moved_{r}"] or 0) for r in active}
+            cost_by_run = {r: float(values[f"cost_{r}"] or 0.0) for r in active}
             # Clusters left empty keep their previous definition (members or ghost).
             empty = [(r, c) for r in active for c in range(self.runs[r].k)
                      if (r, c) not in members]

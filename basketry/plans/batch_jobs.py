@@ -6,7 +6,10 @@ batch by "latest ``loaded_at`` wins", which makes re-applying a batch a no-op.
 After each commit the basket table is upserted: baskets of the taxa touched by
 the commit are recomputed from the state and replace their old rows; taxa left
 with no items lose their row.  A progress file records the last applied date,
-so a restarted job resumes at the first unapplied batch.
+so a restarted job resumes at the first unapplied batch.  The state and basket
+tables of a commit are written to fresh version folders and become current
+together, when the progress file naming both is renamed into place; a stop in
+between leaves the previous commit current.
 
 ``dates_per_commit`` groups consecutive batches into one commit: because the
 merge is associative, the tables after a commit equal those after applying its
@@ -16,13 +19,14 @@ batches one by one; larger commits trade publication frequency for fewer jobs.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.mining import mine_itemsets
 from ..session import output_root
-from ..sinks import _read_text_file, _write_text_file, publish_table, read_published
+from ..sinks import publish_table, read_published, read_text_file, write_text_file
 from ..sources.occurrences import current_records, read_occurrences, with_region
 from ..sources.territories import small_domain
 
@@ -48,8 +52,16 @@ class NightlyBaskets:
         self.codes = dom.select(F.col("code").alias("region"))
 
     def _progress(self) -> dt.date | None:
-        text = _read_text_file(self.spark, f"{self.base}/_progress")
-        return dt.date.fromisoformat(text) if text else None
+        current = self._current()
+        return current[0] if current else None
+
+    def _current(self) -> tuple[dt.date, str, str] | None:
+        """Last applied date and the state and basket versions written with it."""
+        text = read_text_file(self.spark, f"{self.base}/_progress")
+        if not text:
+            return None
+        day, state, baskets = text.split("\n")
+        return dt.date.fromisoformat(day), state, baskets
 
     def _baskets_of(self, state: DataFrame, taxa: DataFrame) -> DataFrame:
         """Baskets recomputed from the state for the given taxa."""
@@ -72,15 +84,18 @@ class NightlyBaskets:
         for commit in commits if max_commits is None else commits[:max_commits]:
             batch = feed.where(F.col("load_date").between(commit[0], commit[-1])).select(
                 "occ_id", "loaded_at", *STATE_COLS)
-            try:
-                old_state = read_published(self.spark, self.base, "state")
-                old_baskets = read_published(self.spark, self.base, "baskets")
-            except FileNotFoundError:
+            current = self._current()
+            if current is None:
                 old_state = self.spark.createDataFrame([], batch.schema)
                 old_baskets = self.spark.createDataFrame([], BASKETS_SCHEMA)
-            merged = current_records(old_state.unionByName(batch), cols=STATE_COLS)
-            publish_table(merged, self.base, "state")
-            state = read_published(self.spark, self.base, "state")
+            else:
+                old_state = self.spark.read.parquet(current[1])
+                old_baskets = self.spark.read.schema(BASKETS_SCHEMA).parquet(current[2])
+            version = uuid.uuid4().hex
+            state_path = f"{self.base}/state/v={version}"
+            baskets_path = f"{self.base}/baskets/v={version}"
+            current_records(old_state.unionByName(batch), cols=STATE_COLS).write.parquet(state_path)
+            state = self.spark.read.parquet(state_path)
             touched_ids = batch.select("occ_id").distinct()
             touched = (old_state.join(touched_ids, "occ_id", "left_semi").select("taxon_id")
                        .unionByName(batch.select("taxon_id"))
@@ -88,14 +103,15 @@ class NightlyBaskets:
             fresh = self._baskets_of(state, touched)
             baskets = (old_baskets.join(touched, "taxon_id", "left_anti")
                        .unionByName(fresh.select("taxon_id", "items", "records", "updated_at")))
-            publish_table(baskets, self.base, "baskets")
+            baskets.write.parquet(baskets_path)
             if self.on_commit:
-                self.on_commit(read_published(self.spark, self.base, "baskets"))
-            _write_text_file(self.spark, f"{self.base}/_progress", commit[-1].isoformat())
-        try:
-            return read_published(self.spark, self.base, "baskets")
-        except FileNotFoundError:
+                self.on_commit(self.spark.read.schema(BASKETS_SCHEMA).parquet(baskets_path))
+            write_text_file(self.spark, f"{self.base}/_progress",
+                            f"{commit[-1].isoformat()}\n{state_path}\n{baskets_path}")
+        current = self._current()
+        if current is None:
             return self.spark.createDataFrame([], BASKETS_SCHEMA)
+        return self.spark.read.schema(BASKETS_SCHEMA).parquet(current[2])
 
 
 def basket_upsert_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

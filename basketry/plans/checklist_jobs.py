@@ -14,6 +14,7 @@ from ..functions.text import join_line, list_text
 from ..operators.cooccurrence import pair_counts
 from ..operators.mining import item_frequencies
 from ..operators.numbering import dense_index
+from ..operators.ranking import top_n
 from ..session import fresh_output, materialize, output_root
 from ..sources.checklists import (number_baskets, parse_lines, read_basket_lines,
                                   read_baskets)
@@ -127,9 +128,15 @@ def render_lines_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def head_baskets_report_job(spark: SparkSession, tables_dir: str, n: int = 11,
                             out_dir: str | None = None) -> DataFrame:
-    """The first ``n`` baskets in file order as rendered lines, also written as text."""
-    numbered = number_baskets(parse_lines(read_basket_lines(spark, tables_dir)))
-    head = numbered.where(F.col("id") < n)
+    """The first ``n`` baskets in file order as rendered lines, also written as text.
+
+    The first n lines in (file name, line number) order have ids 0..n-1, their
+    ranks in that order, so a top-n (each task keeps its own n best) gives them
+    without numbering the whole table.
+    """
+    lines = parse_lines(read_basket_lines(spark, tables_dir))
+    head = top_n(lines, n, [F.col("file_name").asc(), F.col("line_no").asc()], rank_col="_rank")
+    head = head.withColumn("id", (F.col("_rank") - 1).cast("bigint"))
     report = head.select("id", "name", "items",
                          join_line(F.col("id").cast("string"), F.col("name"),
                                    list_text("items")).alias("line"))

@@ -20,26 +20,34 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
-def _write_text_file(spark: SparkSession, path: str, text: str) -> None:
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small text file atomically: write a temporary file, then rename it."""
     fs, hpath, jvm = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(hpath.toUri(), conf)
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(tmp, hpath, overwrite)
 
 
-def _read_text_file(spark: SparkSession, path: str) -> str | None:
+def read_text_file(spark: SparkSession, path: str) -> str | None:
+    """The whole text of a small file, or None when it does not exist."""
     fs, hpath, jvm = _fs(spark, path)
     if not fs.exists(hpath):
         return None
     stream = fs.open(hpath)
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    lines = []
     line = reader.readLine()
+    while line is not None:
+        lines.append(line)
+        line = reader.readLine()
     reader.close()
-    return line
+    return "\n".join(lines)
 
 
 def publish_table(df: DataFrame, base: str, name: str, partition_by: list[str] | None = None) -> str:
@@ -50,13 +58,13 @@ def publish_table(df: DataFrame, base: str, name: str, partition_by: list[str] |
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _write_text_file(df.sparkSession, f"{base.rstrip('/')}/{name}/_LATEST", version)
+    write_text_file(df.sparkSession, f"{base.rstrip('/')}/{name}/_LATEST", version)
     return path
 
 
 def read_published(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read the current version of table ``name`` published under ``base``."""
-    version = _read_text_file(spark, f"{base.rstrip('/')}/{name}/_LATEST")
+    version = read_text_file(spark, f"{base.rstrip('/')}/{name}/_LATEST")
     if version is None:
         raise FileNotFoundError(f"no published version of {name} under {base}")
     return spark.read.parquet(f"{base.rstrip('/')}/{name}/v={version}")
