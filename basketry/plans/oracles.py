@@ -430,7 +430,7 @@ def _frequent(baskets: str, support: str) -> str:
         if k > 1:
             parts.append(f"c{k} AS (SELECT o.g, list_append(o.items, bi.item) AS items, o.bid "
                          f"FROM o{k - 1} o JOIN bi ON bi.g IS NOT DISTINCT FROM o.g "
-                         f"AND bi.bid = o.bid AND bi.item > o.items[-1])")
+                         f"AND bi.bid IS NOT DISTINCT FROM o.bid AND bi.item > o.items[-1])")
         parts.append(f"l{k} AS (SELECT c.g, c.items, count(*)::BIGINT AS freq FROM c{k} c "
                      f"JOIN thr ON thr.g IS NOT DISTINCT FROM c.g GROUP BY c.g, c.items, thr.t "
                      f"HAVING count(*) >= thr.t)")

@@ -7,6 +7,8 @@ Euclidean distances of those vectors, i.e. sizes of symmetric differences.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,13 @@ from ..operators.ranking import top_n_per_group
 from ..operators.sketches import bin_minhash, sketch_similarity
 from ..operators.vectors import (both_directions, entity_sizes, incidence, membership,
                                  pair_overlaps, squared_distances)
-from ..session import materialize
+from ..session import fresh_output, materialize
 from ..sources.checklists import read_baskets
 from ..sources.tables import read_table
 from ..sources.territories import small_domain
 
+_LOG = logging.getLogger(__name__)
+
 SEED = 123
 K_FINAL = 10
 MAX_ITER = 100
@@ -228,15 +232,18 @@ def cluster_runs(spark: SparkSession, tables_dir: str) -> list[K.Run]:
 def kmeans_runs_job(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """Run every parameter set of the run table together; classes per valid run.
 
-    Invalid runs (k outside 1..E) give no rows; they are returned by
-    ``invalid_runs`` and, when ``report_dir`` is given, written there.
+    Invalid runs (k outside 1..E, or a pass limit below 1) give no rows; each is
+    reported with its run id and reason in a table written to ``report_dir`` (a
+    fresh output folder by default) and in the log.
     """
     runs = cluster_runs(spark, tables_dir)
     dom, n = small_domain(spark, tables_dir)
     valid = [r for r in runs if K.invalid_reason(r, n) is None]
     bad = invalid_runs(runs, n)
-    if report_dir:
-        spark.createDataFrame(bad, "run_id bigint, reason string").write.mode("overwrite").parquet(report_dir)
+    spark.createDataFrame(bad, "run_id bigint, reason string").write.mode("overwrite").parquet(
+        report_dir or fresh_output(spark, "kmeans_runs_invalid"))
+    for run_id, reason in bad:
+        _LOG.warning("k-means run %s skipped: %s", run_id, reason)
     if not valid:
         return spark.createDataFrame([], "run_id bigint, members array<string>, size bigint")
     res, dom, _ = territory_kmeans(spark, tables_dir, valid)

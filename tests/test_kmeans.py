@@ -89,9 +89,13 @@ def test_runs_table(spark, tables):
     codes, vectors = brute.territory_vectors(tables)
     import pyarrow.parquet as pq
     runs = pq.read_table(f"{tables}/cluster_runs.parquet").to_pylist()
+    import tempfile
+    report = tempfile.mkdtemp(prefix="run-") + "/invalid"
     got = {}
-    for r in T.kmeans_runs_job(spark, tables).collect():
+    for r in T.kmeans_runs_job(spark, tables, report_dir=report).collect():
         got.setdefault(r["run_id"], []).append(r["members"])
+    reported = {r["run_id"] for r in spark.read.parquet(report).collect()}
+    assert reported == {r["run_id"] for r in runs if not 1 <= r["k"] <= len(codes)}
     for run in runs:
         k = run["k"]
         if not 1 <= k <= len(codes):
