@@ -139,6 +139,7 @@ class _Engine:
         self.R = len(runs)
         self.small_entities = n_entities * max(self.R, 1) <= BROADCAST_ROW_LIMIT
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.parts = parts
         key = "feature" if self.small_entities else "pos"
         slim = inc.select(F.col("pos").cast("bigint").alias("pos"), "feature").distinct()
         self.inc = materialize_partitioned(slim, parts, key)
@@ -206,6 +207,9 @@ class _Engine:
                 F.col("cluster").alias("prev")))
         sums = [F.sum(F.when(F.col("cluster") == c, F.col("s"))).alias(f"_d{c}") for c in range(k_max)]
         agg = rows.groupBy("run", "pos").agg(F.max("m").alias("m"), F.max("prev").alias("prev"), *sums)
+        # Keep the scoring stage parallel: adaptive execution would merge this small
+        # shuffle into a single task, but a repartition by number is left as asked.
+        agg = agg.repartition(self.parts, "run", "pos")
         dots = F.array(*[F.coalesce(F.col(f"_d{c}"), F.lit(0)).cast("bigint") for c in range(k_max)])
         joined = agg.join(per_run, "run").select("run", "pos", "prev", "m", dots.alias("dots"), "st")
 
