@@ -20,7 +20,7 @@ def tables(request, data_root):
 
 
 @pytest.fixture(scope="module")
-def reference(tables):
+def exact_run(tables):
     codes, vectors = brute.territory_vectors(tables)
     return codes, vectors, brute.kmeans(vectors, 10, 123, 100)
 
@@ -32,8 +32,8 @@ def _classes(assign, codes):
     return sorted(sorted(v) for v in out.values())
 
 
-def test_classes_cost_history(spark, tables, reference):
-    codes, vectors, (assign, passes, converged, history, centres, final) = reference
+def test_classes_cost_history(spark, tables, exact_run):
+    codes, vectors, (assign, passes, converged, history, centres, final) = exact_run
     got = sorted(r["members"] for r in T.kmeans_classes_job(spark, tables).collect())
     assert got == _classes(assign, codes)
     cost = T.kmeans_cost_job(spark, tables).first()
@@ -46,8 +46,8 @@ def test_classes_cost_history(spark, tables, reference):
     assert all(b[2] <= a[2] + 1e-9 for a, b in zip(hist, hist[1:]))
 
 
-def test_assignments_and_centroids(spark, tables, reference):
-    codes, vectors, (assign, _, _, _, centres, final) = reference
+def test_assignments_and_centroids(spark, tables, exact_run):
+    codes, vectors, (assign, _, _, _, centres, final) = exact_run
     got = {r["code"]: (r["cluster"], r["dist2"]) for r in T.kmeans_assignments_job(spark, tables).collect()}
     for j, c in enumerate(codes):
         assert got[c][0] == assign[j]
@@ -105,8 +105,8 @@ def test_runs_table(spark, tables):
         assert sorted(got[run["run_id"]]) == _classes(assign, codes)
 
 
-def test_silhouette_and_profiles(spark, tables, reference):
-    codes, vectors, (assign, _, _, _, centres, _) = reference
+def test_silhouette_and_profiles(spark, tables, exact_run):
+    codes, vectors, (assign, _, _, _, centres, _) = exact_run
     got = {r["code"]: r["silhouette"] for r in T.cluster_silhouette_job(spark, tables).collect()}
     e = len(codes)
     for i in range(e):
@@ -135,9 +135,9 @@ def test_invalid_k_is_rejected():
     assert K.invalid_reason(K.Run(1, 200, 3), 84) is not None
 
 
-def test_cluster_country_mix(spark, tables, reference):
+def test_cluster_country_mix(spark, tables, exact_run):
     import pyarrow.parquet as pq
-    codes, _, (assign, *_rest) = reference
+    codes, _, (assign, *_rest) = exact_run
     kinds = {r["code"]: (r["country"], r["kind"]) for r in
              pq.read_table(f"{tables}/territories.parquet").to_pylist()}
     want = {}
