@@ -37,3 +37,39 @@ def float_text(value: Column | str) -> Column:
 def join_line(*parts: Column) -> Column:
     """Join already-rendered text cells with ``,``, the report line separator."""
     return F.concat_ws(",", *parts)
+
+
+def python_text(col: Column, dtype: T.DataType) -> Column:
+    """Render one value of type ``dtype`` as Python's ``str()`` prints it.
+
+    Strings print as they are, integers in decimal, doubles as ``repr``, booleans
+    as ``True``/``False``, nulls as ``None`` and arrays as list text with each
+    element rendered the same way (strings in single quotes).  Other types raise
+    ``TypeError``.
+    """
+    if isinstance(dtype, T.StringType):
+        text = col
+    elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        text = col.cast("string")
+    elif isinstance(dtype, (T.FloatType, T.DoubleType)):
+        text = float_text(col)
+    elif isinstance(dtype, T.BooleanType):
+        text = F.when(col, F.lit("True")).otherwise(F.lit("False"))
+    elif isinstance(dtype, T.ArrayType):
+        inner = dtype.elementType
+        if isinstance(inner, T.StringType):
+            parts = F.transform(col, lambda x: F.when(x.isNull(), F.lit("None"))
+                                .otherwise(F.concat(F.lit("'"), x, F.lit("'"))))
+        elif isinstance(inner, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)):
+            parts = F.transform(col, lambda x: python_text(x, inner))
+        else:
+            raise TypeError(f"cannot render arrays of {inner.simpleString()}")
+        text = F.concat(F.lit("["), F.array_join(parts, ", "), F.lit("]"))
+    else:
+        raise TypeError(f"cannot render {dtype.simpleString()}")
+    return F.when(col.isNull(), F.lit("None")).otherwise(text)
+
+
+def render_rows(df) -> Column:
+    """One text line per row: every column rendered as Python prints it, joined by ``,``."""
+    return join_line(*[python_text(F.col(f.name), f.dataType) for f in df.schema.fields])

@@ -95,6 +95,22 @@ class Mined:
                 .withColumn("lift", F.col("confidence") / base_rate)
                 .withColumn("interest", F.abs(F.col("confidence") - base_rate)))
 
+    def frequency_order(self, items: F.Column) -> F.Column:
+        """Reorder an item array rarest first: by basket count, then by value.
+
+        This is the layout in which FP-growth naturally lists its item sets; the
+        counts come from the frequent single items, a table whose size the
+        support threshold bounds (at most the average basket size divided by s).
+        """
+        counts = {r["item"]: r["item_freq"] for r in self.item_counts().collect()}
+        if not counts:
+            return items
+        lookup = F.create_map(*[x for kv in counts.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
+        key = lambda x: F.coalesce(F.element_at(lookup, x), F.lit(0))
+        return F.array_sort(items, lambda a, b: F.when(key(a) < key(b), -1)
+                            .when(key(a) > key(b), 1)
+                            .when(a < b, -1).when(a > b, 1).otherwise(0))
+
     def closed(self) -> DataFrame:
         """Frequent sets that no frequent proper superset matches in count.
 

@@ -92,10 +92,18 @@ def _rule_order(measure: str) -> list[Column]:
 
 
 def top_itemsets_report_job(spark: SparkSession, tables_dir: str, n: int = 15,
-                            out_dir: str | None = None) -> DataFrame:
-    """The ``n`` largest, most frequent item sets as rendered lines, also written as text."""
-    sets = mine_checklists(spark, tables_dir).itemsets
-    best = top_n(sets, n, [F.col("size").desc(), F.col("freq").desc(), F.col("items").asc()])
+                            out_dir: str | None = None, item_order: str = "value") -> DataFrame:
+    """The ``n`` largest, most frequent item sets as rendered lines, also written as text.
+
+    Items are listed in code-point order, or rarest first with
+    ``item_order="frequency"``; ranking always uses the sorted arrays.
+    """
+    mined = mine_checklists(spark, tables_dir)
+    best = top_n(mined.itemsets, n, [F.col("size").desc(), F.col("freq").desc(), F.col("items").asc()])
+    if item_order == "frequency":
+        best = best.withColumn("items", mined.frequency_order(F.col("items")))
+    elif item_order != "value":
+        raise ValueError("item_order must be 'value' or 'frequency'")
     report = best.select("rank", "items", "freq",
                          join_line(list_text("items"), F.col("freq").cast("string")).alias("line"))
     write_lines(report, "rank", out_dir or fresh_output(spark, "top_itemsets_report"))

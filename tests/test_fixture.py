@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from basketry.operators import clustering as K
 from basketry.operators.mining import mine_itemsets
 from basketry.operators.vectors import incidence, pair_overlaps, squared_distances
@@ -96,3 +98,17 @@ def test_reversed_seeds_and_empty_cluster(spark, baskets, dom):
     assert [sorted(got[c]) for c in sorted(got)] == [["aa", "bb", "cc"], ["dd", "ee", "ff", "gg"]]
     assert res.summaries[0].passes == 5
     assert res.summaries[0].history[0][2] >= res.summaries[0].history[-1][2]
+
+
+def test_frequency_order_and_row_text(spark, baskets):
+    from basketry.functions.text import render_rows
+    mined = mine_itemsets(baskets, 0.25)
+    top = mined.itemsets.orderBy(F.size("items").desc(), F.col("freq").desc()).limit(1)
+    row = top.select(mined.frequency_order(F.col("items")).alias("items"), "freq").first()
+    assert (row["items"], row["freq"]) == (["cc", "bb", "aa"], 3)
+    # Invented rows covering every rendered type, nulls included.
+    df = spark.createDataFrame(
+        [(1, "x", 0.75, True, ["a", None], [1, 2]), (None, None, 1e-05, False, [], None)],
+        "i bigint, s string, d double, b boolean, l array<string>, n array<int>")
+    lines = [r[0] for r in df.select(render_rows(df)).collect()]
+    assert lines == ["1,x,0.75,True,['a', None],[1, 2]", "None,None,1e-05,False,[],None"]
