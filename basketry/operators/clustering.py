@@ -31,6 +31,7 @@ partitioned by entity instead and the small centre-count table is broadcast.
 
 from __future__ import annotations
 
+import math
 import random
 from dataclasses import dataclass, field
 
@@ -41,6 +42,7 @@ from pyspark.sql import types as T
 from ..session import BROADCAST_ROW_LIMIT, materialize, materialize_partitioned
 
 DEFAULT_MAX_ITER = 100
+_ROWS_PER_PARTITION = 100_000
 
 _DEFS_SCHEMA = T.StructType([
     T.StructField("run", T.IntegerType()),
@@ -138,11 +140,10 @@ class _Engine:
         self.runs = runs
         self.R = len(runs)
         self.small_entities = n_entities * max(self.R, 1) <= BROADCAST_ROW_LIMIT
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        self.parts = parts
         key = "feature" if self.small_entities else "pos"
         slim = inc.select(F.col("pos").cast("bigint").alias("pos"), "feature").distinct()
-        self.inc = materialize_partitioned(slim, parts, key)
+        self.inc = materialize_partitioned(slim, self._partitions(slim.count()), key)
+        self.parts = self._partitions(n_entities * max(self.R, 1))
         sizes = self.inc.groupBy("pos").agg(F.count(F.lit(1)).alias("m"))
         ent = self.spark.range(n_entities).withColumnRenamed("id", "pos")
         self.ent = materialize(ent.join(sizes, "pos", "left").select(
@@ -153,6 +154,13 @@ class _Engine:
         else:
             self.broadcast_counts = False
 
+    def _partitions(self, rows: int) -> int:
+        """Partitions for a table of ``rows`` rows: about 100k rows each, at least
+        the cluster's parallelism, at most the session's shuffle partitions."""
+        cap = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        floor = self.spark.sparkContext.defaultParallelism
+        return max(1, min(cap, max(floor, math.ceil(rows / _ROWS_PER_PARTITION))))
+
     # -- centre statistics ------------------------------------------------------
     def counts(self, defs: DataFrame) -> DataFrame:
         """``run, cluster, feature, s``: members of each centre holding each feature."""

@@ -40,11 +40,21 @@ def occurrence_stream_baskets_job(spark: SparkSession, tables_dir: str, folder:
     dom = domain(spark, tables_dir).select("code").cache()
     dom.count()
 
-    def baskets(state: DataFrame, batch_id: int) -> DataFrame:
-        kept = _kept_from_state(state, dom)
+    def group(kept: DataFrame) -> DataFrame:
         return kept.groupBy("taxon_id").agg(F.array_sort(F.collect_set("region")).alias("items"),
                                             F.count(F.lit(1)).alias("records"))
 
+    def baskets(ctx) -> DataFrame:
+        """Upsert keyed by taxon: only taxa the batch touches are recomputed."""
+        if ctx.prev is None or ctx.prev_state is None:
+            return group(_kept_from_state(ctx.state, dom))
+        ids = ctx.batch.select("occ_id").distinct()
+        touched = (ctx.prev_state.join(ids, "occ_id", "left_semi").select("taxon_id")
+                   .unionByName(ctx.batch.select("taxon_id"))
+                   .where(F.col("taxon_id").isNotNull()).distinct())
+        fresh = group(_kept_from_state(ctx.state.join(touched, "taxon_id", "left_semi"), dom))
+        return ctx.prev.join(touched, "taxon_id", "left_anti").unionByName(fresh)
+
     out = _state_job(spark, tables_dir, "occurrence_stream_baskets", "baskets", baskets,
                      folder, max_files_per_trigger)
     if out is None:
@@ -58,8 +68,8 @@ def stream_region_taxa_counts_job(spark: SparkSession, tables_dir: str, folder:
     dom = domain(spark, tables_dir).select("code").cache()
     dom.count()
 
-    def counts(state: DataFrame, batch_id: int) -> DataFrame:
-        kept = _kept_from_state(state, dom)
+    def counts(ctx) -> DataFrame:
+        kept = _kept_from_state(ctx.state, dom)
         per = kept.groupBy(F.col("region").alias("code")).agg(
             F.countDistinct("taxon_id").alias("taxa"), F.count(F.lit(1)).alias("records"))
         return F.broadcast(dom).join(per, "code", "left").select(

@@ -14,6 +14,7 @@ previous one merged with the batch by "latest ``loaded_at`` wins".
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,12 +76,23 @@ def latest_before(spark: SparkSession, folder: str, batch_id: int) -> int | None
     return older[-1] if older else None
 
 
+@dataclass
+class BatchContext:
+    """What a derived table sees for one micro-batch."""
+
+    batch_id: int
+    batch: DataFrame              # the batch's rows: occ_id, loaded_at and STATE_COLS
+    state: DataFrame              # current record per occ_id after the batch
+    prev_state: DataFrame | None  # current record per occ_id before the batch
+    prev: DataFrame | None        # the derived table's previous version
+
+
 class CurrentStateSink:
     """``foreachBatch`` function keeping the current version of every record.
 
     Version ``b`` of the state is version ``b-1`` (or the latest older one) merged
-    with batch ``b``.  ``derive`` maps each new state version to result tables,
-    written beside it as versions of their own.
+    with batch ``b``.  ``derive`` maps a name to a function of a ``BatchContext``
+    returning the new version of that derived table, written beside the state.
     """
 
     def __init__(self, state_dir: str, derive=None):
@@ -92,13 +104,17 @@ class CurrentStateSink:
         cols = ["occ_id", "loaded_at", *STATE_COLS]
         rows = batch.select(*cols)
         prev = latest_before(spark, f"{self.state_dir}/state", batch_id)
-        if prev is not None:
-            rows = rows.unionByName(read_version(spark, f"{self.state_dir}/state", prev).select(*cols))
-        merged = current_records(rows, cols=STATE_COLS)
-        merged.write.mode("overwrite").parquet(f"{self.state_dir}/state/v={batch_id}")
+        prev_state = None if prev is None else read_version(spark, f"{self.state_dir}/state", prev)
+        merged = rows if prev_state is None else rows.unionByName(prev_state.select(*cols))
+        current_records(merged, cols=STATE_COLS).write.mode("overwrite").parquet(
+            f"{self.state_dir}/state/v={batch_id}")
         state = read_version(spark, f"{self.state_dir}/state", batch_id)
         for name, fn in self.derive.items():
-            fn(state, batch_id).write.mode("overwrite").parquet(f"{self.state_dir}/{name}/v={batch_id}")
+            folder = f"{self.state_dir}/{name}"
+            older = latest_before(spark, folder, batch_id)
+            ctx = BatchContext(batch_id, rows, state, prev_state,
+                               None if older is None else read_version(spark, folder, older))
+            fn(ctx).write.mode("overwrite").parquet(f"{folder}/v={batch_id}")
 
 
 def run_available(stream_writer, checkpoint: str) -> None:
