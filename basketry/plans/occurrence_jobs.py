@@ -14,7 +14,8 @@ from ..operators.ranking import top_n
 from ..session import materialize, output_root
 from ..sinks import publish_table
 from ..sources.occurrences import (current_records, cutoff, distinct_versions, kept_records,
-                                   memberships, read_occurrences, taxon_baskets, with_region)
+                                   memberships, read_occurrences, taxon_baskets, wall_time,
+                                   with_region)
 from ..sources.tables import read_table
 from ..sources.territories import small_domain
 from .mining_jobs import CONFIDENCE, recommend
@@ -99,7 +100,7 @@ def itemset_support_drift_job(spark: SparkSession, tables_dir: str, split: str =
                               min_support: float = 0.01) -> DataFrame:
     """Pair supports in the early and late observation periods, and their change."""
     kept = kept_records(spark, tables_dir).where(F.col("observed_at").isNotNull())
-    kept = kept.withColumn("late", F.col("observed_at") >= F.lit(cutoff(split)))
+    kept = kept.withColumn("late", F.col("observed_at") >= wall_time(cutoff(split)))
     kept = materialize(kept.select("taxon_id", "region", "late"))
     counts = {r["late"]: r["n"] for r in kept.groupBy("late").agg(
         F.countDistinct("taxon_id").alias("n")).collect()}

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import normalize_region
@@ -42,7 +42,7 @@ def current_records(occ: DataFrame, as_of: dt.datetime | None = None,
     """
     keep = cols or VERSION_COLS
     if as_of is not None:
-        occ = occ.where(F.col("loaded_at") < F.lit(as_of))
+        occ = occ.where(F.col("loaded_at") < wall_time(as_of))
     latest = occ.groupBy("occ_id").agg(F.max(F.struct("loaded_at", *keep)).alias("v"))
     return latest.select("occ_id", "v.loaded_at", *[f"v.{c}" for c in keep])
 
@@ -84,6 +84,14 @@ def memberships(kept: DataFrame) -> DataFrame:
     return kept.select("taxon_id", "region").distinct()
 
 
+def wall_time(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal: wall-clock time with no zone, like the feed's columns.
+
+    Built from text so that neither the Python nor the session time zone shifts it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def cutoff(text: str) -> dt.datetime:
     """A cut-off timestamp from ``YYYY-MM-DD[ HH:MM:SS]`` text (wall time, no zone)."""
     return dt.datetime.fromisoformat(text)
