@@ -11,8 +11,10 @@ from ..operators.cooccurrence import pair_counts
 from ..operators.mining import mine_itemsets
 from ..operators.numbering import dense_index
 from ..operators.ranking import top_n
+from ..operators.vectors import entity_sizes, incidence
 from ..session import materialize, output_root
 from ..sinks import publish_table
+from ..sources.checklists import read_baskets
 from ..sources.occurrences import (current_records, cutoff, distinct_versions, kept_records,
                                    memberships, read_occurrences, taxon_baskets, wall_time,
                                    with_region)
@@ -340,3 +342,24 @@ def similar_taxa_lsh_job(spark: SparkSession, tables_dir: str, bands: int = 16,
                           (inter.cast("double") / union.cast("double")).alias("jaccard"))
     return scored.where(F.col("jaccard") >= min_jaccard)
 
+
+
+def checklist_feed_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per territory, checklist names against taxa currently recorded by the feed.
+
+    One row per territory: ``names`` (distinct checklist names listing the code),
+    ``feed_taxa`` and ``feed_records`` (distinct taxa and current kept records of
+    the feed), and ``ratio = feed_taxa / names`` (null when no name lists it), to
+    spot territories whose checklist and field records disagree in richness.
+    """
+    dom, _ = small_domain(spark, tables_dir)
+    sizes = entity_sizes(incidence(read_baskets(spark, tables_dir), dom), dom)
+    feed = kept_records(spark, tables_dir).groupBy(F.col("region").alias("code")).agg(
+        F.countDistinct("taxon_id").alias("feed_taxa"), F.count(F.lit(1)).alias("feed_records"))
+    out = sizes.join(feed, "code", "left")
+    return out.select(
+        "pos", "code", F.col("size").alias("names"),
+        F.coalesce("feed_taxa", F.lit(0)).cast("bigint").alias("feed_taxa"),
+        F.coalesce("feed_records", F.lit(0)).cast("bigint").alias("feed_records"),
+        F.when(F.col("size") > 0, F.coalesce("feed_taxa", F.lit(0)).cast("double") / F.col("size"))
+        .alias("ratio"))

@@ -591,7 +591,16 @@ mb AS (SELECT 0 AS g, taxon_id AS bid, list(DISTINCT region) AS items FROM kept
                                     "0.01") + """
 SELECT items, freq, thr.n::BIGINT AS n FROM fi JOIN thr USING (g)"""
 
+CHECKLIST_FEED_COVERAGE_SQL = "WITH" + _INCIDENCE + "," + _KEPT + """,
+feed AS (SELECT region AS code, count(DISTINCT taxon_id) AS feed_taxa, count(*) AS feed_records
+         FROM kept GROUP BY region)
+SELECT s.pos, s.code, s.size AS names, coalesce(f.feed_taxa, 0)::BIGINT AS feed_taxa,
+       coalesce(f.feed_records, 0)::BIGINT AS feed_records,
+       CASE WHEN s.size > 0 THEN coalesce(f.feed_taxa, 0)::DOUBLE / s.size::DOUBLE END AS ratio
+FROM sizes s LEFT JOIN feed f ON f.code = s.code"""
+
 ORACLES.update({
+    "checklist_feed_coverage": CHECKLIST_FEED_COVERAGE_SQL,
     "frequent_itemsets": FREQUENT_ITEMSETS_SQL,
     "association_rules": ASSOCIATION_RULES_SQL,
     "rule_interest": RULE_INTEREST_SQL,

@@ -66,6 +66,7 @@ JOBS = {
     "seed_centroids": T.seed_centroids_job,
     "occurrence_latest_versions": O.occurrence_latest_versions_job,
     "occurrence_baskets": O.occurrence_baskets_job,
+    "checklist_feed_coverage": O.checklist_feed_coverage_job,
     "synonym_resolved_baskets": O.synonym_resolved_baskets_job,
     "basket_snapshot_diff": O.basket_snapshot_diff_job,
     "first_records_per_region": O.first_records_per_region_job,
