@@ -19,8 +19,8 @@ previous definition (a *ghost*), so the whole state is the assignment table
 plus a small ghost table, both checkpointed in the shared checkpoint folder.
 
 Several runs (different k or seeds) advance in lockstep: every table carries a
-``run`` column, a run that stops keeps its rows frozen, and the number of Spark
-jobs per pass does not grow with the number of runs.
+``run`` column, a run that stops is set aside with its final state, and the
+number of Spark jobs per pass does not grow with the number of runs.
 
 Plan shape.  When the assignment table is small enough to broadcast (few
 entities, as with territories), the incidence is hash-partitioned by feature;
@@ -251,15 +251,17 @@ class _Engine:
     def run(self) -> KMeansResult:
         summaries = [RunSummary(r.run_id, r.k, r.seed, r.max_iter) for r in self.runs]
         defs = self.seeds()
-        ghost_keys: set[tuple[int, int]] = set()
         assign = None
         active = list(range(self.R))
+        # Runs that stopped keep their final assignment and centre definitions
+        # here, so the tables of later passes hold active runs only and keep a
+        # fixed number of partitions.
+        done_assign: list[DataFrame] = []
+        done_defs: list[DataFrame] = []
         p = 0
         while active:
             p += 1
             fresh = self.assign(defs, active, assign)
-            if assign is not None:
-                fresh = fresh.unionByName(assign.where(~F.col("run").isin(active)))
             # Members, moved entities and cost per run and cluster are observed while
             # the checkpoint is written, so a pass needs no second query.
             moved = F.when(F.col("prev").isNull() | (F.col("prev") != F.col("cluster")), 1).otherwise(0)
@@ -280,28 +282,38 @@ class _Engine:
             # Clusters left empty keep their previous definition (members or ghost).
             empty = [(r, c) for r in active for c in range(self.runs[r].k)
                      if (r, c) not in members]
-            frozen_keys = {key for key in ghost_keys if key[0] not in active}
-            if empty or frozen_keys:
-                keys = self.spark.createDataFrame(sorted(set(empty) | frozen_keys),
-                                                  "run int, cluster int")
-                ghosts = materialize(defs.join(keys, ["run", "cluster"], "left_semi"))
+            if empty:
+                keys = F.broadcast(self.spark.createDataFrame(empty, "run int, cluster int"))
+                ghosts = materialize(defs.join(keys, ["run", "cluster"], "left_semi")
+                                     .coalesce(self.parts))
             else:
                 ghosts = self.spark.createDataFrame([], _DEFS_SCHEMA)
-            ghost_keys = set(empty) | frozen_keys
             defs = assign.select("run", "cluster", "pos").unionByName(ghosts)
 
-            still = []
+            still, stopped = [], []
             for r in active:
                 s = summaries[r]
                 s.passes = p
                 s.history.append((p, moved_by_run[r], cost_by_run[r]))
                 if p > 1 and moved_by_run[r] == 0:
                     s.converged = True
+                    stopped.append(r)
                 elif p < self.runs[r].max_iter:
                     still.append(r)
+                else:
+                    stopped.append(r)
+            if stopped:
+                done_assign.append(assign.where(F.col("run").isin(stopped)))
+                done_defs.append(defs.where(F.col("run").isin(stopped)))
+            if still and stopped:
+                assign = assign.where(F.col("run").isin(still))
+                defs = defs.where(F.col("run").isin(still))
             active = still
 
-        return self.finish(assign, defs, summaries)
+        final_assign, final_defs = done_assign[0], done_defs[0]
+        for a, d in zip(done_assign[1:], done_defs[1:]):
+            final_assign, final_defs = final_assign.unionByName(a), final_defs.unionByName(d)
+        return self.finish(final_assign, final_defs, summaries)
 
     def finish(self, assign: DataFrame, defs: DataFrame, summaries: list[RunSummary]) -> KMeansResult:
         """Distances to the final centres (the means of the final members) and the centres."""
