@@ -306,10 +306,13 @@ def similar_taxa_lsh_job(spark: SparkSession, tables_dir: str, bands: int = 16,
     """Candidate synonyms: taxa whose territory sets are near-duplicates, found by LSH.
 
     Each taxon's set gets a MinHash signature of ``bands * rows`` values; taxa
-    sharing a band's values fall in the same bucket.  Instead of pairing every two
-    members of a bucket (quadratic in a large bucket), each taxon is linked to the
-    smallest other taxon id of its buckets, found with two combined aggregations,
-    and that candidate pair is verified with the exact Jaccard similarity.
+    sharing a band's values fall in the same bucket, and one extra bucket keys the
+    whole signature, so taxa with identical sets always meet.  Instead of pairing
+    every two members of a bucket (quadratic in a large bucket), each bucket names
+    its two smallest taxon ids (two combined aggregations) and each member takes
+    the smallest other one as its candidate from that bucket.  A taxon thus gets at
+    most ``bands + 1`` candidates, which are verified with the exact Jaccard
+    similarity; the best one at ``min_jaccard`` or more is kept (ties: lowest id).
     Columns: ``taxon_id, similar_to, jaccard``.
     """
     baskets = materialize(taxon_baskets(kept_records(spark, tables_dir)).select("taxon_id", "items"))
@@ -317,9 +320,11 @@ def similar_taxa_lsh_job(spark: SparkSession, tables_dir: str, bands: int = 16,
     sig = F.transform(F.sequence(F.lit(0), F.lit(h - 1)),
                       lambda i: F.array_min(F.transform("items", lambda x: F.xxhash64(i, x))))
     signed = baskets.select("taxon_id", sig.alias("sig"))
-    keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                       lambda b: F.struct(b.alias("band"),
-                                          F.xxhash64(b, F.slice("sig", b * rows + 1, rows)).alias("key")))
+    keys = F.array_union(
+        F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                    lambda b: F.struct(b.alias("band"),
+                                       F.xxhash64(b, F.slice("sig", b * rows + 1, rows)).alias("key"))),
+        F.array(F.struct(F.lit(bands).alias("band"), F.xxhash64(F.lit(bands), "sig").alias("key"))))
     buckets = signed.select("taxon_id", F.explode(keys).alias("bk")).select(
         "taxon_id", F.col("bk.band").alias("band"), F.col("bk.key").alias("key"))
     buckets = materialize(buckets)
@@ -329,19 +334,20 @@ def similar_taxa_lsh_job(spark: SparkSession, tables_dir: str, bands: int = 16,
     second = (buckets.join(first, ["band", "key"]).where(F.col("taxon_id") != F.col("m1"))
               .groupBy("band", "key").agg(F.min("taxon_id").alias("m2")))
     reps = first.join(second, ["band", "key"])
-    linked = (buckets.join(reps, ["band", "key"])
-              .select("taxon_id", F.when(F.col("taxon_id") == F.col("m1"), F.col("m2"))
-                      .otherwise(F.col("m1")).alias("other"))
-              .groupBy("taxon_id").agg(F.min("other").alias("similar_to")))
+    cands = (buckets.join(reps, ["band", "key"])
+             .select("taxon_id", F.when(F.col("taxon_id") == F.col("m1"), F.col("m2"))
+                     .otherwise(F.col("m1")).alias("similar_to"))
+             .distinct())
     a = baskets.select("taxon_id", F.col("items").alias("ia"))
     b = baskets.select(F.col("taxon_id").alias("similar_to"), F.col("items").alias("ib"))
-    pairs = linked.join(a, "taxon_id").join(b, "similar_to")
     inter = F.size(F.array_intersect("ia", "ib"))
     union = F.size(F.array_union("ia", "ib"))
-    scored = pairs.select("taxon_id", "similar_to",
-                          (inter.cast("double") / union.cast("double")).alias("jaccard"))
-    return scored.where(F.col("jaccard") >= min_jaccard)
-
+    scored = cands.join(a, "taxon_id").join(b, "similar_to").select(
+        "taxon_id", "similar_to", (inter.cast("double") / union.cast("double")).alias("jaccard"))
+    best = scored.groupBy("taxon_id").agg(
+        F.max(F.struct("jaccard", (-F.col("similar_to")).alias("neg"))).alias("b"))
+    out = best.select("taxon_id", (-F.col("b.neg")).alias("similar_to"), F.col("b.jaccard").alias("jaccard"))
+    return out.where(F.col("jaccard") >= min_jaccard)
 
 
 def checklist_feed_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,3 +52,20 @@ def test_basket_size_quantiles(spark, data_root):
     for r in C.approx_basket_size_quantiles_job(spark, tables).collect():
         ranks = [i + 1 for i, s in enumerate(sizes) if s == r["size_est"]]
         assert any(abs(k / n - r["q"]) <= 0.01 for k in ranks)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_lsh_candidates_are_verified_and_cover_identical_sets(spark, data_root, scale):
+    from basketry.plans.oracles import OCCURRENCE_BASKETS_SQL
+    tables = os.path.join(data_root, scale)
+    sets = {tid: frozenset(items) for tid, items, _ in duck(tables).execute(OCCURRENCE_BASKETS_SQL).fetchall()}
+    got = {r["taxon_id"]: (r["similar_to"], r["jaccard"]) for r in O.similar_taxa_lsh_job(spark, tables).collect()}
+    for tid, (other, j) in got.items():
+        a, b = sets[tid], sets[other]
+        assert tid != other and j == len(a & b) / len(a | b) and j >= 0.8
+    by_set = {}
+    for tid, s in sets.items():
+        by_set.setdefault(s, []).append(tid)
+    for members in by_set.values():
+        for tid in members if len(members) > 1 else []:
+            assert tid in got and sets[got[tid][0]] == sets[tid]
