@@ -28,19 +28,27 @@ def id_key(name: str = "doc_id") -> Column:
     return F.coalesce(F.col(name).cast("long"), F.lit(-(2**63)))
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``kept``, one row per document.
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), id_key().alias("key"))
+
+
+def keep_documents(docs: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``kept`` (all, if None), one row per document.
 
     Rows that repeat both doc_id and text are one document and stay once.  The columns
     of ``docs`` are returned as they are, whatever their names.  Texts are shuffled only
     for ids that occur on several rows, or when the ids are too many to broadcast.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                       id_key().alias("key"))
-    counts = docs.select(id_key().alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    wanted = materialize(kept.select(id_key().alias("key")).distinct().join(counts, "key"))
-    single, several = (broadcast_if_small(wanted.where(x).select("key")) for x in ("n = 1", "n > 1"))
-    return (rows.join(single, "key", "left_semi").select("row.*")
-            .unionAll(rows.join(several, "key", "left_semi")
-                      .withColumn("digest", F.xxhash64("row.text"))
-                      .dropDuplicates(["key", "digest"]).select("row.*")))
+    rows = _whole_rows(docs)
+    counts = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    if kept is not None:
+        counts = counts.join(kept.select(id_key().alias("key")).distinct(), "key")
+    counts = materialize(counts)
+    several = broadcast_if_small(counts.where("n > 1").select("key"))
+    if kept is None:
+        single = rows.join(several, "key", "left_anti")
+    else:
+        single = rows.join(broadcast_if_small(counts.where("n = 1").select("key")), "key", "left_semi")
+    again = (rows.join(several, "key", "left_semi").withColumn("digest", F.xxhash64("row.text"))
+             .dropDuplicates(["key", "digest"]))
+    return single.select("row.*").unionAll(again.select("row.*"))

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketry.llm.byte_bpe import Tokenizer, round_trip_report
 from basketry.llm.exact_dedup import exact_duplicates
+from basketry.llm.mixing import mix_report
+from basketry.llm.quality import good_documents
+from basketry.llm.simhash import near_duplicates
 from basketry.session import table_path
 
 
@@ -15,3 +20,25 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays for every text, white space aside."""
     return exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprints of all documents and the groups they form."""
+    return near_duplicates(_table(spark, tables_dir, "documents"), shingle=4, distance=4)
+
+
+def good_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that the quality classifier keeps, and how each was judged."""
+    kept = good_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return kept.select("doc.doc_id", "quality", "evidence", "site_prior", "section_prior",
+                       F.lit(True).alias("kept"))
+
+
+def token_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens per document, with digests of the ids and of the text decoded from them."""
+    return round_trip_report(_table(spark, tables_dir, "documents"), Tokenizer())
+
+
+def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources weigh 5, 2, 1 in turn."""
+    return mix_report(_table(spark, tables_dir, "documents"), cycle=(5, 2, 1))
