@@ -20,13 +20,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.common import small_batches
+
 # How texts are split before encoding; goes with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # Pre-tokens that a worker process remembers, and characters it splits at a time.
-_REMEMBERED = 700_000
-_STRIDE = 1_000_000
+_REMEMBERED = 150_000
+_STRIDE = 300_000
 _memory: dict[int, dict[str, bytes]] = {}
 
 
@@ -180,13 +182,11 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                ids = tokenizer.encode([t or "" for t in part["text"].to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    names=["doc_id", "n_tokens", "tokens"])
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+            ids = tokenizer.encode([t or "" for t in batch["text"].to_pylist()])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
+                names=["doc_id", "n_tokens", "tokens"])
+    return (small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(run, "doc_id long, n_tokens long, tokens binary"))
 
 
@@ -194,10 +194,8 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``encoded`` (doc_id, n_tokens, tokens) with the bytes of each text as ``decoded``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                texts = pa.array([tokenizer.decode(x or b"") for x in part["tokens"].to_pylist()], pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*part.schema.names, "decoded"])
+            texts = pa.array([tokenizer.decode(x or b"") for x in batch["tokens"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
     return (encoded.select("doc_id", "n_tokens", "tokens")
             .mapInArrow(run, "doc_id long, n_tokens long, tokens binary, decoded binary"))
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.common import WHITE_SPACE, id_key, keep_documents, shuffle_partitions, utf8
+from basketry.llm.common import WHITE_SPACE, id_key, keep_documents, shuffle_partitions, small_batches, utf8
 from basketry.session import broadcast_if_small, materialize
 
 _SUMMARY = "doc_id long, row long, home long, chars long, print long, text_sha256 string"
@@ -142,7 +142,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     A null text counts as empty; all empty texts are equal.  An empty table gives no rows.
     """
-    owners = shuffle_partitions(docs)
+    owners = shuffle_partitions(small_batches(docs))
     summary = materialize(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                     F.monotonically_increasing_id().alias("row"),

@@ -10,8 +10,23 @@ from basketry.llm.exact_dedup import exact_duplicates
 from basketry.llm.mixing import mix_report
 from basketry.llm.quality import good_documents
 from basketry.llm.simhash import near_duplicates
+from basketry.llm.topk import top_k
+from basketry.llm.toxicity import fit_chain, score_documents
+from basketry.llm.url_rules import judge_urls
+from basketry.llm.warc import archive_pages
 from basketry.session import table_path
 
+# Explicit URL rules: host, path and verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+# Probability from which a document counts as toxic.
+TOXIC = 0.3
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -42,3 +57,34 @@ def token_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which sources weigh 5, 2, 1 in turn."""
     return mix_report(_table(spark, tables_dir, "documents"), cycle=(5, 2, 1))
+
+
+def toxic_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxic documents, with the probability of each category in the chain.
+
+    Text that is no prose comes first in the chain, since insults in it are rarely meant.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    scores = score_documents(docs, fit_chain(docs, labels, ["junk", "toxic"]))
+    if "p_toxic" not in scores.columns:
+        return scores.limit(0)
+    return scores.where(F.col("p_toxic") >= TOXIC)
+
+
+def url_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by explicit rules and rules mined from them."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, tables_dir, "pages"), rules)
+
+
+def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best partners by inner product of every fiftieth vector."""
+    return top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def page_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages and list the captures that the archives hold."""
+    return archive_pages(_table(spark, tables_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured",
+        "range", "place")

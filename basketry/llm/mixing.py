@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.common import WORD_PATTERN, id_key, keep_documents, utf8
+from basketry.llm.common import WORD_PATTERN, id_key, keep_documents, small_batches, utf8
 from basketry.operators.numbering import dense_index
 from basketry.session import broadcast_if_small, materialize
 
@@ -128,7 +128,7 @@ def mix(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1), block: int = 128, m
     ``[start, end)`` of the document.  Equal input gives equal pieces.
     """
     rows = materialize(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"),
+        small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"),
                     F.monotonically_increasing_id().alias("row"), F.col("source").cast("string").alias("source"),
                     "text").mapInArrow(_count_words, "doc_id long, digest long, row long, source string, size long"))
     weights = cyclic_weights(rows.select("source").distinct(), cycle)

@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.common import small_batches
 from basketry.session import broadcast_if_small, materialize
 
 # Labelled documents that the classifier is fitted on, at most.
@@ -121,7 +122,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, site: str = "source", sectio
 
     Without labels of both kinds no text tells anything, and all documents stay.
     """
-    model = _fit_classifier(docs, labels, sample)
+    model = _fit_classifier(small_batches(docs), labels, sample)
     chance = 1 / (1 + F.exp(-F.col("evidence")))
     sections = materialize(
         docs.select(*_places(site, section), _score("text", model).alias("evidence"))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.common import keep_documents, shuffle_partitions, utf8
+from basketry.llm.common import keep_documents, shuffle_partitions, small_batches, utf8
 from basketry.llm.components import connected_components, spanning_links
 from basketry.session import materialize
 
@@ -188,7 +188,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     ``kept`` marks the one row of each component that stays.
     """
     rows = materialize(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+        small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                     F.monotonically_increasing_id().alias("row"))
         .mapInArrow(_fingerprints(shingle), "doc_id long, row long, print long"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
