@@ -10,6 +10,7 @@ from basketry.llm.exact_dedup import exact_duplicates
 from basketry.llm.mixing import mix_report
 from basketry.llm.quality import good_documents
 from basketry.llm.simhash import near_duplicates
+from basketry.llm.suffixes import repeated_string_report
 from basketry.llm.topk import top_k
 from basketry.llm.toxicity import fit_chain, score_documents
 from basketry.llm.url_rules import judge_urls
@@ -88,3 +89,8 @@ def page_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_pages(_table(spark, tables_dir, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured",
         "range", "place")
+
+
+def repeated_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document without strings of 100 bytes that occurred before."""
+    return repeated_string_report(_table(spark, tables_dir, "documents"), 100)

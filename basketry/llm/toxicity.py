@@ -69,10 +69,11 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
     if not chain.categories:
         return chain
     chain.words = CountVectorizer(inputCol="tokens", outputCol="words", binary=True, minDF=20,
-                                  vocabSize=1 << 16).fit(known)
-    known = materialize(chain.words.transform(known).drop("tokens"))
+                                  vocabSize=1 << 13).fit(known)
+    # The sample is bounded, so a few tasks suffice for each of the many short passes over it.
+    known = materialize(chain.words.transform(known).drop("tokens").coalesce(6))
     for number, category in enumerate(chain.categories):
-        learner = LogisticRegression(labelCol=f"is_{category}", regParam=0.004, elasticNetParam=1.0, maxIter=50)
+        learner = LogisticRegression(labelCol=f"is_{category}", regParam=0.004, elasticNetParam=1.0, maxIter=20)
         rows = _with_features(known, chain.categories[:number])
         chain.models.append(learner.fit(rows))
         if number + 1 < len(chain.categories):
@@ -81,7 +82,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
             known = parts[0]
             for part in parts[1:]:
                 known = known.unionAll(part)
-            known = materialize(known)
+            known = materialize(known.coalesce(6))
     return chain
 
 
