@@ -23,6 +23,8 @@ from basketry.session import materialize
 # Labelled documents that the chain is fitted on, at most.
 TRAINING_SAMPLE = 20_000
 _FOLDS = 3
+# Letters of the word beginnings that count beside whole words.
+_BEGINNINGS = (5, 7)
 
 
 @dataclass
@@ -35,7 +37,11 @@ class ToxicityChain:
 
 
 def _words(text: str = "text") -> Column:
-    return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}]+"), "")
+    """Words of a text and, for languages that compound and inflect, how the longer ones begin."""
+    words = F.array_distinct(F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}]+"), ""))
+    begins = [F.transform(F.filter(words, lambda w, n=n: F.length(w) > n),
+                          lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in _BEGINNINGS]
+    return F.concat(words, *begins)
 
 
 def _with_features(rows: DataFrame, earlier: Sequence[str]) -> DataFrame:
@@ -68,12 +74,12 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
     chain = ToxicityChain([c for c, m in zip(categories, means) if m is not None and 0 < m < 1])
     if not chain.categories:
         return chain
-    chain.words = CountVectorizer(inputCol="tokens", outputCol="words", binary=True, minDF=20,
-                                  vocabSize=1 << 13).fit(known)
+    chain.words = CountVectorizer(inputCol="tokens", outputCol="words", binary=True, minDF=10,
+                                  vocabSize=1 << 14).fit(known)
     # The sample is bounded, so a few tasks suffice for each of the many short passes over it.
     known = materialize(chain.words.transform(known).drop("tokens").coalesce(6))
     for number, category in enumerate(chain.categories):
-        learner = LogisticRegression(labelCol=f"is_{category}", regParam=0.004, elasticNetParam=1.0, maxIter=20)
+        learner = LogisticRegression(labelCol=f"is_{category}", regParam=0.002, elasticNetParam=1.0, maxIter=30)
         rows = _with_features(known, chain.categories[:number])
         chain.models.append(learner.fit(rows))
         if number + 1 < len(chain.categories):
