@@ -85,21 +85,15 @@ def stream_region_taxa_counts_job(spark: SparkSession, tables_dir: str, folder:
 
 
 def stream_dedup_occurrences_job(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                                 max_files_per_trigger: int | None = None,
-                                 delay: str = "30 days") -> DataFrame:
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Each record version ``(occ_id, loaded_at)`` appended exactly once to a table.
 
-    Deduplication state is keyed by the version and expires once the watermark on
-    ``loaded_at`` passes it; the file sink commits each batch once.  ``delay``
-    must exceed how far the feed arrives out of ``loaded_at`` order.
+    The stream remembers every version it has written, so a row is kept however late it
+    arrives; the file sink commits each batch once.  That state grows with the number of
+    versions: on a large feed, use the RocksDB state store.
     """
     base = folder or job_folder(spark, "stream_dedup_occurrences", tables_dir)
-    # Watermarks need a zoned timestamp; the load time serves as event time.
-    stream = (feed_stream(spark, tables_dir, max_files_per_trigger)
-              .withColumn("_event", F.col("loaded_at").cast("timestamp"))
-              .withWatermark("_event", delay)
-              .dropDuplicates(["occ_id", "loaded_at", "_event"])
-              .drop("_event"))
+    stream = feed_stream(spark, tables_dir, max_files_per_trigger).dropDuplicates(["occ_id", "loaded_at"])
     writer = stream.writeStream.format("parquet").outputMode("append").option("path", f"{base}/table")
     run_available(writer, f"{base}/_checkpoint")
     return spark.read.schema(OCCURRENCES).parquet(f"{base}/table").select(

@@ -40,11 +40,13 @@ def test_baskets_independent_of_micro_batches(spark, split_feed):
 
 
 def test_dedup_writes_each_version_once(spark, split_feed):
-    out = tempfile.mkdtemp(prefix="run-")
-    first = rows_of_spark(S.stream_dedup_occurrences_job(spark, split_feed, folder=out, max_files_per_trigger=2))
-    second = rows_of_spark(S.stream_dedup_occurrences_job(spark, split_feed, folder=out, max_files_per_trigger=2))
-    assert first == second
-    assert all(v == 1 for v in first.values())
+    feed = spark.read.parquet(f"{split_feed}/occurrences.parquet")
+    versions = rows_of_spark(feed.select("occ_id", "loaded_at").distinct())
+    for files in (1, 2, None):
+        out = tempfile.mkdtemp(prefix="run-")
+        for _ in range(2):  # the second run starts from the first one's progress
+            table = S.stream_dedup_occurrences_job(spark, split_feed, folder=out, max_files_per_trigger=files)
+            assert rows_of_spark(table.select("occ_id", "loaded_at")) == versions
 
 
 def test_counts_independent_of_micro_batches(spark, split_feed):
