@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import struct
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,14 +23,16 @@ from pyspark.sql import functions as F
 
 from basketry.llm.common import small_batches
 
-# How texts are split before encoding; goes with the rank files.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How texts are split before encoding; goes with the rank files.  Words come first as the
+# most frequent; what the other branches match begins differently.
+SPLIT = r""" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# Pre-tokens that a worker process remembers, and characters it splits at a time.
-_REMEMBERED = 150_000
+# Pre-tokens that a worker process remembers in either half of its memory, and characters
+# it splits at a time.
+_REMEMBERED = 250_000
 _STRIDE = 300_000
-_memory: dict[int, dict[str, bytes]] = {}
+_memory: dict[int, tuple[dict[str, bytes], dict[str, bytes]]] = {}
 
 
 def _spread(hashes: np.ndarray, shift: np.ndarray | int) -> np.ndarray:
@@ -98,21 +101,27 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     size = len(piece)
     after = list(range(1, size + 1))
     before = list(range(-1, size - 1))
-    heap = [(rank, i, i + 2) for i in range(size - 1) if (rank := ranks.get(piece[i:i + 2])) is not None]
+    # The rank of each part merged with the next one; -1 where they don't merge.
+    joint = [ranks.get(piece[i:i + 2], -1) for i in range(size - 1)] + [-1]
+    heap = [rank * size + i for i, rank in enumerate(joint) if rank >= 0]
     heapq.heapify(heap)
     while heap:
-        _, start, end = heapq.heappop(heap)
-        middle = after[start]
-        if middle < 0 or middle >= size or after[middle] != end:
+        rank, start = divmod(heapq.heappop(heap), size)
+        if joint[start] != rank:
             continue  # one of the two has merged with another since
-        after[start], after[middle] = end, -1
+        middle = after[start]
+        end = after[start] = after[middle]
+        joint[middle] = joint[start] = -1
         if end < size:
             before[end] = start
-            if (rank := ranks.get(piece[start:after[end]])) is not None:
-                heapq.heappush(heap, (rank, start, after[end]))
+            if (rank := ranks.get(piece[start:after[end]], -1)) >= 0:
+                joint[start] = rank
+                heapq.heappush(heap, rank * size + start)
         left = before[start]
-        if left >= 0 and (rank := ranks.get(piece[left:end])) is not None:
-            heapq.heappush(heap, (rank, left, end))
+        if left >= 0:
+            joint[left] = rank = ranks.get(piece[left:end], -1)
+            if rank >= 0:
+                heapq.heappush(heap, rank * size + left)
     tokens, at = [], 0
     while at < size:
         tokens.append(ranks[piece[at:after[at]]])
@@ -137,21 +146,25 @@ class Tokenizer:
         self.packed = [np.array([r], "<u4").tobytes() for r in self.ranks.values()]
         self.digest = xxhash.xxh3_64_intdigest(b"".join(token + b" " + rank + b"\n" for token, rank in pairs))
 
-    def _learn(self, pieces: set[str], known: dict[str, bytes]) -> None:
-        fresh = list(pieces)
+    def _learn(self, pieces: set[str], known: dict[str, bytes], older: dict[str, bytes]) -> None:
+        again = pieces & older.keys()
+        known.update((p, older[p]) for p in again)
+        fresh = list(pieces - again)
         encoded = [p.encode() for p in fresh]
         for text, piece, at in zip(fresh, encoded, self.whole.find(encoded)):
-            known[text] = self.packed[at] if at >= 0 else np.array(merge(piece, self.ranks), "<u4").tobytes()
+            known[text] = self.packed[at] if at >= 0 else struct.pack(f"<{len(ids := merge(piece, self.ranks))}I", *ids)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers."""
-        known, split, out = _memory.setdefault(self.digest, {}), _split, []
+        known, older = _memory.get(self.digest, ({}, {}))
+        out = []
         for group in _strides(texts):
-            pieces = [split.findall(t) for t in group]
-            if len(known) > _REMEMBERED:
-                known.clear()
-            self._learn(set().union(*pieces).difference(known), known)
+            pieces = [_split.findall(t) for t in group]
+            if len(known) > _REMEMBERED:  # what is in use moves on to the new half
+                known, older = {}, known
+            self._learn(set().union(*pieces).difference(known), known, older)
             out += [b"".join(map(known.__getitem__, p)) for p in pieces]
+        _memory[self.digest] = known, older
         return out
 
     def decode(self, ids: bytes) -> bytes:
