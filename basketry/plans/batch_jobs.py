@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.mining import mine_itemsets
-from ..session import output_root
 from ..sinks import publish_table, read_published, read_text_file, write_text_file
 from ..sources.occurrences import current_records, read_occurrences, with_region
 from ..sources.territories import small_domain
+from ..streaming.feed import job_folder
 
 STATE_COLS = ["taxon_id", "region_code", "status"]
 BASKETS_SCHEMA = "taxon_id bigint, items array<string>, records bigint, updated_at timestamp_ntz"
@@ -65,14 +65,14 @@ class NightlyBaskets:
 
     def _baskets_of(self, state: DataFrame, taxa: DataFrame) -> DataFrame:
         """Baskets recomputed from the state for the given taxa."""
-        live = state.join(taxa, "taxon_id", "left_semi")
-        kept = (with_region(live)
-                .where((F.col("status") == "present") & F.col("taxon_id").isNotNull())
-                .join(F.broadcast(self.codes), "region", "left_semi"))
-        return kept.groupBy("taxon_id").agg(
-            F.array_sort(F.collect_set("region")).alias("items"),
-            F.count(F.lit(1)).alias("records"),
-            F.max("loaded_at").alias("updated_at"))
+        own = with_region(state.join(taxa, "taxon_id", "left_semi"))
+        known = self.codes.withColumn("known", F.lit(True))
+        place = F.when((F.col("status") == "present") & F.col("known"), F.col("region"))
+        # Withdrawn records have no place but count for the time of the last update.
+        return own.join(known, "region", "left").groupBy("taxon_id").agg(
+            F.array_sort(F.collect_set(place)).alias("items"),
+            F.count(place).alias("records"),
+            F.max("loaded_at").alias("updated_at")).where("records > 0")
 
     def run(self, max_commits: int | None = None) -> DataFrame:
         """Apply every unapplied batch (or the next ``max_commits`` commits of them)."""
@@ -117,7 +117,7 @@ class NightlyBaskets:
 def basket_upsert_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       dates_per_commit: int = 31) -> DataFrame:
     """The per-taxon basket table after merging every nightly batch in load order."""
-    base = out_dir or f"{output_root(spark).rstrip('/')}/basket_upsert/{dt.datetime.now():%Y%m%d%H%M%S%f}"
+    base = out_dir or job_folder(spark, "basket_upsert", tables_dir)
     return NightlyBaskets(spark, tables_dir, base, dates_per_commit).run()
 
 
@@ -128,7 +128,7 @@ def incremental_itemset_refresh_job(spark: SparkSession, tables_dir: str, out_di
     The baskets are maintained incrementally; the item sets are mined from the
     maintained table after each commit, so they never drift from a full recount.
     """
-    base = out_dir or f"{output_root(spark).rstrip('/')}/itemset_refresh/{dt.datetime.now():%Y%m%d%H%M%S%f}"
+    base = out_dir or job_folder(spark, "itemset_refresh", tables_dir)
 
     def publish(baskets: DataFrame) -> None:
         mined = mine_itemsets(baskets, min_support)

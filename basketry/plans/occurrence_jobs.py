@@ -16,8 +16,8 @@ from ..session import materialize, output_root
 from ..sinks import publish_table
 from ..sources.checklists import read_baskets
 from ..sources.occurrences import (current_records, cutoff, distinct_versions, kept_records,
-                                   memberships, read_occurrences, taxon_baskets, wall_time,
-                                   with_region)
+                                   memberships, memberships_then_and_now, read_occurrences,
+                                   taxon_baskets, wall_time, with_region)
 from ..sources.tables import read_table
 from ..sources.territories import small_domain
 from .mining_jobs import CONFIDENCE, recommend
@@ -44,7 +44,7 @@ def occurrence_baskets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def synonym_resolved_baskets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baskets per accepted taxon, records under synonyms counting for the accepted name."""
-    kept = kept_records(spark, tables_dir)
+    kept = memberships(kept_records(spark, tables_dir))
     taxa = read_table(spark, tables_dir, "taxa").select("taxon_id", "name", "accepted_id")
     resolved = (kept.join(taxa.select("taxon_id", F.col("accepted_id").alias("_acc")),
                           "taxon_id", "left")
@@ -59,12 +59,9 @@ def synonym_resolved_baskets_job(spark: SparkSession, tables_dir: str) -> DataFr
 def basket_snapshot_diff_job(spark: SparkSession, tables_dir: str,
                              old: str = OLD_SNAPSHOT) -> DataFrame:
     """Taxon-territory memberships gained or lost since the snapshot at ``old``."""
-    before = memberships(kept_records(spark, tables_dir, as_of=cutoff(old))).withColumn("_old", F.lit(True))
-    now = memberships(kept_records(spark, tables_dir)).withColumn("_new", F.lit(True))
-    both = before.join(now, ["taxon_id", "region"], "full_outer")
-    change = (F.when(F.col("_old").isNull(), F.lit("added"))
-              .when(F.col("_new").isNull(), F.lit("removed")))
-    return both.select("taxon_id", "region", change.alias("change")).where(F.col("change").isNotNull())
+    both = memberships_then_and_now(spark, tables_dir, cutoff(old))
+    return both.where(F.col("was") != F.col("now")).select(
+        "taxon_id", "region", F.when(F.col("now"), "added").otherwise("removed").alias("change"))
 
 
 def _trusted(kept: DataFrame) -> DataFrame:
@@ -73,7 +70,7 @@ def _trusted(kept: DataFrame) -> DataFrame:
 
 def first_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earliest trustworthy observation per taxon and territory."""
-    kept = _trusted(kept_records(spark, tables_dir))
+    kept = _trusted(kept_records(spark, tables_dir, "observed_at"))
     first = kept.groupBy("taxon_id", "region").agg(
         F.min(F.struct("observed_at", "occ_id")).alias("f"), F.count(F.lit(1)).alias("records"))
     return first.select("taxon_id", "region", F.col("f.observed_at").alias("first_seen"),
@@ -101,7 +98,7 @@ def monthly_new_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def itemset_support_drift_job(spark: SparkSession, tables_dir: str, split: str = "2021-01-01",
                               min_support: float = 0.01) -> DataFrame:
     """Pair supports in the early and late observation periods, and their change."""
-    kept = kept_records(spark, tables_dir).where(F.col("observed_at").isNotNull())
+    kept = kept_records(spark, tables_dir, "observed_at").where(F.col("observed_at").isNotNull())
     kept = kept.withColumn("late", F.col("observed_at") >= wall_time(cutoff(split)))
     kept = materialize(kept.select("taxon_id", "region", "late"))
     counts = {r["late"]: r["n"] for r in kept.groupBy("late").agg(
@@ -126,7 +123,7 @@ def itemsets_per_source_job(spark: SparkSession, tables_dir: str, min_support: f
     Source kinds form a small dimension; each kind is mined with its own
     threshold ``ceil(s * N_kind)`` and the results are unioned.
     """
-    kept = kept_records(spark, tables_dir)
+    kept = kept_records(spark, tables_dir, "source")
     baskets = materialize(kept.groupBy("source", "taxon_id").agg(
         F.collect_set("region").alias("items")))
     kinds = [r["source"] for r in baskets.select("source").distinct().collect()]
@@ -148,7 +145,7 @@ def itemsets_per_source_job(spark: SparkSession, tables_dir: str, min_support: f
 
 def genus_level_itemsets_job(spark: SparkSession, tables_dir: str, min_support: float = 0.1) -> DataFrame:
     """Frequent territory sets with taxa rolled up to their genus."""
-    kept = kept_records(spark, tables_dir)
+    kept = memberships(kept_records(spark, tables_dir))
     taxa = read_table(spark, tables_dir, "taxa").select("taxon_id", "genus")
     genus = kept.join(taxa, "taxon_id").groupBy("genus").agg(F.collect_set("region").alias("items"))
     return mine_itemsets(genus, min_support).itemsets.select("items", "freq")
@@ -156,24 +153,22 @@ def genus_level_itemsets_job(spark: SparkSession, tables_dir: str, min_support:
 
 def taxon_name_mismatches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose sent taxon name differs from the registered name of their taxon id."""
-    rows = distinct_versions(read_occurrences(spark, tables_dir)).select(
-        "occ_id", "loaded_at", "taxon_id", "taxon_name")
+    rows = distinct_versions(read_occurrences(spark, tables_dir).select(
+        "occ_id", "loaded_at", "taxon_id", "taxon_name"))
+    sent = rows.groupBy("taxon_id", "taxon_name").agg(F.count(F.lit(1)).alias("rows"))
     taxa = read_table(spark, tables_dir, "taxa").select("taxon_id", F.col("name").alias("registered"))
-    joined = rows.join(taxa, "taxon_id")
-    bad = joined.where(F.col("taxon_name").isNull()
-                       | (normalize_name(F.col("taxon_name")) != normalize_name(F.col("registered"))))
-    return bad.groupBy("taxon_id", "taxon_name").agg(
-        F.first("registered").alias("registered"), F.count(F.lit(1)).alias("rows")).select(
-        "taxon_id", "taxon_name", "registered", "rows")
+    differs = F.col("taxon_name").isNull() | (
+        normalize_name(F.col("taxon_name")) != normalize_name(F.col("registered")))
+    return sent.join(taxa, "taxon_id").where(differs).select("taxon_id", "taxon_name", "registered", "rows")
 
 
 def orphan_taxon_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Taxon ids in the feed that the taxa table does not know."""
-    rows = distinct_versions(read_occurrences(spark, tables_dir)).where(F.col("taxon_id").isNotNull())
-    taxa = read_table(spark, tables_dir, "taxa").select("taxon_id")
-    orphans = rows.join(taxa, "taxon_id", "left_anti")
-    return orphans.groupBy("taxon_id").agg(F.count(F.lit(1)).alias("rows"),
-                                           F.countDistinct("taxon_name").alias("names"))
+    rows = distinct_versions(read_occurrences(spark, tables_dir).select(
+        "occ_id", "loaded_at", "taxon_id", "taxon_name")).where(F.col("taxon_id").isNotNull())
+    sent = rows.groupBy("taxon_id", "taxon_name").agg(F.count(F.lit(1)).alias("rows"))
+    ids = sent.groupBy("taxon_id").agg(F.sum("rows").alias("rows"), F.count("taxon_name").alias("names"))
+    return ids.join(read_table(spark, tables_dir, "taxa").select("taxon_id"), "taxon_id", "left_anti")
 
 
 def identical_range_groups_job(spark: SparkSession, tables_dir: str, min_items: int = 3) -> DataFrame:
@@ -199,8 +194,8 @@ def ingest_occurrences_job(spark: SparkSession, tables_dir: str, out_dir: str |
     base = out_dir or f"{output_root(spark).rstrip('/')}/ingest_occurrences"
     clean = checked.where(F.col("reason").isNull()).drop("reason").withColumn(
         "load_date", F.to_date("loaded_at"))
-    # One writer per load date: each date folder gets one file, not one per task.
-    clean.repartition("load_date").write.mode("overwrite").partitionBy("load_date").parquet(f"{base}/clean")
+    # Few files per load date; a date with very many rows is split over several writers.
+    clean.hint("rebalance", F.col("load_date")).write.mode("overwrite").partitionBy("load_date").parquet(f"{base}/clean")
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine")
     return checked.select("occ_id", "loaded_at", "taxon_id", "region", "status", "reason")
 
@@ -303,51 +298,31 @@ def taxon_kmeans_free_job(spark: SparkSession, tables_dir: str, k: int = 8,
 
 def similar_taxa_lsh_job(spark: SparkSession, tables_dir: str, bands: int = 16, rows: int = 4,
                          min_jaccard: float = 0.8) -> DataFrame:
-    """Candidate synonyms: taxa whose territory sets are near-duplicates, found by LSH.
-
-    Each taxon's set gets a MinHash signature of ``bands * rows`` values; taxa
-    sharing a band's values fall in the same bucket, and one extra bucket keys the
-    whole signature, so taxa with identical sets always meet.  Instead of pairing
-    every two members of a bucket (quadratic in a large bucket), each bucket names
-    its two smallest taxon ids (two combined aggregations) and each member takes
-    the smallest other one as its candidate from that bucket.  A taxon thus gets at
-    most ``bands + 1`` candidates, which are verified with the exact Jaccard
-    similarity; the best one at ``min_jaccard`` or more is kept (ties: lowest id).
-    Columns: ``taxon_id, similar_to, jaccard``.
+    """Candidate synonyms: pairs of territory sets that are near-duplicates, found by LSH.
+
+    Taxa with equal sets are one class, named by its lowest taxon id.  Classes whose MinHash
+    signatures agree in one of ``bands`` bands of ``rows`` values are compared exactly, and
+    every pair at ``min_jaccard`` or more is returned once: ``taxon_id, taxa`` (the class and
+    its number of taxa), ``similar_to, similar_taxa, jaccard``.  A class of several taxa is
+    also paired with itself.  At a similarity of 0.8 the defaults miss 2 pairs in 10,000.
     """
-    baskets = materialize(taxon_baskets(kept_records(spark, tables_dir)).select("taxon_id", "items"))
-    h = bands * rows
-    sig = F.transform(F.sequence(F.lit(0), F.lit(h - 1)),
-                      lambda i: F.array_min(F.transform("items", lambda x: F.xxhash64(i, x))))
-    signed = baskets.select("taxon_id", sig.alias("sig"))
-    keys = F.array_union(
-        F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                    lambda b: F.struct(b.alias("band"),
-                                       F.xxhash64(b, F.slice("sig", b * rows + 1, rows)).alias("key"))),
-        F.array(F.struct(F.lit(bands).alias("band"), F.xxhash64(F.lit(bands), "sig").alias("key"))))
-    buckets = signed.select("taxon_id", F.explode(keys).alias("bk")).select(
-        "taxon_id", F.col("bk.band").alias("band"), F.col("bk.key").alias("key"))
-    buckets = materialize(buckets)
-    first = buckets.groupBy("band", "key").agg(F.min("taxon_id").alias("m1"),
-                                               F.count(F.lit(1)).alias("members"))
-    first = first.where(F.col("members") >= 2)
-    second = (buckets.join(first, ["band", "key"]).where(F.col("taxon_id") != F.col("m1"))
-              .groupBy("band", "key").agg(F.min("taxon_id").alias("m2")))
-    reps = first.join(second, ["band", "key"])
-    cands = (buckets.join(reps, ["band", "key"])
-             .select("taxon_id", F.when(F.col("taxon_id") == F.col("m1"), F.col("m2"))
-                     .otherwise(F.col("m1")).alias("similar_to"))
-             .distinct())
-    a = baskets.select("taxon_id", F.col("items").alias("ia"))
-    b = baskets.select(F.col("taxon_id").alias("similar_to"), F.col("items").alias("ib"))
-    inter = F.size(F.array_intersect("ia", "ib"))
-    union = F.size(F.array_union("ia", "ib"))
-    scored = cands.join(a, "taxon_id").join(b, "similar_to").select(
-        "taxon_id", "similar_to", (inter.cast("double") / union.cast("double")).alias("jaccard"))
-    best = scored.groupBy("taxon_id").agg(
-        F.max(F.struct("jaccard", (-F.col("similar_to")).alias("neg"))).alias("b"))
-    out = best.select("taxon_id", (-F.col("b.neg")).alias("similar_to"), F.col("b.jaccard").alias("jaccard"))
-    return out.where(F.col("jaccard") >= min_jaccard)
+    classes = materialize(taxon_baskets(kept_records(spark, tables_dir)).groupBy("items").agg(
+        F.min("taxon_id").alias("taxon_id"), F.count(F.lit(1)).alias("taxa")))
+    signature = F.transform(F.sequence(F.lit(0), F.lit(bands * rows - 1)),
+                            lambda i: F.array_min(F.transform("items", lambda x: F.xxhash64(i, x))))
+    keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                       lambda b: F.xxhash64(b, F.slice("signature", b * rows + 1, rows)))
+    banded = classes.withColumn("signature", signature).select(
+        "taxon_id", "taxa", "items", F.explode(keys).alias("key"))
+    other = banded.select("key", F.col("taxon_id").alias("similar_to"), F.col("taxa").alias("similar_taxa"),
+                          F.col("items").alias("others"))
+    common = F.size(F.array_intersect("items", "others"))
+    jaccard = common / (F.size("items") + F.size("others") - common)
+    sizes = F.least(F.size("items"), F.size("others")) >= min_jaccard * F.greatest(F.size("items"), F.size("others"))
+    pairs = (banded.join(other, "key").where((F.col("taxon_id") < F.col("similar_to")) & sizes)
+             .select("taxon_id", "taxa", "similar_to", "similar_taxa", jaccard.alias("jaccard"))
+             .where(F.col("jaccard") >= min_jaccard).distinct())
+    return pairs.unionAll(classes.where("taxa > 1").select("taxon_id", "taxa", "taxon_id", "taxa", F.lit(1.0)))
 
 
 def checklist_feed_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:

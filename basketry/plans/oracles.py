@@ -233,8 +233,10 @@ FROM kept GROUP BY taxon_id"""
 
 BASKETS_WITH_UPDATE_TIME_SQL = "WITH" + _KEPT + """
 SELECT taxon_id, list_sort(list_distinct(list(region))) AS items, count(*)::BIGINT AS records,
-       max(loaded_at) AS updated_at
-FROM kept GROUP BY taxon_id"""
+       any_value(updated_at) AS updated_at
+FROM kept JOIN (SELECT taxon_id, max(loaded_at) AS updated_at FROM kept_current GROUP BY taxon_id)
+     USING (taxon_id)
+GROUP BY taxon_id"""
 
 SYNONYM_RESOLVED_BASKETS_SQL = "WITH" + _KEPT + """,
 resolved AS (

@@ -7,6 +7,7 @@ not depend on how the feed is cut into micro-batches.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,7 +132,9 @@ def stream_region_daily_counts_job(spark: SparkSession, tables_dir: str, folder:
     schema = "day date, region string, occ_id bigint, taxon_id bigint, batch bigint"
     try:
         facts = spark.read.schema(schema).parquet(f"{base}/facts")
-    except Exception:
+    except AnalysisException as missing:  # no batch has been written yet
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "day date, region string, records bigint, taxa bigint")
     return facts.groupBy("day", "region").agg(F.countDistinct("occ_id").alias("records"),
                                               F.countDistinct("taxon_id").alias("taxa"))

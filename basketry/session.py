@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Largest row count a side may have to be broadcast by a size check.
 BROADCAST_ROW_LIMIT = 2_000_000
 
-_OUTPUT_CONF = "basketry.output.dir"
+_OUTPUT_CONF = "spark.basketry.output.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -49,8 +49,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs that publish tables write them.
 
-    ``basketry.output.dir`` wins; otherwise a folder beside the checkpoints is used,
-    which is shared storage on a cluster.
+    ``spark.basketry.output.dir`` wins, and lets a later session resume a job; otherwise a
+    folder beside this session's checkpoints is used, which is shared storage on a cluster.
     """
     configured = spark.conf.get(_OUTPUT_CONF, None)
     if configured:
@@ -103,15 +103,6 @@ def broadcast_if_small(df: DataFrame, rows: int | None = None,
     return F.broadcast(df) if n <= limit else df
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be handed to Python file APIs."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -52,21 +52,37 @@ def with_region(df: DataFrame) -> DataFrame:
     return df.withColumn("region", normalize_region(F.col("region_code")))
 
 
-def kept_records(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
-                 occ: DataFrame | None = None) -> DataFrame:
+def kept_records(spark: SparkSession, tables_dir: str, *cols: str,
+                 as_of: dt.datetime | None = None) -> DataFrame:
     """Current records that place a known taxon in a known territory.
 
     Keeps current versions with status ``present``, a taxon id, and a normalised
-    region equal to a territory code.  Columns: ``occ_id, loaded_at, taxon_id,
-    taxon_name, region, observed_at, source``.
+    region equal to a territory code.  Columns: ``occ_id, loaded_at, taxon_id, region``
+    and ``cols``; only these are read and shuffled.
     """
-    feed = read_occurrences(spark, tables_dir) if occ is None else occ
-    cur = current_records(feed, as_of)
+    cur = current_records(read_occurrences(spark, tables_dir), as_of,
+                          ["taxon_id", "region_code", "status", *cols])
+    return _placed(spark, tables_dir, cur).select("occ_id", "loaded_at", "taxon_id", "region", *cols)
+
+
+def _placed(spark: SparkSession, tables_dir: str, versions: DataFrame) -> DataFrame:
+    """The record versions that place a known taxon in a known territory."""
     dom, _ = small_domain(spark, tables_dir)
-    live = (with_region(cur)
-            .where((F.col("status") == "present") & F.col("taxon_id").isNotNull()))
-    return live.join(dom.select(F.col("code").alias("region")), "region", "left_semi").select(
-        "occ_id", "loaded_at", "taxon_id", "taxon_name", "region", "observed_at", "source")
+    live = with_region(versions).where((F.col("status") == "present") & F.col("taxon_id").isNotNull())
+    return live.join(dom.select(F.col("code").alias("region")), "region", "left_semi")
+
+
+def memberships_then_and_now(spark: SparkSession, tables_dir: str, then: dt.datetime) -> DataFrame:
+    """``taxon_id, region, was, now``: whether records placed the taxon there as of ``then``
+    and whether they do today.  One pass over the feed finds both versions of a record."""
+    version = F.struct("loaded_at", "taxon_id", "region_code", "status")
+    both = read_occurrences(spark, tables_dir).groupBy("occ_id").agg(
+        F.max(F.when(F.col("loaded_at") < wall_time(then), version)).alias("old"), F.max(version).alias("new"))
+    sides = F.array(F.struct(F.lit(True).alias("past"), F.col("old").alias("v")),
+                    F.struct(F.lit(False).alias("past"), F.col("new").alias("v")))
+    versions = both.select(F.explode(sides).alias("side")).select("side.past", "side.v.*")
+    return _placed(spark, tables_dir, versions).groupBy("taxon_id", "region").agg(
+        F.bool_or("past").alias("was"), F.bool_or(~F.col("past")).alias("now"))
 
 
 def taxon_baskets(kept: DataFrame, key: str = "taxon_id") -> DataFrame:

@@ -42,3 +42,9 @@ def test_flagship_report_uses_python_only_for_rendering(spark, tiny):
     plan = M.top_interest_report_job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     # The only Python step formats the doubles of the few ranked rows.
     assert plan.count("ArrowEvalPython") <= 1 and "TakeOrderedAndProject" in plan
+
+
+def test_feed_baskets_read_only_what_they_need(spark, tiny):
+    plan = O.occurrence_baskets_job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "region_code" in plan
+    assert not any(unused in plan for unused in ("taxon_name", "observed_at", "source"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 import pytest
@@ -54,18 +55,18 @@ def test_basket_size_quantiles(spark, data_root):
         assert any(abs(k / n - r["q"]) <= 0.01 for k in ranks)
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-def test_lsh_candidates_are_verified_and_cover_identical_sets(spark, data_root, scale):
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_lsh_finds_nearly_all_similar_sets(spark, data_root, scale):
     from basketry.plans.oracles import OCCURRENCE_BASKETS_SQL
-    tables = os.path.join(data_root, scale)
-    sets = {tid: frozenset(items) for tid, items, _ in duck(tables).execute(OCCURRENCE_BASKETS_SQL).fetchall()}
-    got = {r["taxon_id"]: (r["similar_to"], r["jaccard"]) for r in O.similar_taxa_lsh_job(spark, tables).collect()}
-    for tid, (other, j) in got.items():
-        a, b = sets[tid], sets[other]
-        assert tid != other and j == len(a & b) / len(a | b) and j >= 0.8
-    by_set = {}
-    for tid, s in sets.items():
-        by_set.setdefault(s, []).append(tid)
-    for members in by_set.values():
-        for tid in members if len(members) > 1 else []:
-            assert tid in got and sets[got[tid][0]] == sets[tid]
+    classes = {}
+    for taxon, items, _ in duck(os.path.join(data_root, scale)).execute(OCCURRENCE_BASKETS_SQL).fetchall():
+        classes.setdefault(frozenset(items), []).append(taxon)
+    expected = {(min(t), len(t), min(t), len(t)): 1.0 for t in classes.values() if len(t) > 1}
+    for (a, s), (b, t) in itertools.combinations(classes.items(), 2):
+        if len(a & b) >= 0.8 * len(a | b):
+            first, second = sorted([(min(s), len(s)), (min(t), len(t))])
+            expected[first + second] = len(a & b) / len(a | b)
+    rows = O.similar_taxa_lsh_job(spark, os.path.join(data_root, scale)).collect()
+    found = {tuple(r)[:4]: r["jaccard"] for r in rows}
+    assert len(found) == len(rows) and found.items() <= expected.items()
+    assert len(found) >= 0.99 * len(expected)
