@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.common import WORD_PATTERN, id_key, keep_documents, small_batches, utf8
+from basketry.llm.common import WORD_PATTERN, id_key, keep_documents, shuffle_partitions, small_batches, utf8
 from basketry.operators.numbering import dense_index
 from basketry.session import broadcast_if_small, materialize
 
@@ -157,9 +157,10 @@ def mix(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1), block: int = 128, m
     shards = int((sources.agg(F.sum("slots")).first()[0] or 0) // _SHARD + 1)
     slots = (sources.where("slots > 0").select("number", "blocks", "slots")
              .mapInPandas(_deal(shards, seed), "number long, blocks long, shard long, first long, slots long")
-             .repartition("number", "shard")
+             .repartition(shuffle_partitions(docs), "number", "shard")
              .mapInPandas(_pick(seed), "number long, shard long, turn long, block long"))
-    taken = slots.join(pieces, ["number", "block"]).select(
+    # Spark takes the slots for as few as the sources they come from, but they grow with the corpus.
+    taken = slots.hint("merge").join(pieces, ["number", "block"]).select(
         "row", "turn", "shard", F.greatest(F.col("block") * block - F.col("offset"), F.lit(0)).alias("start"),
         F.least((F.col("block") + 1) * block - F.col("offset"), "size").alias("end"))
     known = rows.join(broadcast_if_small(sources.select(F.col("source").alias("name"), "source_size", "target")),
