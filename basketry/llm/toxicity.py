@@ -36,12 +36,14 @@ class ToxicityChain:
     models: list[Model] = field(default_factory=list)
 
 
-def _words(text: str = "text") -> Column:
-    """Words of a text and, for languages that compound and inflect, how the longer ones begin."""
-    words = F.array_distinct(F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}]+"), ""))
-    begins = [F.transform(F.filter(words, lambda w, n=n: F.length(w) > n),
+def _with_tokens(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``tokens`` in place of ``text``: its words and, for languages that compound
+    and inflect, how the longer ones begin."""
+    words = F.array_distinct(F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"), ""))
+    begins = [F.transform(F.filter("split", lambda w, n=n: F.length(w) > n),
                           lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in _BEGINNINGS]
-    return F.concat(words, *begins)
+    # In a step of its own, so that each text is split once.
+    return rows.withColumn("split", words).withColumn("tokens", F.concat("split", *begins)).drop("split", "text")
 
 
 def _with_features(rows: DataFrame, earlier: Sequence[str]) -> DataFrame:
@@ -67,9 +69,10 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
     chosen = (labels.where(f"doc_id IS NOT NULL AND {whole}")
               .select(F.col("doc_id").alias("id"), *[F.col(c).cast("double").alias(f"is_{c}") for c in categories])
               .orderBy(F.xxhash64("id"), *[f"is_{c}" for c in categories]).limit(sample))
-    known = materialize(docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
-                        .select(*[f"is_{c}" for c in categories], _words().alias("tokens"),
-                                F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(_FOLDS)).alias("fold")))
+    known = materialize(_with_tokens(
+        docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
+        .select(*[f"is_{c}" for c in categories], "text",
+                F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(_FOLDS)).alias("fold"))))
     means = known.agg(*[F.avg(f"is_{c}") for c in categories]).first()
     chain = ToxicityChain([c for c, m in zip(categories, means) if m is not None and 0 < m < 1])
     if not chain.categories:
@@ -97,7 +100,7 @@ def score_documents(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
 
     A null text counts as empty.  Categories the chain could not learn have no column.
     """
-    rows = docs.select("doc_id", _words().alias("tokens"))
+    rows = _with_tokens(docs.select("doc_id", "text"))
     if chain.words is None:
         return rows.select("doc_id")
     rows = chain.words.transform(rows).drop("tokens")
