@@ -185,25 +185,14 @@ def mining_results_write_job(spark: SparkSession, tables_dir: str,
     return itemsets
 
 
-def domain_map(dom: DataFrame, key: str, value: str, limit: int = 100_000) -> Column:
-    """A literal map ``key -> value`` built from a small dimension table (size checked)."""
-    rows = dom.select(key, value).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("dimension table too large to inline as a map")
-    if not rows:
-        return F.create_map().cast(f"map<string,{dom.schema[value].dataType.simpleString()}>")
-    args = []
-    for r in rows:
-        args += [F.lit(r[0]), F.lit(r[1])]
-    return F.create_map(*args)
-
-
 def country_level_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules between countries, with each basket's territories rolled up to countries."""
-    to_country = domain_map(read_territories(spark, tables_dir), "code", "country")
-    baskets = read_baskets(spark, tables_dir).select(
-        F.filter(F.transform("items", lambda x: F.try_element_at(to_country, x)),
-                 lambda c: c.isNotNull()).alias("items"))
+    countries = broadcast_if_small(read_territories(spark, tables_dir).select("code", "country"))
+    # Lines are numbered in a step of their own: beside explode, every item would get a number.
+    lines = read_baskets(spark, tables_dir).select(F.monotonically_increasing_id().alias("line"), "items")
+    listed = lines.select("line", F.explode_outer("items").alias("code"))
+    # A line without any known territory stays as an empty basket.
+    baskets = listed.join(countries, "code", "left").groupBy("line").agg(F.collect_set("country").alias("items"))
     rules = mine_itemsets(baskets, SUPPORT).rules(CONFIDENCE)
     return rules.select("antecedent", "consequent", "confidence",
                         F.col("consequent_freq").alias("freq"), "interest")

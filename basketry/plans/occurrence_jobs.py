@@ -285,6 +285,16 @@ def taxon_kmeans_job(spark: SparkSession, tables_dir: str, k: int = 8, seed: int
     return res.assignments.join(ids, "pos").select("taxon_id", "cluster")
 
 
+def taxon_cluster_profiles_job(spark: SparkSession, tables_dir: str, k: int = 8, seed: int = 123,
+                               max_iter: int = 30) -> DataFrame:
+    """The territories of each seeded taxon cluster, those shared by most members first."""
+    inc, _, n = taxon_vectors(spark, tables_dir)
+    centres = K.kmeans(inc, n, [K.Run(0, k, seed, max_iter)]).centroids
+    rank = F.row_number().over(Window.partitionBy("cluster").orderBy(F.col("coord").desc(), "feature"))
+    return centres.select("cluster", rank.alias("rank"), F.col("feature").alias("region"),
+                          F.col("coord").alias("share"), "size")
+
+
 def taxon_kmeans_free_job(spark: SparkSession, tables_dir: str, k: int = 8,
                           seeds: tuple[int, ...] = (1, 2, 3, 4, 5), max_iter: int = 100) -> DataFrame:
     """Eight taxon groups: the lowest-cost of several seeded runs carried out together."""
@@ -325,6 +335,35 @@ def similar_taxa_lsh_job(spark: SparkSession, tables_dir: str, bands: int = 16,
     return pairs.unionAll(classes.where("taxa > 1").select("taxon_id", "taxa", "taxon_id", "taxa", F.lit(1.0)))
 
 
+def checklist_feed_reconciliation_job(spark: SparkSession, tables_dir: str,
+                                      out_dir: str | None = None) -> DataFrame:
+    """Which accepted taxa the checklists and the feed place in which territories.
+
+    Checklist names are matched with the names of ``taxa``, case and white space aside.
+    Names that match no accepted taxon, or several, are published as ``names_set_aside``.
+    """
+    taxa = read_table(spark, tables_dir, "taxa").select(
+        "taxon_id", normalize_name(F.col("name")).alias("name"),
+        F.coalesce("accepted_id", "taxon_id").alias("accepted_id"))
+    names = taxa.groupBy("name").agg(F.min("accepted_id").alias("accepted_id"), F.max("accepted_id").alias("last"))
+    # Distinct before the join, so that the many blank lines count as one name.
+    listed = read_baskets(spark, tables_dir).select(
+        normalize_name(F.col("name")).alias("name"), F.explode_outer("items").alias("region_code"))
+    listed = materialize(with_region(listed).select("name", "region").distinct().join(names, "name", "left")
+                         .withColumn("reason", F.when(F.col("accepted_id").isNull(), "none")
+                                     .when(F.col("accepted_id") != F.col("last"), "several")))
+    base = out_dir or f"{output_root(spark).rstrip('/')}/checklist_reconciliation"
+    publish_table(listed.where("reason IS NOT NULL").select("name", "reason").distinct(), base, "names_set_aside")
+
+    dom, _ = small_domain(spark, tables_dir)
+    ours = (listed.where("reason IS NULL").join(dom.select(F.col("code").alias("region")), "region", "left_semi")
+            .select("accepted_id", "region", F.lit(True).alias("listed")))
+    feed = (memberships(kept_records(spark, tables_dir)).join(taxa.drop("name"), "taxon_id", "left")
+            .select(F.coalesce("accepted_id", "taxon_id").alias("accepted_id"), "region", F.lit(False).alias("listed")))
+    return ours.unionAll(feed).groupBy("accepted_id", "region").agg(
+        F.bool_or("listed").alias("in_checklist"), F.bool_or(~F.col("listed")).alias("in_feed"))
+
+
 def checklist_feed_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per territory, checklist names against taxa currently recorded by the feed.
 

@@ -17,7 +17,7 @@ from ..operators.numbering import dense_index
 from ..operators.ranking import top_n_per_group
 from ..operators.sketches import bin_minhash, sketch_similarity
 from ..operators.vectors import (both_directions, entity_sizes, incidence, membership,
-                                 pair_overlaps, squared_distances)
+                                 domain_pairs, pair_overlaps, squared_distances)
 from ..session import fresh_output, materialize
 from ..sources.checklists import read_baskets
 from ..sources.tables import read_table
@@ -215,9 +215,10 @@ def classes(assignments: DataFrame, dom: DataFrame, by: list[str]) -> DataFrame:
                  F.count(F.lit(1)).alias("size")))
 
 
-def kmeans_classes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final classes of seeded k-means (k=10, seed 123): sorted members and size."""
-    res, dom, _ = _final_run(spark, tables_dir)
+def kmeans_classes_job(spark: SparkSession, tables_dir: str, k: int = K_FINAL, seed: int = SEED,
+                       max_iter: int = MAX_ITER) -> DataFrame:
+    """Final classes of k-means with ``k`` clusters drawn by ``seed``: sorted members and size."""
+    res, dom, _ = territory_kmeans(spark, tables_dir, [K.Run(0, k, seed, max_iter)])
     return classes(res.assignments, dom, []).select("members", "size")
 
 
@@ -297,6 +298,20 @@ def cluster_silhouette_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return withsize.select("code", "cluster", sil.alias("silhouette"))
 
 
+def cluster_consensus_job(spark: SparkSession, tables_dir: str, k: int = K_FINAL,
+                          seeds: tuple[int, ...] = tuple(range(1, 21)), max_iter: int = MAX_ITER) -> DataFrame:
+    """How often each two territories end in one class when the clustering is seeded anew."""
+    res, dom, n = territory_kmeans(spark, tables_dir, [K.Run(s, k, s, max_iter) for s in seeds])
+    # One row per territory with its cluster in every run, in the order of the runs.
+    own = materialize(res.assignments.groupBy("pos").agg(
+        F.array_sort(F.collect_list(F.struct("run", "cluster"))).alias("classes")))
+    pairs = (domain_pairs(dom, n).join(own.select(F.col("pos").alias("pos_a"), F.col("classes").alias("a")), "pos_a")
+             .join(own.select(F.col("pos").alias("pos_b"), F.col("classes").alias("b")), "pos_b"))
+    together = F.size(F.array_intersect("a", "b")).cast("bigint")
+    return pairs.select(F.least("code_a", "code_b").alias("code_a"), F.greatest("code_a", "code_b").alias("code_b"),
+                        together.alias("together"), (together / F.lit(float(len(seeds)))).alias("share"))
+
+
 def sign_bit_vectors(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, int]:
     """Embedding sign bits as incidence ``pos, feature`` with ``pos`` the vec_id rank."""
     emb = read_table(spark, tables_dir, "embeddings")
