@@ -36,12 +36,18 @@ class ToxicityChain:
     models: list[Model] = field(default_factory=list)
 
 
+def _beginnings(words: str, letters: int) -> Column:
+    """The first ``letters`` letters of each longer word.  ``letters`` is no default argument of
+    the lambdas, since Spark passes a second parameter the word's index."""
+    return F.transform(F.filter(words, lambda w: F.length(w) > letters),
+                       lambda w: F.concat(F.substring(w, 1, letters), F.lit("*")))
+
+
 def _with_tokens(rows: DataFrame) -> DataFrame:
     """``rows`` with ``tokens`` in place of ``text``: its words and, for languages that compound
     and inflect, how the longer ones begin."""
     words = F.array_distinct(F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"), ""))
-    begins = [F.transform(F.filter("split", lambda w, n=n: F.length(w) > n),
-                          lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in _BEGINNINGS]
+    begins = [_beginnings("split", n) for n in _BEGINNINGS]
     # In a step of its own, so that each text is split once.
     return rows.withColumn("split", words).withColumn("tokens", F.concat("split", *begins)).drop("split", "text")
 

@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 
 import corpus_pipeline
-from basketry.llm import mixing, suffixes, topk
+from basketry.llm import mixing, suffixes, topk, toxicity
 from basketry.llm.byte_bpe import SPLIT, Tokenizer, round_trip_report
 from basketry.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, golomb_decode, golomb_encode
 from basketry.llm.loser_tree import merge_runs
@@ -170,6 +170,12 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert sum((r.doc_id in good) == (r.quality == 1) for r in held) >= 0.95 * len(held)
 
 
+def test_long_words_count_by_their_beginnings_too(spark):
+    rows = spark.createDataFrame([("An Abcdefghij, abcdef",)], "text string")
+    assert sorted(toxicity._with_tokens(rows).first().tokens) == [
+        "abcde*", "abcde*", "abcdef", "abcdefg*", "abcdefghij", "an"]
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     held = labels.where("doc_id % 4 = 0").collect()
