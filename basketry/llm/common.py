@@ -44,13 +44,12 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), id_key().alias("key"))
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame | None = None, one_text: bool = False) -> DataFrame:
+def keep_documents(docs: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``kept`` (all, if None), one row per document.
 
-    Rows that repeat both doc_id and text are one document and stay once; with ``one_text``
-    so are rows that repeat the doc_id alone, and one of their texts stays.  The columns
-    of ``docs`` are returned as they are, whatever their names.  Texts are shuffled only
-    for ids that occur on several rows, or when the ids are too many to broadcast.
+    Rows that repeat both doc_id and text are one document and stay once.  The columns of
+    ``docs`` are returned as they are, whatever their names.  Texts are shuffled only for
+    ids that occur on several rows, or when the ids are too many to broadcast.
     """
     rows = _whole_rows(docs)
     counts = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
@@ -63,8 +62,5 @@ def keep_documents(docs: DataFrame, kept: DataFrame | None = None, one_text: boo
     else:
         single = rows.join(broadcast_if_small(counts.where("n = 1").select("key")), "key", "left_semi")
     again = rows.join(several, "key", "left_semi").withColumn("digest", F.xxhash64("row.text"))
-    if one_text:
-        again = again.groupBy("key").agg(F.max_by("row", "digest").alias("row"))
-    else:
-        again = again.dropDuplicates(["key", "digest"])
+    again = again.dropDuplicates(["key", "digest"])
     return single.select("row.*").unionAll(again.select("row.*"))

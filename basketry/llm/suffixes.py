@@ -23,7 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.common import id_key, keep_documents, shuffle_partitions, small_batches, utf8
+from basketry.llm.common import id_key, shuffle_partitions, small_batches, utf8
+from basketry.operators.numbering import dense_index
+from basketry.session import broadcast_if_small
 
 # Documents that one task sorts into a run, on average.
 _GROUP = 2000
@@ -275,34 +277,58 @@ def _cut(docs: pa.Table, spans: pa.Table) -> pa.Table:
         removed.append(int(gone.sum()))
         runs.append(int((gone[1:] & ~gone[:-1]).sum() + (len(gone) and gone[0])))
         kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes() if removed[-1] else text)
-    return pa.table({"doc_id": docs["doc_id"], "n_bytes": pa.array(sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
+    return pa.table({"doc_id": docs["doc_id"], "copies": docs["copies"], "n_bytes": pa.array(sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
                      "n_spans": pa.array(runs, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
 
+def _in_order(docs: DataFrame) -> DataFrame:
+    """The different texts of every doc_id, each with a ``key`` of its own that tells which comes
+    first, and the number of ``copies``, the rows that have both in common."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if rows.groupBy(id_key()).count().where("count > 1").isEmpty():
+        return rows.select("doc_id", "text", id_key().alias("key"), F.lit(1).cast("long").alias("copies"))
+    rows = rows.withColumn("digest", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    order = dense_index(rows.groupBy("doc_id", "digest").agg(F.count(F.lit(1)).alias("copies")),
+                        ["doc_id", "digest"], "key").withColumnsRenamed({"doc_id": "id", "digest": "of"})
+    found = (rows.join(broadcast_if_small(order), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of")))
+             .select("doc_id", "text", "key", "copies"))
+    return found.where("copies = 1").unionAll(found.where("copies > 1").dropDuplicates(["key"]))
+
+
+def _with_copies(cut: DataFrame, length: int) -> DataFrame:
+    """A row for each copy.  Nothing stays of the later ones, unless they are too short to hold a
+    string of ``length`` bytes."""
+    gone = (F.col("copy") > 1) & (F.col("n_bytes") >= length)
+    return cut.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(
+        "doc_id", "n_bytes", F.when(gone, F.col("n_bytes")).otherwise(F.col("n_removed")).alias("n_removed"),
+        F.when(gone, 1).otherwise(F.col("n_spans")).alias("n_spans"),
+        F.when(gone, F.lit("").cast("binary")).otherwise(F.col("kept")).alias("kept"))
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
 
-    Earlier means in a document of smaller doc_id (null first), or further ahead in the
-    same one.  Returns ``doc_id, n_bytes, n_removed, n_spans`` (runs removed) and ``kept``,
-    the remaining bytes.  A null text counts as empty; rows that repeat a doc_id are one
-    document.  Strings never reach across documents.
+    Earlier means in a row of smaller doc_id (null first), in one of the same doc_id whose
+    text has the smaller SHA-256, or further ahead in the same text.  Returns a row per row
+    of ``docs``: ``doc_id, n_bytes, n_removed, n_spans`` (runs removed) and ``kept``, the
+    remaining bytes.  A null text counts as empty.  Strings never reach across rows.
     """
-    docs = keep_documents(small_batches(docs).select("doc_id", "text"), one_text=True)
+    docs = small_batches(docs).select("doc_id", "text")
     parts = shuffle_partitions(docs)
     groups = docs.count() // _GROUP + 1
     group = F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), id_key().alias("key"), "text")
-    grouped = texts.select("doc_id", "key", "text", group).groupBy("group")
+    texts = _in_order(docs)
+    grouped = texts.select("doc_id", "key", "text", "copies", group).groupBy("group")
     marks = (texts.select("key", "text").mapInArrow(_send_hashes(length, parts), "owner long, hashes binary, keys binary, places binary")
              .groupBy("owner").applyInArrow(_repeated, "key long, place long"))
     runs = grouped.cogroup(marks.select("key", "place", group).groupBy("group")).applyInArrow(
         _sorted_run(length, parts), "part long, run binary")
     spans = runs.groupBy("part").applyInArrow(_merge_runs(length), "key long, place long, end long")
-    return grouped.cogroup(spans.select("key", "place", "end", group).groupBy("group")).applyInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return _with_copies(grouped.cogroup(spans.select("key", "place", "end", group).groupBy("group")).applyInArrow(
+        _cut, "doc_id long, copies long, n_bytes long, n_removed long, n_spans long, kept binary"), length)
 
 
 def repeated_string_report(docs: DataFrame, length: int = 100) -> DataFrame:
-    """Bytes and runs removed per document, and a digest of the bytes that stay."""
+    """Bytes and runs removed per row, and a digest of the bytes that stay."""
     return remove_repeated_strings(docs, length).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

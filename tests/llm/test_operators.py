@@ -107,6 +107,22 @@ def test_repeated_strings(spark, monkeypatch):
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in found} == expected
 
 
+def test_repeated_strings_of_rows_that_share_an_id(spark):
+    same, other = "0123456789abcdef", "ghijklmnopqrstuv"
+    rows = [(None, same), (None, other), (None, None), (None, "short"), (None, "short"), (-2**63, other + "w"),
+            (7, same + other), (7, "new words of this row"), (7, "new words of this row"), (8, "words of this row")]
+    seen, expected = set(), []
+    for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, hashlib.sha256((r[1] or "").encode()).digest())):
+        raw, gone = (text or "").encode(), set()
+        for p in range(len(raw) - 11):
+            gone |= set(range(p, p + 12)) if raw[p:p + 12] in seen else set()
+            seen.add(raw[p:p + 12])
+        runs = sum(p - 1 not in gone for p in gone)
+        expected.append((i, len(raw), len(gone), runs, bytes(b for p, b in enumerate(raw) if p not in gone)))
+    found = suffixes.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"), 12).collect()
+    assert sorted(map(repr, expected)) == sorted(repr((*r[:4], bytes(r.kept))) for r in found)
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "w " * (i % 90), f"s{i % 4}" if i % 4 else None) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
