@@ -83,8 +83,9 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
     chain = ToxicityChain([c for c, m in zip(categories, means) if m is not None and 0 < m < 1])
     if not chain.categories:
         return chain
+    # The sample is bounded, so minDF alone limits the vocabulary.
     chain.words = CountVectorizer(inputCol="tokens", outputCol="words", binary=True, minDF=10,
-                                  vocabSize=1 << 14).fit(known)
+                                  vocabSize=(1 << 31) - 1).fit(known)
     # The sample is bounded, so a few tasks suffice for each of the many short passes over it.
     known = materialize(chain.words.transform(known).drop("tokens").coalesce(6))
     for number, category in enumerate(chain.categories):

@@ -192,6 +192,14 @@ def test_long_words_count_by_their_beginnings_too(spark):
         "abcde*", "abcde*", "abcdef", "abcdefg*", "abcdefghij", "an"]
 
 
+def test_toxicity_knows_every_word_of_ten_documents(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = [a + b + c for a in letters for b in letters for c in letters]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i in range(10)], "doc_id long, text string")
+    chain = fit_chain(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"), ["toxic"])
+    assert set(chain.words.vocabulary) == set(words)
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     held = labels.where("doc_id % 4 = 0").collect()
