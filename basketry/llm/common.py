@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,3 +66,21 @@ def keep_documents(docs: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     again = rows.join(several, "key", "left_semi").withColumn("digest", F.xxhash64("row.text"))
     again = again.dropDuplicates(["key", "digest"])
     return single.select("row.*").unionAll(again.select("row.*"))
+
+
+# Lower-cases A-Z only; the second table also turns every ASCII character that is neither a
+# letter nor a digit into a space.
+LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+TERMS = bytes(c if c > 127 or bytes([c]).isalnum() else 32 for c in LOWER)
+
+
+def strides(texts: list[bytes], size: int = 4_000_000) -> Iterator[tuple[int, list[bytes]]]:
+    """``texts`` in order, about ``size`` bytes at a time, each part with its first position."""
+    first, held = 0, 0
+    for i, text in enumerate(texts):
+        held += len(text)
+        if held >= size:
+            yield first, texts[first:i + 1]
+            first, held = i + 1, 0
+    if first < len(texts):
+        yield first, texts[first:]

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from basketry.llm.byte_bpe import Tokenizer, round_trip_report
 from basketry.llm.exact_dedup import exact_duplicates
+from basketry.llm.lexical_search import best_documents
 from basketry.llm.mixing import mix_report
+from basketry.llm.ngram_join import similar_documents
 from basketry.llm.quality import good_documents
+from basketry.llm.resampling import resample_by_importance
 from basketry.llm.simhash import near_duplicates
 from basketry.llm.suffixes import repeated_string_report
 from basketry.llm.topk import top_k
@@ -94,3 +97,18 @@ def page_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of each document without strings of 100 bytes that occurred before."""
     return repeated_string_report(_table(spark, tables_dir, "documents"), 100)
+
+
+def benchmark_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), 10)
+
+
+def benchmark_like_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five per cent of the documents, drawn by how much they resemble the benchmark's texts."""
+    return resample_by_importance(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), 5)
+
+
+def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 per cent of their runs of four words."""
+    return similar_documents(_table(spark, tables_dir, "documents"), 4, 85)
