@@ -28,9 +28,10 @@ from basketry.llm.common import small_batches
 SPLIT = r""" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# Pre-tokens that a worker process remembers in either half of its memory, and characters
-# it splits at a time.
-_REMEMBERED = 250_000
+# Bytes of pre-tokens and their ids that a worker process remembers in either half of its
+# memory, what an entry takes beside its text, and characters that are split at a time.
+_REMEMBERED = 16_000_000
+_ENTRY = 200
 _STRIDE = 300_000
 _memory: dict[int, tuple[dict[str, bytes], dict[str, bytes]]] = {}
 
@@ -143,7 +144,6 @@ class Tokenizer:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.whole = PerfectHash(list(self.ranks))
-        self.packed = [np.array([r], "<u4").tobytes() for r in self.ranks.values()]
         self.digest = xxhash.xxh3_64_intdigest(b"".join(token + b" " + rank + b"\n" for token, rank in pairs))
 
     def _learn(self, pieces: set[str], known: dict[str, bytes], older: dict[str, bytes]) -> None:
@@ -152,17 +152,20 @@ class Tokenizer:
         fresh = list(pieces - again)
         encoded = [p.encode() for p in fresh]
         for text, piece, at in zip(fresh, encoded, self.whole.find(encoded)):
-            known[text] = self.packed[at] if at >= 0 else struct.pack(f"<{len(ids := merge(piece, self.ranks))}I", *ids)
+            ids = [self.ranks[piece]] if at >= 0 else merge(piece, self.ranks)
+            known[text] = struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers."""
         known, older = _memory.get(self.digest, ({}, {}))
-        out = []
+        size, out = sum(map(_weight, known)), []
         for group in _strides(texts):
             pieces = [_split.findall(t) for t in group]
-            if len(known) > _REMEMBERED:  # what is in use moves on to the new half
-                known, older = {}, known
-            self._learn(set().union(*pieces).difference(known), known, older)
+            if size > _REMEMBERED:  # what is in use moves on to the new half
+                known, older, size = {}, known, 0
+            new = set().union(*pieces).difference(known)
+            self._learn(new, known, older)
+            size += sum(map(_weight, new))
             out += [b"".join(map(known.__getitem__, p)) for p in pieces]
         _memory[self.digest] = known, older
         return out
@@ -175,6 +178,10 @@ class Tokenizer:
 _split = regex.compile(SPLIT)
 
 
+def _weight(piece: str) -> int:
+    return _ENTRY + 5 * len(piece)
+
+
 def _strides(texts: Sequence[str]) -> Iterator[list[str]]:
     group, size = [], 0
     for text in texts:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.numbering import dense_index
 from basketry.session import broadcast_if_small, materialize
 
 # The white space that separates words: space, tab, line feed, vertical tab, form feed, return.
@@ -46,26 +47,36 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), id_key().alias("key"))
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame | None = None) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``kept`` (all, if None), one row per document.
+def keep_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, but once each where rows repeat both doc_id and text.
 
-    Rows that repeat both doc_id and text are one document and stay once.  The columns of
-    ``docs`` are returned as they are, whatever their names.  Texts are shuffled only for
-    ids that occur on several rows, or when the ids are too many to broadcast.
+    The columns of ``docs`` are returned as they are, whatever their names.  Texts are
+    shuffled only for ids that occur on several rows.
     """
     rows = _whole_rows(docs)
-    counts = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    if kept is not None:
-        counts = counts.join(kept.select(id_key().alias("key")).distinct(), "key")
-    counts = materialize(counts)
-    several = broadcast_if_small(counts.where("n > 1").select("key"))
-    if kept is None:
-        single = rows.join(several, "key", "left_anti")
-    else:
-        single = rows.join(broadcast_if_small(counts.where("n = 1").select("key")), "key", "left_semi")
+    several = materialize(rows.groupBy("key").count().where("count > 1").select("key"))
+    several = broadcast_if_small(several)
     again = rows.join(several, "key", "left_semi").withColumn("digest", F.xxhash64("row.text"))
     again = again.dropDuplicates(["key", "digest"])
-    return single.select("row.*").unionAll(again.select("row.*"))
+    return rows.join(several, "key", "left_anti").select("row.*").unionAll(again.select("row.*"))
+
+
+def keep_marked(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` marks as ``kept``, columns as they are, whatever their names.
+
+    ``judge`` takes documents (doc_id, text) and returns doc_id and kept for each.  Where rows
+    share a doc_id (null counts as one), they are judged under numbers of their own that
+    follow the order of doc_id, null last, and text.
+    """
+    rows = _whole_rows(docs)
+    if rows.groupBy("key").count().where("count > 1").limit(1).count():
+        order = {"unnamed": F.col("row.doc_id").isNull(), "id": F.col("key"), "digest": F.xxhash64("row.text")}
+        rows = dense_index(rows.withColumns(order), list(order), "number").select("row", F.col("number").alias("key"))
+        kept = judge(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    else:
+        kept = judge(docs)
+    ids = materialize(kept.where("kept").select(id_key().alias("key")))
+    return rows.join(broadcast_if_small(ids), "key", "left_semi").select("row.*")
 
 
 # Lower-cases A-Z only; the second table also turns every ASCII character that is neither a

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.common import WHITE_SPACE, id_key, keep_documents, shuffle_partitions, small_batches, utf8
+from basketry.llm.common import WHITE_SPACE, id_key, keep_marked, shuffle_partitions, small_batches, utf8
 from basketry.session import broadcast_if_small, materialize
 
 _SUMMARY = "doc_id long, row long, home long, chars long, print long, text_sha256 string"
@@ -177,4 +177,4 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every group of equal texts, columns as they are."""
-    return keep_documents(docs, exact_duplicates(docs).where("kept"))
+    return keep_marked(docs, exact_duplicates)

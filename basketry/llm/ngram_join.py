@@ -1,9 +1,9 @@
 """Groups of documents whose sets of word n-grams are nearly equal: an exact Jaccard join.
 
 All n-grams have one global order, rare ones first.  Two sets that agree in ``percent`` per
-cent of their union share an n-gram among the first few of each, so sets that are linked by
-no such n-gram never meet.  Those that are form groups, and each group is joined in a prefix
-tree: its sets, frequent n-grams first, share the paths of what they have in common.  A set
+cent of their union share a known number of n-grams among the first ones of each, so sets that
+share fewer never meet.  Those that may share enough form groups, and each group is joined in a
+prefix tree: its sets, frequent n-grams first, share the paths of what they have in common.  A set
 walks down the tree once for all sets below a path, and leaves a subtree as soon as what is
 left of it, or of the set itself, can't make up the agreement that is missing.
 """
@@ -30,6 +30,10 @@ COUNTERS = 1 << 20
 _SLICE = 1 << 14
 # N-grams that one task joins; larger groups are dealt out by set size and in pairs of blocks.
 GROUP = 4_000_000
+# A set shares at least one n-gram in _PART, among its first ones, with every set it is linked
+# to.  Up to _FEW sets that hold the same n-gram meet in pairs.
+_PART = 20
+_FEW = 5
 _PROBES = 64
 _STEP = 2_000_000
 
@@ -93,13 +97,18 @@ def _frequencies(sets: DataFrame) -> np.ndarray:
     return np.minimum(counts, 2**32 - 1).astype(np.uint32)
 
 
+def _needed(sizes: np.ndarray | int) -> np.ndarray | int:
+    """How many of its first n-grams a set shares with every set that it is linked to."""
+    return np.maximum(sizes // _PART, 1)
+
+
 def _first_ngrams(counts: np.ndarray, percent: int):
-    """The n-grams of which every set within reach has at least one among its own first ones."""
+    """As many first n-grams of every set as it takes to share ``_needed`` of them with each linked set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first, sizes = [np.zeros(0, np.uint64)], []
             for ngrams in _unpack(batch["ngrams"]):
-                size = len(ngrams) + 1 + -percent * len(ngrams) // 100
+                size = len(ngrams) + -percent * len(ngrams) // 100 + _needed(len(ngrams))
                 rare = np.lexsort((ngrams, counts[(ngrams % np.uint64(COUNTERS)).astype(np.int64)]))[:size]
                 first.append(ngrams[rare])
                 sizes.append(len(rare))
@@ -109,20 +118,81 @@ def _first_ngrams(counts: np.ndarray, percent: int):
     return run
 
 
-def _chain(percent: int):
-    """Links between neighbours in rows sorted by n-gram and size, unless their sizes are too far apart."""
+def _meetings(percent: int):
+    """Who meets whom in rows sorted by n-gram and size.
+
+    The few holders of a rare n-gram meet in pairs (a, b).  Those of any other are held
+    together by a hub (b < 0), a new one wherever sizes are too far apart for a link.  Rows
+    with a = b say how many n-grams of ``a`` are held by few others and by many.
+    """
+    def count(a: np.ndarray, b: np.ndarray, n: np.ndarray, many: bool) -> pa.RecordBatch:
+        order = np.lexsort((b, a))
+        a, b, n = a[order], b[order], n[order]
+        first = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))[:len(a)])
+        times = np.diff(np.append(first, len(a)))
+        columns = [a[first], b[first], _needed(n[first]), times * (not many), times * many]
+        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["a", "b", "need", "few", "many"])
+
+    def few(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        ngram, row, n = rows
+        both = np.append(ngram[1:] == ngram[:-1], False)
+        shared = both | np.append(False, both)[:len(both)]
+        yield count(row[shared], row[shared], n[shared], False)
+        for apart in range(1, _FEW):
+            near = (ngram[apart:] == ngram[:-apart]) & (100 * n[:-apart] >= percent * n[apart:])
+            x, y, size = row[apart:][near], row[:-apart][near], n[:-apart][near]
+            yield count(np.maximum(x, y), np.minimum(x, y), size, False)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = np.zeros((3, 0), np.int64)
+        held = np.zeros((3, 0), np.int64)
+        hub, counted = -1, False  # of an n-gram whose holders go on in the next batch
         for batch in batches:
-            rows = np.concatenate([before, np.stack([batch[c].to_numpy() for c in ("ngram", "row", "n")])], axis=1)
-            before = rows[:, -1:]
-            (ngram, row, n), (ngram_before, row_before, n_before) = rows[:, 1:], rows[:, :-1]
-            near = (ngram == ngram_before) & (100 * n_before >= percent * n)
-            a, b = spanning_links(row[near], row_before[near])
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            rows = np.concatenate([held, np.stack([batch[c].to_numpy() for c in ("ngram", "row", "n")])], axis=1)
+            if not rows.shape[1]:
+                continue
+            ngram, row, n = rows
+            starts = np.flatnonzero(np.append(True, ngram[1:] != ngram[:-1]))
+            sizes = np.diff(np.append(starts, len(ngram)))
+            many = sizes > _FEW
+            many[0] |= counted
+            often = np.repeat(many, sizes)
+            whole = np.arange(len(ngram)) < starts[-1]
+            yield from few(rows[:, ~often & whole])
+            # Neighbours of similar size stay with the hub of the first of them.
+            new = np.append(True, (ngram[1:] != ngram[:-1]) | (100 * n[:-1] < percent * n[1:]))
+            hubs = -1 - ((ngram ^ (row * 0x9E3779B97F4A7C1)) & (2**62 - 1))
+            if counted:
+                hubs[0] = hub
+            hubs = hubs[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+            fresh = often.copy()
+            fresh[0] &= not counted
+            yield count(row[fresh], hubs[fresh], n[fresh], True)
+            yield count(row[fresh], row[fresh], n[fresh], True)
+            counted = bool(many[-1])
+            held, hub = (rows[:, -1:], hubs[-1]) if counted else (rows[:, ~whole], -1)
+        if not counted:
+            yield from few(held)
     return run
 
 
+def _near_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """``row, near``: groups of sets outside of which no set has a link."""
+    first = sets.mapInArrow(_first_ngrams(_frequencies(sets), percent), "ngram long, row long, n long")
+    met = materialize(first.repartition(shuffle_partitions(sets), "ngram").sortWithinPartitions("ngram", "n")
+                      .mapInArrow(_meetings(percent), "a long, b long, need long, few long, many long"))
+    # What a set shares with all others together bounds what it shares with any of them.
+    able = (met.where("a = b").groupBy("a").agg(F.max("need").alias("need"), F.sum("few").alias("few"), F.sum("many").alias("many"))
+            .where("few + many >= need").select(F.col("a").alias("row"), F.col("many").alias("often")))
+    able = broadcast_if_small(materialize(able))
+    hubs = met.where("b < 0").join(able, F.col("a") == F.col("row"), "left_semi").select("a", "b")
+    pairs = (met.where("b >= 0 AND a > b").groupBy("a", "b").agg(F.max("need").alias("need"), F.sum("few").alias("few"))
+             .join(able.select(F.col("row").alias("a"), F.col("often").alias("often_a")), "a")
+             .join(able.select(F.col("row").alias("b"), F.col("often").alias("often_b")), "b")
+             .where("few + least(often_a, often_b) >= need").select("a", "b"))
+    groups = connected_components(pairs.unionAll(hubs))
+    return groups.where("node >= 0").select(F.col("node").alias("row"), F.col("component").alias("near"))
+
+
 class PrefixTree:
     """The sets of one group as paths of a tree, most frequent n-grams first.
 
@@ -257,11 +327,7 @@ def _join(percent: int):
 
 def _similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """``node, component`` of all linked ``sets`` (row, n, ngrams), which are distinct and not empty."""
-    first = sets.mapInArrow(_first_ngrams(_frequencies(sets), percent), "ngram long, row long, n long")
-    chains = (first.repartition(shuffle_partitions(sets), "ngram").sortWithinPartitions("ngram", "n")
-              .mapInArrow(_chain(percent), "a long, b long"))
-    near = connected_components(chains).select(F.col("node").alias("row"), F.col("component").alias("near"))
-    near = materialize(near.join(sets.select("row", "n"), "row"))
+    near = materialize(_near_sets(sets, percent).join(sets.select("row", "n"), "row"))
 
     # Groups too large for a task: only sets of neighbouring sizes can be linked, so each size
     # class meets itself and the next, if need be in pairs of blocks.
@@ -279,8 +345,7 @@ def _similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     cells = materialize(dealt)
 
     def join(cells: DataFrame) -> DataFrame:
-        held = sets.join(broadcast_if_small(near.select("row")), "row", "left_semi")
-        return held.join(cells, "row").groupBy("near", "class", "i", "j").applyInArrow(_join(percent), "a long, b long")
+        return sets.join(broadcast_if_small(cells), "row").groupBy("near", "class", "i", "j").applyInArrow(_join(percent), "a long, b long")
 
     # Of many blocks, each meets itself and the first one.  What is still apart then meets too.
     found = materialize(join(cells.where("i = 0 OR i = j")))
@@ -300,7 +365,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
 
     A document is the set of its distinct runs of ``length`` words, A-Z lower-cased; with
     fewer words, all of them are one run.  Two documents are linked when their sets' common
-    part is at least ``percent`` (1 to 100) per cent of the union.  ``component_id`` is the
+    part is at least ``percent`` (5 to 100) per cent of the union.  ``component_id`` is the
     smallest doc_id that links lead to, null ids last; rows with equal sets always share it.
 
     Null texts and texts without words have no runs and are linked with nothing.  Other

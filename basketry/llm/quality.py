@@ -87,7 +87,8 @@ def _fit_classifier(docs: DataFrame, labels: DataFrame, sample: int) -> QualityM
     chosen = (labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
               .select(F.col("doc_id").alias("id"), F.col("quality").cast("double").alias("label"))
               .orderBy(F.xxhash64("id"), "label").limit(sample))
-    known = materialize(docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
+    texts = docs.select(F.col("doc_id").alias("own_id"), "text")
+    known = materialize(texts.join(F.broadcast(chosen), F.col("own_id") == F.col("id"))
                         .select("label", F.pandas_udf(_styles, "array<double>")("text").alias("style")))
     good, bad = known.agg(F.count(F.when(F.col("label") == 1, 1)), F.count(F.when(F.col("label") == 0, 1))).first()
     if not good or not bad:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.common import keep_documents, shuffle_partitions, small_batches, utf8
+from basketry.llm.common import keep_marked, shuffle_partitions, small_batches, utf8
 from basketry.llm.components import connected_components, spanning_links
 from basketry.session import materialize
 
@@ -206,4 +206,4 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """``docs`` with one document of every group of near-duplicates, columns as they are."""
-    return keep_documents(docs, near_duplicates(docs, shingle, distance).where("kept"))
+    return keep_marked(docs, lambda rows: near_duplicates(rows, shingle, distance))

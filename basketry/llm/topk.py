@@ -24,6 +24,8 @@ QUERIES = 1024
 _BINS = 1024
 _PIECE = 256
 _EXACT = 2**53
+# Scores stay within this, so that sums of them fit 64 bits.
+_LARGEST = 2.0**60
 
 
 def _quantise(scale: float):
@@ -33,7 +35,8 @@ def _quantise(scale: float):
             for vector in batch["vector"].to_pylist():
                 x = np.array([np.nan if c is None else c for c in vector or ()], dtype=np.float64)
                 usable = vector is not None and np.isfinite(x).all()
-                whole = np.floor(scale * x).astype(np.int64) if usable else None
+                most = np.floor(np.sqrt(_LARGEST / max(len(x), 1)))
+                whole = np.clip(np.floor(scale * x), -most, most).astype(np.int64) if usable else None
                 packed.append(whole.tobytes() if usable else None)
                 dims.append(len(whole) if usable else None)
                 norms.append(float(np.sqrt((whole.astype(np.float64) ** 2).sum())) if usable else None)
@@ -111,7 +114,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: float = 256.0) ->
 
     ``vectors`` has vec_id and embedding; rows for which ``is_query`` holds are searched
     against all other rows.  Components count as ``floor(scale * x)`` and scores are their
-    integer inner products.  Vectors that are null or hold null or non-finite components
+    integer inner products; components so large that scores could leave 64 bits count as the
+    largest that can't.  Vectors that are null or hold null or non-finite components
     take no part, and vectors of different lengths don't meet.
     """
     known = materialize(

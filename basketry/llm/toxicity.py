@@ -23,6 +23,8 @@ from basketry.session import materialize
 # Labelled documents that the chain is fitted on, at most.
 TRAINING_SAMPLE = 20_000
 _FOLDS = 3
+# Labelled documents that a token must occur in to count.
+_MIN_DOCS = 10
 # Letters of the word beginnings that count beside whole words.
 _BEGINNINGS = (5, 7)
 
@@ -69,22 +71,24 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
     """Fit a chain on at most ``sample`` rows of ``labels`` (doc_id and a 0/1 column per category).
 
     Categories of which the sample lacks either value are left out: nothing can be
-    learned about them.  Rows with a null label don't take part.
+    learned about them.  Rows with a null label don't take part.  If no token occurs in ten
+    labelled documents, nothing can be learned at all and the chain is empty.
     """
     whole = " AND ".join(f"`{c}` IN (0, 1)" for c in categories)
     chosen = (labels.where(f"doc_id IS NOT NULL AND {whole}")
               .select(F.col("doc_id").alias("id"), *[F.col(c).cast("double").alias(f"is_{c}") for c in categories])
               .orderBy(F.xxhash64("id"), *[f"is_{c}" for c in categories]).limit(sample))
     known = materialize(_with_tokens(
-        docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
+        docs.select(F.col("doc_id").alias("own_id"), "text").join(F.broadcast(chosen), F.col("own_id") == F.col("id"))
         .select(*[f"is_{c}" for c in categories], "text",
                 F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(_FOLDS)).alias("fold"))))
     means = known.agg(*[F.avg(f"is_{c}") for c in categories]).first()
     chain = ToxicityChain([c for c, m in zip(categories, means) if m is not None and 0 < m < 1])
-    if not chain.categories:
-        return chain
+    tokens = known.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    if not chain.categories or not tokens.where(F.col("count") >= _MIN_DOCS).limit(1).count():
+        return ToxicityChain([])
     # The sample is bounded, so minDF alone limits the vocabulary.
-    chain.words = CountVectorizer(inputCol="tokens", outputCol="words", binary=True, minDF=10,
+    chain.words = CountVectorizer(inputCol="tokens", outputCol="words", binary=True, minDF=_MIN_DOCS,
                                   vocabSize=(1 << 31) - 1).fit(known)
     # The sample is bounded, so a few tasks suffice for each of the many short passes over it.
     known = materialize(chain.words.transform(known).drop("tokens").coalesce(6))

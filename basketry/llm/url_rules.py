@@ -75,6 +75,23 @@ def mine_rules(examples: DataFrame, support: float, confidence: float) -> DataFr
                        .withColumn("rule_id", F.xxhash64("antecedent", "verdict")))
 
 
+def merge_companions(known: DataFrame, examples: DataFrame, support: float) -> DataFrame:
+    """``known`` (url, tokens) with one token for each set of tokens that always occur together.
+
+    Tokens in the very same ``examples`` (url, tokens) would multiply item sets without telling
+    more than one of them does.  A URL has the common token if it has any of the set, which
+    is what a rule for each of them would say.  Tokens too rare for a rule are left out.
+    """
+    least = support * examples.count()
+    uses = examples.select("url", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("url")).alias("x"), F.bit_xor(F.xxhash64(F.reverse("url"))).alias("y"))
+    uses = materialize(uses.where(F.col("n") >= least))
+    common = uses.groupBy("n", "x", "y").agg(F.min("token").alias("common"))
+    named = materialize(uses.join(common, ["n", "x", "y"]).select("token", "common"))
+    return (known.select("url", F.explode("tokens").alias("token")).join(broadcast_if_small(named), "token")
+            .groupBy("url").agg(F.collect_set("common").alias("tokens")))
+
+
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """``url, verdict`` by the surest mined rule whose tokens all occur in the URL.
 
@@ -105,8 +122,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, support: float = 0.005, confi
     known = pages.select(url.alias("url")).distinct().select("url", host.alias("host"), path.alias("path"))
     known = materialize(known.withColumn("tokens", url_tokens("url", "host", "path")))
     ruled = materialize(longest_rules(known, rules))
-    mined = mine_rules(known.join(ruled, "url").select("tokens", "verdict"), support, confidence)
-    guessed = match_rules(known.join(ruled, "url", "left_anti"), mined)
+    merged = materialize(merge_companions(known, known.join(ruled, "url", "left_semi"), support))
+    examples = ruled.join(merged, "url", "left").select(F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"), "verdict")
+    mined = mine_rules(examples, support, confidence)
+    guessed = match_rules(merged.join(ruled, "url", "left_anti"), mined)
     verdicts = ruled.unionByName(guessed.withColumn("rule", F.lit(None).cast("string")))
     own = pages.select("page_id", url.alias("url")).select("page_id", "url", host.alias("host"), path.alias("path"))
     return own.join(verdicts, "url", "left").select(

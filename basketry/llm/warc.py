@@ -206,9 +206,11 @@ def capture_index(captures: DataFrame) -> DataFrame:
     captures is spread over several ranges.
     """
     captures = materialize(captures)
-    ranges = captures.count() // _RANGE + 1
-    sample = (captures.select("url_key", "captured", "page_id").orderBy(F.xxhash64("url_key", "captured", "page_id"))
-              .limit(_SAMPLE).collect() if ranges > 1 else [])
+    total = captures.count()
+    ranges = total // _RANGE + 1
+    # About _SAMPLE keys in all, from however many partitions.
+    sample = (captures.select("url_key", "captured", "page_id").sample(min(1.0, _SAMPLE / total), seed=0).collect()
+              if ranges > 1 else [])
     keys = sorted(_order(r.asDict()) for r in sample)
     bounds = [keys[len(keys) * i // ranges] for i in range(1, ranges)] if keys else []
     runs = captures.mapInArrow(_cut_run(bounds), "range long, run binary")
