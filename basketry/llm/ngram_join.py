@@ -135,6 +135,8 @@ def _meetings(percent: int):
 
     def few(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         ngram, row, n = rows
+        if not len(ngram):
+            return
         both = np.append(ngram[1:] == ngram[:-1], False)
         shared = both | np.append(False, both)[:len(both)]
         yield count(row[shared], row[shared], n[shared], False)

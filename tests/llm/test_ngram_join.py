@@ -51,6 +51,15 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, length, percent
     assert sorted((repr(r.doc_id), r.n_shingles, repr(r.component_id)) for r in found) == _expected(rows, length, percent)
 
 
+def test_ngrams_whose_holders_come_in_many_batches(spark):
+    rows = _texts(random.Random(9))
+    key, before = "spark.sql.execution.arrow.maxRecordsPerBatch", spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set(key, "7")
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    spark.conf.set(key, before)
+    assert sorted((repr(r.doc_id), r.n_shingles, repr(r.component_id)) for r in found) == _expected(rows, 4, 85)
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
