@@ -23,6 +23,22 @@ def list_text(items: Column | str) -> Column:
     return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
 
 
+@pandas_udf(T.StringType())
+def _python_list_text(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: None if v is None else str(list(v)))
+
+
+def python_list_text(items: Column | str) -> Column:
+    """Render an array of strings exactly as Python prints a list of them.
+
+    Differs from ``list_text`` for items with quotes, backslashes or characters that
+    Python escapes; only lists that hold such an item are sent to Python.
+    """
+    col = F.col(items) if isinstance(items, str) else items
+    plain = F.forall(col, lambda x: x.isNotNull() & ~x.rlike(r"[^\x20-\x7E\p{L}]|['\\]"))
+    return F.coalesce(F.when(plain, list_text(col)), _python_list_text(F.when(~plain, col)))
+
+
 @pandas_udf(T.StringType())
 def _python_float_text(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if pd.isna(v) else repr(float(v)))
@@ -58,9 +74,8 @@ def python_text(col: Column, dtype: T.DataType) -> Column:
     elif isinstance(dtype, T.ArrayType):
         inner = dtype.elementType
         if isinstance(inner, T.StringType):
-            parts = F.transform(col, lambda x: F.when(x.isNull(), F.lit("None"))
-                                .otherwise(F.concat(F.lit("'"), x, F.lit("'"))))
-        elif isinstance(inner, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)):
+            return F.when(col.isNull(), F.lit("None")).otherwise(python_list_text(col))
+        if isinstance(inner, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)):
             parts = F.transform(col, lambda x: python_text(x, inner))
         else:
             raise TypeError(f"cannot render arrays of {inner.simpleString()}")

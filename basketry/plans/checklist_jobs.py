@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import normalize_region
-from ..functions.text import join_line, list_text
+from ..functions.text import join_line, python_list_text
 from ..operators.cooccurrence import pair_counts
 from ..operators.mining import item_frequencies
 from ..operators.numbering import dense_index
@@ -110,7 +110,7 @@ def entity_vector_job(spark: SparkSession, tables_dir: str, pos: int = 0) -> Dat
 def render_lines(baskets: DataFrame) -> DataFrame:
     """``id, line`` where line is ``id,name,['item', ...]`` for numbered baskets."""
     return baskets.select("id", join_line(F.col("id").cast("string"), F.col("name"),
-                                          list_text("items")).alias("line"))
+                                          python_list_text("items")).alias("line"))
 
 
 def write_lines(lines: DataFrame, order_col: str, path: str) -> None:
@@ -139,7 +139,7 @@ def head_baskets_report_job(spark: SparkSession, tables_dir: str, n: int = 11,
     head = head.withColumn("id", (F.col("_rank") - 1).cast("bigint"))
     report = head.select("id", "name", "items",
                          join_line(F.col("id").cast("string"), F.col("name"),
-                                   list_text("items")).alias("line"))
+                                   python_list_text("items")).alias("line"))
     write_lines(report, "id", out_dir or fresh_output(spark, "head_baskets_report"))
     return report
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 
-from basketry.functions.text import float_text, list_text
+from basketry.functions.text import float_text, list_text, python_list_text
 from basketry.operators.numbering import dense_index
 from basketry.sources.checklists import read_basket_text
 
@@ -48,3 +48,11 @@ def test_python_text_of_values(spark):
     assert got == [repr(v) for v in values]
     lists = spark.createDataFrame([(["a", "b c"],), ([],)], "items array<string>")
     assert [r[0] for r in lists.select(list_text("items")).collect()] == ["['a', 'b c']", "[]"]
+
+
+def test_list_text_is_pythons_own(spark):
+    odd = ["x'y", 'a"b', """both ' and " """, "back\\slash", "tab\t", "\x00\x7f\x85\xad", "\u200b\u2028", "é ñ", "", "\U0001f33f", "a\u00a0b", "\U000e0001"]
+    lists = [[], ["a", "b c"], *[[x, "z"] for x in odd], odd, ["a", None]]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lists)], "id int, items array<string>")
+    found = {r.id: r.line for r in rows.select("id", python_list_text("items").alias("line")).collect()}
+    assert found == {i: str(x) for i, x in enumerate(lists)}
