@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from ..functions.text import float_text, join_line, list_text
 from ..operators.mining import Mined, mine_itemsets
 from ..operators.ranking import top_n, top_n_per_group
-from ..session import broadcast_if_small, fresh_output, output_root
+from ..operators.significance import with_chance, with_false_discovery_rate
+from ..operators.utility import valuable_sets
+from ..session import broadcast_if_small, fresh_output, materialize, output_root
 from ..sinks import publish_table
 from ..sources.checklists import mining_items, read_baskets
 from ..sources.tables import read_table
@@ -249,3 +251,34 @@ def sampled_frequent_itemsets_job(spark: SparkSession, tables_dir: str,
     mined = mine_itemsets(sample, lowered, n_baskets=m)
     return mined.itemsets.select(
         "items", (F.col("freq").cast("double") / F.lit(float(max(m, 1)))).alias("support_est"))
+
+
+def rule_significance_job(spark: SparkSession, tables_dir: str, min_support: float = 0.05,
+                          max_log10_q: float = -2.0) -> DataFrame:
+    """Rules that are no chance finds: exact p-values of all rules, corrected for their number."""
+    mined = mine_checklists(spark, tables_dir, min_support)
+    tested = with_chance(mined.rules(0.0), mined.n_baskets).select("antecedent", "consequent", "confidence", "log10_p")
+    corrected = with_false_discovery_rate(tested, ["antecedent", "consequent"])
+    return corrected.where(F.col("log10_q") <= max_log10_q)
+
+
+def session_event_rules_job(spark: SparkSession, tables_dir: str, gap_hours: int = 6) -> DataFrame:
+    """Rules between the types of event in one visit; a visit ends when a longer gap follows."""
+    events = read_table(spark, tables_dir, "events").dropna(subset=["user_id", "ts", "event_type"])
+    # A session window ends before its gap has passed in full; an event right then still belongs to it.
+    visit = F.session_window("ts", f"{gap_hours * 3_600_000_000 + 1} microseconds")
+    visits = events.groupBy("user_id", visit).agg(F.collect_set("event_type").alias("items"))
+    rules = mine_itemsets(materialize(visits.select("items")), 0.01).rules(CONFIDENCE)
+    return rules.select("antecedent", "consequent", "confidence", F.col("consequent_freq").alias("freq"), "interest")
+
+
+def high_revenue_brand_sets_job(spark: SparkSession, tables_dir: str, least_share: float = 0.0025) -> DataFrame:
+    """Sets of brands by the revenue they bring in when ordered together."""
+    revenue = F.col("l_extendedprice") * (1 - F.col("l_discount"))
+    sold = read_table(spark, tables_dir, "lineitem").select("l_orderkey", "l_partkey", revenue.alias("value"))
+    sold = sold.where((F.col("value") > 0) & (F.col("value") < float("inf")))
+    brands = read_table(spark, tables_dir, "part").where("p_brand IS NOT NULL")
+    rows = sold.join(brands, F.col("l_partkey") == F.col("p_partkey")).select(
+        F.col("l_orderkey").alias("basket"), F.col("p_brand").alias("item"), "value")
+    return valuable_sets(rows.where("basket IS NOT NULL"), least_share).select(
+        F.col("items").alias("brands"), F.col("baskets").alias("orders"), F.col("value").alias("revenue"), "share")

@@ -623,3 +623,45 @@ ORACLES.update({
     "itemsets_per_source": ITEMSETS_PER_SOURCE_SQL,
     "incremental_itemset_refresh": OCCURRENCE_ITEMSETS_SQL,
 })
+
+SURVEY_COMPLETENESS_SQL = "WITH" + _KEPT + """,
+counts AS (SELECT region, taxon_id, count(*) AS n FROM kept GROUP BY region, taxon_id),
+seen AS (
+    SELECT region, sum(n)::BIGINT AS records, count(*) AS taxa,
+           count(*) FILTER (n = 1) AS singletons, count(*) FILTER (n = 2) AS doubletons
+    FROM counts GROUP BY region
+)
+SELECT code, coalesce(records, 0), coalesce(taxa, 0), coalesce(singletons, 0), coalesce(doubletons, 0),
+       coalesce(taxa + singletons * (singletons - 1) / (2.0 * (doubletons + 1)), 0)::DOUBLE AS taxa_est,
+       (taxa / (taxa + singletons * (singletons - 1) / (2.0 * (doubletons + 1))))::DOUBLE AS completeness
+FROM territories LEFT JOIN seen ON region = code"""
+
+_KM = """2 * 6371.0 * asin(sqrt(sin(radians(b.lat - a.lat) / 2) ** 2
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))"""
+
+SIMILARITY_BY_DISTANCE_SQL = "WITH" + _INCIDENCE + f""",
+near AS (
+    SELECT {_KM} AS km, overlap / (size_a + size_b - overlap) AS jaccard
+    FROM pairs JOIN territories a ON a.code = code_a JOIN territories b ON b.code = code_b
+    WHERE size_a + size_b > 0
+)
+SELECT (floor(km / 500) * 500)::INT AS band_km, count(*) AS pairs, avg(jaccard) AS mean_jaccard
+FROM near GROUP BY 1"""
+
+RANGE_OUTLIERS_SQL = "WITH" + _KEPT + f""",
+ranges AS (SELECT DISTINCT taxon_id, region FROM kept),
+others AS (
+    SELECT x.taxon_id, x.region, y.region AS nearest, {_KM} AS km
+    FROM ranges x JOIN ranges y ON x.taxon_id = y.taxon_id AND x.region <> y.region
+    JOIN territories a ON a.code = x.region JOIN territories b ON b.code = y.region
+),
+nearest AS (
+    SELECT * FROM others QUALIFY row_number() OVER (PARTITION BY taxon_id, region ORDER BY km, nearest) = 1
+)
+SELECT occ_id, taxon_id, region, nearest, km FROM kept JOIN nearest USING (taxon_id, region) WHERE km > 2000"""
+
+ORACLES.update({
+    "survey_completeness": SURVEY_COMPLETENESS_SQL,
+    "similarity_by_distance": SIMILARITY_BY_DISTANCE_SQL,
+    "range_outliers": RANGE_OUTLIERS_SQL,
+})

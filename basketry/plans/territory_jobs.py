@@ -50,20 +50,20 @@ def entity_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entity_sizes(inc, dom).withColumn("zero", F.col("size") == 0)
 
 
-def _overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     inc, dom, n = territory_vectors(spark, tables_dir)
     return pair_overlaps(inc, dom, n)
 
 
 def squared_distance_all_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Squared distance and overlap for every pair of territories (pos_a < pos_b)."""
-    return squared_distances(_overlaps(spark, tables_dir)).select(
+    return squared_distances(overlaps(spark, tables_dir)).select(
         "code_a", "code_b", "overlap", "dist2")
 
 
 def region_jaccard_all_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact Jaccard similarity of the name sets of every pair of territories."""
-    pairs = _overlaps(spark, tables_dir)
+    pairs = overlaps(spark, tables_dir)
     either = F.col("size_a") + F.col("size_b") - F.col("overlap")
     return pairs.select(
         "code_a", "code_b", F.col("overlap").alias("shared"), either.cast("bigint").alias("either"),
@@ -72,7 +72,7 @@ def region_jaccard_all_pairs_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def nearest_territory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each territory the other territory at least squared distance (ties: lowest pos)."""
-    pairs = squared_distances(_overlaps(spark, tables_dir))
+    pairs = squared_distances(overlaps(spark, tables_dir))
     both = both_directions(pairs, ["dist2"])
     best = both.groupBy("pos", "code").agg(
         F.min(F.struct("dist2", "other_pos", "other")).alias("b"))

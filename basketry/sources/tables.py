@@ -72,9 +72,22 @@ EMBEDDINGS = T.StructType([
 LINEITEM = T.StructType([
     T.StructField("l_orderkey", T.LongType()),
     T.StructField("l_partkey", T.LongType()),
+    T.StructField("l_extendedprice", T.DoubleType()),
+    T.StructField("l_discount", T.DoubleType()),
     T.StructField("l_returnflag", T.StringType()),
 ])
 
+PART = T.StructType([
+    T.StructField("p_partkey", T.LongType()),
+    T.StructField("p_brand", T.StringType()),
+])
+
+EVENTS = T.StructType([
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+])
+
 ORDERS = T.StructType([
     T.StructField("o_orderkey", T.LongType()),
     T.StructField("o_custkey", T.LongType()),
@@ -99,6 +112,8 @@ SCHEMAS = {
     "probes": PROBES,
     "embeddings": EMBEDDINGS,
     "lineitem": LINEITEM,
+    "part": PART,
+    "events": EVENTS,
     "orders": ORDERS,
     "customer": CUSTOMER,
     "nation": NATION,

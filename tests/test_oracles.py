@@ -14,6 +14,7 @@ from basketry.plans import batch_jobs as B
 from basketry.plans import checklist_jobs as C
 from basketry.plans import mining_jobs as M
 from basketry.plans import occurrence_jobs as O
+from basketry.plans import range_jobs as R
 from basketry.plans import stream_jobs as S
 from basketry.plans import territory_jobs as T
 from basketry.plans.oracles import ORACLES
@@ -77,6 +78,9 @@ JOBS = {
     "ingest_occurrences": O.ingest_occurrences_job,
     "itemset_support_drift": O.itemset_support_drift_job,
     "approx_top_regions": O.approx_top_regions_job,
+    "survey_completeness": R.survey_completeness_job,
+    "similarity_by_distance": R.similarity_by_distance_job,
+    "range_outliers": R.range_outliers_job,
     "basket_upsert": B.basket_upsert_job,
     "occurrence_stream_baskets": S.occurrence_stream_baskets_job,
     "stream_dedup_occurrences": S.stream_dedup_occurrences_job,
