@@ -5,8 +5,9 @@ order.  The state is the current version of every record, merged batch after
 batch by "latest ``loaded_at`` wins", which makes re-applying a batch a no-op.
 After each commit the basket table is upserted: baskets of the taxa touched by
 the commit are recomputed from the state and replace their old rows; taxa left
-with no items lose their row.  A progress file records the last applied date,
-so a restarted job resumes at the first unapplied batch.  The state and basket
+with no items lose their row.  A progress file records the rows applied of every date,
+so a restarted job resumes at the first unapplied batch, and a date that has gained
+rows since is applied again.  The state and basket
 tables of a commit are written to fresh version folders and become current
 together, when the progress file naming both is renamed into place; a stop in
 between leaves the previous commit current.
@@ -19,12 +20,14 @@ batches one by one; larger commits trade publication frequency for fewer jobs.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.mining import mine_itemsets
+from ..operators.border import count_with_border, update_with_border
+from ..operators.mining import min_count
 from ..sinks import publish_table, read_published, read_text_file, write_text_file
 from ..sources.occurrences import current_records, read_occurrences, with_region
 from ..sources.territories import small_domain
@@ -51,17 +54,13 @@ class NightlyBaskets:
         dom, _ = small_domain(spark, tables_dir)
         self.codes = dom.select(F.col("code").alias("region"))
 
-    def _progress(self) -> dt.date | None:
-        current = self._current()
-        return current[0] if current else None
-
-    def _current(self) -> tuple[dt.date, str, str] | None:
-        """Last applied date and the state and basket versions written with it."""
+    def _current(self) -> tuple[dict[dt.date, int], str, str] | None:
+        """Rows applied of every date, and the state and basket versions written with them."""
         text = read_text_file(self.spark, f"{self.base}/_progress")
         if not text:
             return None
-        day, state, baskets = text.split("\n")
-        return dt.date.fromisoformat(day), state, baskets
+        found = json.loads(text)
+        return ({dt.date.fromisoformat(d): n for d, n in found["applied"].items()}, found["state"], found["baskets"])
 
     def _baskets_of(self, state: DataFrame, taxa: DataFrame) -> DataFrame:
         """Baskets recomputed from the state for the given taxa."""
@@ -77,12 +76,13 @@ class NightlyBaskets:
     def run(self, max_commits: int | None = None) -> DataFrame:
         """Apply every unapplied batch (or the next ``max_commits`` commits of them)."""
         feed = read_occurrences(self.spark, self.tables_dir).withColumn("load_date", F.to_date("loaded_at"))
-        dates = sorted(r["load_date"] for r in feed.select("load_date").distinct().collect())
-        done = self._progress()
-        todo = [d for d in dates if done is None or d > done]
+        rows = {r["load_date"]: r["count"] for r in feed.groupBy("load_date").count().collect()}
+        current = self._current()
+        applied = current[0] if current else {}
+        todo = sorted(d for d, n in rows.items() if n != applied.get(d))
         commits = _commits(todo, self.dates_per_commit)
         for commit in commits if max_commits is None else commits[:max_commits]:
-            batch = feed.where(F.col("load_date").between(commit[0], commit[-1])).select(
+            batch = feed.where(F.col("load_date").isin(commit)).select(
                 "occ_id", "loaded_at", *STATE_COLS)
             current = self._current()
             if current is None:
@@ -105,9 +105,12 @@ class NightlyBaskets:
                        .unionByName(fresh.select("taxon_id", "items", "records", "updated_at")))
             baskets.write.parquet(baskets_path)
             if self.on_commit:
-                self.on_commit(self.spark.read.schema(BASKETS_SCHEMA).parquet(baskets_path))
-            write_text_file(self.spark, f"{self.base}/_progress",
-                            f"{commit[-1].isoformat()}\n{state_path}\n{baskets_path}")
+                written = self.spark.read.schema(BASKETS_SCHEMA).parquet(baskets_path)
+                self.on_commit(current and current[2], baskets_path, old_baskets.join(touched, "taxon_id", "left_semi"),
+                               written.join(touched, "taxon_id", "left_semi"), written)
+            applied |= {d: rows[d] for d in commit}
+            write_text_file(self.spark, f"{self.base}/_progress", json.dumps(
+                {"applied": {d.isoformat(): n for d, n in applied.items()}, "state": state_path, "baskets": baskets_path}))
         current = self._current()
         if current is None:
             return self.spark.createDataFrame([], BASKETS_SCHEMA)
@@ -125,15 +128,21 @@ def incremental_itemset_refresh_job(spark: SparkSession, tables_dir: str, out_di
                                     dates_per_commit: int = 92, min_support: float = 0.01) -> DataFrame:
     """Frequent territory sets of the taxon baskets, republished after every commit.
 
-    The baskets are maintained incrementally; the item sets are mined from the
-    maintained table after each commit, so they never drift from a full recount.
+    Counts follow from the baskets that a commit changes; all baskets are read only when the
+    border of the frequent sets moves.  Counts are kept beside the basket version they belong
+    to, so a commit that is repeated after a stop starts from the right ones.
     """
     base = out_dir or job_folder(spark, "itemset_refresh", tables_dir)
 
-    def publish(baskets: DataFrame) -> None:
-        mined = mine_itemsets(baskets, min_support)
-        publish_table(mined.itemsets.select(
-            "items", "freq", F.lit(mined.n_baskets).cast("bigint").alias("n")), base, "itemsets")
+    def publish(before: str | None, after: str, gone: DataFrame, new: DataFrame, baskets: DataFrame) -> None:
+        if before is None:
+            counted = count_with_border(baskets, min_support)
+        else:
+            counted = update_with_border(spark.read.parquet(f"{before}-counts"), gone, new, baskets, min_support)
+        counted.write.parquet(f"{after}-counts")
+        n = baskets.count()
+        publish_table(counted.where(F.col("freq") >= min_count(min_support, n)).select(
+            "items", "freq", F.lit(n).cast("bigint").alias("n")), base, "itemsets")
 
     NightlyBaskets(spark, tables_dir, base, dates_per_commit, on_commit=publish).run()
     try:

@@ -23,14 +23,26 @@ def test_upsert_resumes_after_stop(spark, data_root):
     base = tempfile.mkdtemp(prefix="run-")
     job = B.NightlyBaskets(spark, tables, base, dates_per_commit=120)
     job.run(max_commits=3)
-    progress = job._progress()
-    assert progress is not None
+    assert job._current() is not None
     final = job.run()
     assert rows_of_spark(final) == rows_of_sql(duck(tables), BASKETS_WITH_UPDATE_TIME_SQL)
     again = B.NightlyBaskets(spark, tables, base, dates_per_commit=120).run()
     assert rows_of_spark(again) == rows_of_spark(final)
 
 
+def test_rows_that_arrive_late_for_an_applied_date_count(spark, data_root):
+    whole = spark.read.parquet(os.path.join(data_root, "sf0.001", "occurrences.parquet"))
+    tables, base = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    os.symlink(os.path.join(data_root, "sf0.001", "territories.parquet"), f"{tables}/territories.parquet")
+    early = F.xxhash64("occ_id", "loaded_at") % 5 != 0
+    whole.where(early).write.parquet(f"{tables}/occurrences.parquet")
+    B.NightlyBaskets(spark, tables, base, dates_per_commit=600).run()
+    whole.where(~early).write.mode("append").parquet(f"{tables}/occurrences.parquet")
+    got = B.NightlyBaskets(spark, tables, base, dates_per_commit=600).run()
+    want = O.occurrence_baskets_job(spark, tables)
+    assert rows_of_spark(got.select("taxon_id", "items", "records")) == rows_of_spark(want.select("taxon_id", "items", "records"))
+
+
 def test_refreshed_itemsets_equal_full_mining(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     got = B.incremental_itemset_refresh_job(spark, tables, out_dir=tempfile.mkdtemp(prefix="run-"),
