@@ -53,12 +53,13 @@ _DEFS_SCHEMA = T.StructType([
 
 @dataclass(frozen=True)
 class Run:
-    """One k-means parameter set."""
+    """One k-means parameter set; ``start`` names the initial centres instead of drawing them."""
 
     run_id: int
     k: int
     seed: int
     max_iter: int = DEFAULT_MAX_ITER
+    start: tuple[int, ...] | None = None
 
 
 def draw_seeds(n_entities: int, k: int, seed: int) -> list[int]:
@@ -244,7 +245,7 @@ class _Engine:
     def seeds(self) -> DataFrame:
         rows = []
         for r, run in enumerate(self.runs):
-            for c, p in enumerate(draw_seeds(self.E, run.k, run.seed)):
+            for c, p in enumerate(run.start or draw_seeds(self.E, run.k, run.seed)):
                 rows.append((r, c, int(p)))
         return self.spark.createDataFrame(rows, _DEFS_SCHEMA)
 

@@ -11,6 +11,7 @@ from ..operators.cooccurrence import pair_counts
 from ..operators.mining import mine_itemsets
 from ..operators.numbering import dense_index
 from ..operators.ranking import top_n
+from ..operators.seeding import oversampled_seeds
 from ..operators.vectors import entity_sizes, incidence
 from ..session import materialize, output_root
 from ..sinks import publish_table
@@ -296,10 +297,11 @@ def taxon_cluster_profiles_job(spark: SparkSession, tables_dir: str, k: int = 8,
 
 
 def taxon_kmeans_free_job(spark: SparkSession, tables_dir: str, k: int = 8,
-                          seeds: tuple[int, ...] = (1, 2, 3, 4, 5), max_iter: int = 100) -> DataFrame:
-    """Eight taxon groups: the lowest-cost of several seeded runs carried out together."""
+                          seeds: tuple[int, ...] = (1, 2), max_iter: int = 100) -> DataFrame:
+    """Eight taxon groups: the lower-cost of two runs from spread-out centres, carried out together."""
     inc, ids, n = taxon_vectors(spark, tables_dir)
-    runs = [K.Run(s, k, s, max_iter) for s in seeds]
+    sizes = inc.groupBy("pos").agg(F.count(F.lit(1)).alias("size"))  # every taxon has a territory
+    runs = [K.Run(s, k, s, max_iter, tuple(oversampled_seeds(inc, sizes, k, s))) for s in seeds]
     res = K.kmeans(inc, n, runs)
     best = min(range(len(runs)), key=lambda i: (res.summaries[i].cost, i))
     return (res.assignments.where(F.col("run") == best).join(ids, "pos")
