@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..operators.border import count_with_border, update_with_border
 from ..operators.mining import min_count
 from ..sinks import publish_table, read_published, read_text_file, write_text_file
-from ..sources.occurrences import current_records, read_occurrences, with_region
+from ..sources.occurrences import VERSION_COLS, current_records, read_occurrences, with_region
 from ..sources.territories import small_domain
 from ..streaming.feed import job_folder
 
@@ -41,6 +41,34 @@ def _commits(dates: list[dt.date], dates_per_commit: int) -> list[list[dt.date]]
     return [dates[i:i + dates_per_commit] for i in range(0, len(dates), dates_per_commit)]
 
 
+def unapplied_dates(feed: DataFrame, applied: dict[str, int]) -> dict[str, int]:
+    """Rows of each date of ``feed`` (load_date) that has another number of rows than was ``applied``."""
+    rows = {r["load_date"].isoformat(): r["count"] for r in feed.groupBy("load_date").count().collect()}
+    return {d: n for d, n in sorted(rows.items()) if n != applied.get(d)}
+
+
+def merge_current_records(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
+    """The current version of every record, withdrawn ones included, kept as a table under ``base``.
+
+    Only dates that are new or have gained rows are read from the feed and merged into the
+    table, later loads replacing earlier ones.  A stop leaves the previous version current.
+    """
+    text = read_text_file(spark, f"{base}/_progress")
+    found = json.loads(text) if text else {"applied": {}, "state": None}
+    feed = read_occurrences(spark, tables_dir).withColumn("load_date", F.to_date("loaded_at"))
+    new = unapplied_dates(feed, found["applied"])
+    if new or not found["state"]:
+        if found["state"]:
+            batch = feed.where(F.col("load_date").isin([dt.date.fromisoformat(d) for d in new]))
+            rows = batch.select("occ_id", "loaded_at", *VERSION_COLS).unionByName(spark.read.parquet(found["state"]))
+        else:
+            rows = feed
+        found = {"applied": found["applied"] | new, "state": f"{base}/state/v={uuid.uuid4().hex}"}
+        current_records(rows).write.parquet(found["state"])
+        write_text_file(spark, f"{base}/_progress", json.dumps(found))
+    return spark.read.parquet(found["state"])
+
+
 class NightlyBaskets:
     """Per-taxon basket table maintained from nightly batches of the feed."""
 
@@ -54,13 +82,13 @@ class NightlyBaskets:
         dom, _ = small_domain(spark, tables_dir)
         self.codes = dom.select(F.col("code").alias("region"))
 
-    def _current(self) -> tuple[dict[dt.date, int], str, str] | None:
+    def _current(self) -> tuple[dict[str, int], str, str] | None:
         """Rows applied of every date, and the state and basket versions written with them."""
         text = read_text_file(self.spark, f"{self.base}/_progress")
         if not text:
             return None
         found = json.loads(text)
-        return ({dt.date.fromisoformat(d): n for d, n in found["applied"].items()}, found["state"], found["baskets"])
+        return found["applied"], found["state"], found["baskets"]
 
     def _baskets_of(self, state: DataFrame, taxa: DataFrame) -> DataFrame:
         """Baskets recomputed from the state for the given taxa."""
@@ -76,10 +104,10 @@ class NightlyBaskets:
     def run(self, max_commits: int | None = None) -> DataFrame:
         """Apply every unapplied batch (or the next ``max_commits`` commits of them)."""
         feed = read_occurrences(self.spark, self.tables_dir).withColumn("load_date", F.to_date("loaded_at"))
-        rows = {r["load_date"]: r["count"] for r in feed.groupBy("load_date").count().collect()}
         current = self._current()
         applied = current[0] if current else {}
-        todo = sorted(d for d, n in rows.items() if n != applied.get(d))
+        rows = unapplied_dates(feed, applied)
+        todo = [dt.date.fromisoformat(d) for d in rows]
         commits = _commits(todo, self.dates_per_commit)
         for commit in commits if max_commits is None else commits[:max_commits]:
             batch = feed.where(F.col("load_date").isin(commit)).select(
@@ -108,9 +136,9 @@ class NightlyBaskets:
                 written = self.spark.read.schema(BASKETS_SCHEMA).parquet(baskets_path)
                 self.on_commit(current and current[2], baskets_path, old_baskets.join(touched, "taxon_id", "left_semi"),
                                written.join(touched, "taxon_id", "left_semi"), written)
-            applied |= {d: rows[d] for d in commit}
+            applied |= {d.isoformat(): rows[d.isoformat()] for d in commit}
             write_text_file(self.spark, f"{self.base}/_progress", json.dumps(
-                {"applied": {d.isoformat(): n for d, n in applied.items()}, "state": state_path, "baskets": baskets_path}))
+                {"applied": applied, "state": state_path, "baskets": baskets_path}))
         current = self._current()
         if current is None:
             return self.spark.createDataFrame([], BASKETS_SCHEMA)

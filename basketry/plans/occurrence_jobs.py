@@ -21,6 +21,8 @@ from ..sources.occurrences import (current_records, cutoff, distinct_versions, k
                                    taxon_baskets, wall_time, with_region)
 from ..sources.tables import read_table
 from ..sources.territories import small_domain
+from ..streaming.feed import job_folder
+from .batch_jobs import merge_current_records
 from .mining_jobs import CONFIDENCE, recommend
 
 OLD_SNAPSHOT = "2026-01-01 00:00:00"
@@ -28,14 +30,11 @@ OLD_SNAPSHOT = "2026-01-01 00:00:00"
 
 def occurrence_latest_versions_job(spark: SparkSession, tables_dir: str,
                                    out_dir: str | None = None) -> DataFrame:
-    """The current version of every record not withdrawn, published as a state table."""
-    cur = current_records(read_occurrences(spark, tables_dir))
-    state = cur.where(F.col("status") != "deleted").select(
+    """The current version of every record not withdrawn, merged into a table that is kept."""
+    cur = merge_current_records(spark, tables_dir, out_dir or job_folder(spark, "occurrence_state", tables_dir))
+    return cur.where(F.col("status") != "deleted").select(
         "occ_id", "taxon_id", "taxon_name", "region_code", "observed_at", "loaded_at",
         "status", "source")
-    base = out_dir or f"{output_root(spark).rstrip('/')}/occurrence_state"
-    publish_table(state, base, "current")
-    return state
 
 
 def occurrence_baskets_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from ..operators.ranking import top_n_per_group
 from ..operators.sketches import bin_minhash, sketch_similarity
 from ..operators.vectors import (both_directions, entity_sizes, incidence, membership,
                                  domain_pairs, pair_overlaps, squared_distances)
-from ..session import fresh_output, materialize
+from ..session import fresh_output, materialize, output_root, table_path
+from ..sinks import build_once, table_version
 from ..sources.checklists import read_baskets
 from ..sources.tables import read_table
 from ..sources.territories import small_domain
@@ -31,9 +32,15 @@ MAX_ITER = 100
 
 
 def territory_vectors(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, int]:
-    """The incidence ``code, pos, feature`` (checkpointed), the domain and its size."""
+    """The incidence ``code, pos, feature``, the domain and its size.
+
+    The incidence is published once for each state of the tables, and all jobs over
+    territory vectors read it from there.
+    """
     dom, n = small_domain(spark, tables_dir)
-    inc = materialize(incidence(read_baskets(spark, tables_dir), dom))
+    version = table_version(spark, *[table_path(tables_dir, t) for t in ("basket_lines", "territories")])
+    inc = build_once(spark, f"{output_root(spark).rstrip('/')}/territory_vectors", version,
+                     lambda: incidence(read_baskets(spark, tables_dir), dom))
     return inc, dom, n
 
 

@@ -8,7 +8,9 @@ input publishes a new version with identical content.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,3 +70,22 @@ def read_published(spark: SparkSession, base: str, name: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no published version of {name} under {base}")
     return spark.read.parquet(f"{base.rstrip('/')}/{name}/v={version}")
+
+
+def table_version(spark: SparkSession, *paths: str) -> str:
+    """A digest of names, sizes and modification times of all files at ``paths``: it changes
+    whenever a table does."""
+    files = []
+    for path in paths:
+        fs, hpath, _ = _fs(spark, path)
+        files += [(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(hpath)]
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
+
+def build_once(spark: SparkSession, base: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The published table ``name`` under ``base``, built and published if there is none yet."""
+    try:
+        return read_published(spark, base, name)
+    except FileNotFoundError:
+        publish_table(build(), base, name)
+        return read_published(spark, base, name)

@@ -12,6 +12,7 @@ from basketry.plans import batch_jobs as B
 from basketry.plans import checklist_jobs as C
 from basketry.plans import mining_jobs as M
 from basketry.plans import occurrence_jobs as O
+from basketry.plans import territory_jobs as T
 from basketry.plans.oracles import BASKETS_WITH_UPDATE_TIME_SQL
 from basketry.sinks import read_published
 
@@ -43,6 +44,28 @@ def test_rows_that_arrive_late_for_an_applied_date_count(spark, data_root):
     assert rows_of_spark(got.select("taxon_id", "items", "records")) == rows_of_spark(want.select("taxon_id", "items", "records"))
 
 
+def test_current_records_are_merged_as_the_feed_grows(spark, data_root):
+    whole = spark.read.parquet(os.path.join(data_root, "odd", "occurrences.parquet"))
+    tables, base = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for part in range(3):
+        whole.where(F.pmod(F.xxhash64("occ_id", "loaded_at"), F.lit(3)) == part).write.mode("append").parquet(f"{tables}/occurrences.parquet")
+        got = O.occurrence_latest_versions_job(spark, tables, out_dir=base)
+    want = O.occurrence_latest_versions_job(spark, os.path.join(data_root, "odd"), out_dir=tempfile.mkdtemp(prefix="run-"))
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_territory_vectors_follow_their_tables(spark, data_root):
+    tables = tempfile.mkdtemp(prefix="run-")
+    os.symlink(os.path.join(data_root, "odd", "territories.parquet"), f"{tables}/territories.parquet")
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "basket_lines.parquet"))
+    sizes = []
+    for part in range(2):
+        lines.where(F.pmod("line_no", F.lit(2)) == part).write.mode("append").parquet(f"{tables}/basket_lines.parquet")
+        sizes.append(T.entity_vectors_job(spark, tables).count())
+        assert T.entity_vectors_job(spark, tables).count() == sizes[-1]
+    assert sizes[0] < sizes[1] == T.entity_vectors_job(spark, os.path.join(data_root, "odd")).count()
+
+
 def test_refreshed_itemsets_equal_full_mining(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     got = B.incremental_itemset_refresh_job(spark, tables, out_dir=tempfile.mkdtemp(prefix="run-"),
