@@ -12,7 +12,6 @@ from basketry.llm.simhash import drop_near_duplicates
 from basketry.llm.topk import top_k
 from basketry.llm.toxicity import fit_chain, score_documents
 from basketry.llm.url_rules import judge_urls
-from basketry.llm.warc import capture_index
 
 
 @pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
