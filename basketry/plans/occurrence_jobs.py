@@ -16,7 +16,7 @@ from ..operators.vectors import entity_sizes, incidence
 from ..session import materialize, output_root
 from ..sinks import publish_table
 from ..sources.checklists import read_baskets
-from ..sources.occurrences import (current_records, cutoff, distinct_versions, kept_records,
+from ..sources.occurrences import (cutoff, distinct_versions, kept_records,
                                    memberships, memberships_then_and_now, read_occurrences,
                                    taxon_baskets, wall_time, with_region)
 from ..sources.tables import read_table
