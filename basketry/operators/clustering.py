@@ -117,7 +117,7 @@ class KMeansResult:
         raise KeyError(run_id)
 
 
-def _argmin_expr(col: str) -> F.Column:
+def nearest_candidate(col: str) -> F.Column:
     """The candidate with the least ``num/den``, ties to the lowest cluster, exactly.
 
     Distances whose doubles differ by more than a relative 1e-12 are ordered by
@@ -236,7 +236,7 @@ class _Engine:
         Columns: ``run, pos, cluster, num, den, d, prev``.
         """
         best = self.scored(defs, active, prev).select("run", "pos", "prev",
-                                                      _argmin_expr("cands").alias("b"))
+                                                      nearest_candidate("cands").alias("b"))
         return best.select("run", "pos", F.col("b.cluster").alias("cluster"),
                            F.col("b.num").alias("num"), F.col("b.den").alias("den"),
                            F.col("b.d").alias("d"), "prev")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.names import normalize_name
 from ..operators import clustering as K
+from ..operators.bounded_clustering import kmeans_with_bounds
 from ..operators.cooccurrence import pair_counts
 from ..operators.mining import mine_itemsets
 from ..operators.numbering import dense_index
@@ -281,7 +282,7 @@ def taxon_kmeans_job(spark: SparkSession, tables_dir: str, k: int = 8, seed: int
                      max_iter: int = 30) -> DataFrame:
     """Seeded k-means of taxa by territory set: the cluster of every taxon."""
     inc, ids, n = taxon_vectors(spark, tables_dir)
-    res = K.kmeans(inc, n, [K.Run(0, k, seed, max_iter)])
+    res = kmeans_with_bounds(inc, n, K.Run(0, k, seed, max_iter))
     return res.assignments.join(ids, "pos").select("taxon_id", "cluster")
 
 

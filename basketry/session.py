@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +72,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def fixed_plans(spark: SparkSession) -> Iterator[None]:
+    """Plan the statements inside without adaptive execution, so that what they checkpoint
+    records how it is partitioned; the session's setting is restored afterwards."""
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def materialize_partitioned(df: DataFrame, partitions: int, *cols: str) -> DataFrame:
     """Checkpoint ``df`` hash-partitioned and sorted by ``cols``, keeping both known.
 
@@ -79,17 +97,8 @@ def materialize_partitioned(df: DataFrame, partitions: int, *cols: str) -> DataF
     adaptive execution lets the checkpoint record the hash partitioning, and joins
     and aggregations keyed by ``cols`` then reuse it without an exchange.
     """
-    spark = df.sparkSession
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
+    with fixed_plans(df.sparkSession):
         return materialize(df.repartition(partitions, *cols).sortWithinPartitions(*cols))
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
 
 
 def broadcast_if_small(df: DataFrame, rows: int | None = None,
