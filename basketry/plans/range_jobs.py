@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from ..operators.linkage import groups_by_level, spanning_tree
 from ..operators.vectors import squared_distances
 from ..session import broadcast_if_small, materialize
-from ..sources.occurrences import kept_records
+from ..sinks import publish_table
+from ..sources.occurrences import cutoff, kept_records, memberships_then_and_now
 from ..sources.territories import read_territories, small_domain
+from ..streaming.feed import job_folder
 from .territory_jobs import overlaps, territory_vectors
 
 EARTH_KM = 6371.0
+# Unit in which shares of taxa are summed: whole numbers add up alike in any order.
+_SHARE = 10**9
 
 
 def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
@@ -99,3 +103,55 @@ def territory_tree_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     tree = spanning_tree(materialize(pairs), [r.code for r in dom.select("code").collect()])
     rows = [(members, len(members), level) for members, level in groups_by_level(tree)]
     return spark.createDataFrame(rows, "members array<string>, size bigint, dist2 bigint")
+
+
+def likely_additions(ranges: DataFrame, codes: DataFrame, n: int) -> DataFrame:
+    """For every distinct ``range`` (sorted, without repeats) of ``ranges``, up to ``n`` codes outside it.
+
+    ``likely`` has those whose taxa overlap most with the range: each territory of the range
+    adds the share of its taxa that the other one holds too.  ``common`` has those that lie in
+    most ranges.  Ties, and places left over, go to the more common code, then by code.
+    A range is no larger than ``codes`` (code), of which one row each is kept here.
+    """
+    patterns = materialize(ranges.groupBy("range").agg(F.count(F.lit(1)).alias("taxa")))
+    both = materialize(
+        patterns.select("range", "taxa", F.explode("range").alias("held"))
+        .select("taxa", "held", F.explode("range").alias("code"))
+        .groupBy("held", "code").agg(F.sum("taxa").alias("shared")))
+    sizes = both.where("held = code").select("held", F.col("shared").alias("size"))
+    counted = codes.select("code").distinct().join(sizes.withColumnRenamed("held", "code"), "code", "left")
+    common = [r.code for r in counted.orderBy(F.desc_nulls_last("size"), "code").collect()]
+    places = ranges.sparkSession.createDataFrame(list(enumerate(common)), "place int, code string")
+    shares = both.where("held <> code").join(sizes, "held").join(places, "code").select(
+        "held", "place", "code", F.floor(F.lit(_SHARE) * F.col("shared") / F.col("size")).alias("share"))
+    scores = (patterns.select("range", F.explode("range").alias("held")).join(broadcast_if_small(shares), "held")
+              .where(~F.array_contains("range", F.col("code")))
+              .groupBy("range", "place", "code").agg(F.sum("share").alias("score")))
+    best = scores.groupBy("range").agg(
+        F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("order"), "place", "code")))["code"].alias("scored"))
+    rest = F.array_except(F.array(*map(F.lit, common)).cast("array<string>"), "range")
+    scored = F.coalesce("scored", F.array().cast("array<string>"))
+    return patterns.select("range").join(best, "range", "left").select(
+        "range", F.slice(F.concat(scored, F.array_except(rest, scored)), 1, n).alias("likely"),
+        F.slice(rest, 1, n).alias("common"))
+
+
+def taxon_range_prediction_job(spark: SparkSession, tables_dir: str, learn_until: str = "2026-01-01 00:00:00",
+                               n: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The ``n`` territories where each taxon is likeliest still to be found, learnt from the
+    records loaded before ``learn_until``.
+
+    How many of them were confirmed by today, and how many of the ``n`` most common
+    territories, is published as table ``hits`` in the job's folder.
+    """
+    places = memberships_then_and_now(spark, tables_dir, cutoff(learn_until))
+    taxa = materialize(places.groupBy("taxon_id").agg(
+        F.array_sort(F.collect_set(F.when(F.col("was"), F.col("region")))).alias("range"),
+        F.collect_set(F.when(F.col("now"), F.col("region"))).alias("today")).where(F.size("range") > 0))
+    dom, _ = small_domain(spark, tables_dir)
+    found = materialize(taxa.join(likely_additions(taxa, dom, n), "range"))
+    hits = [F.coalesce(F.sum(F.size(F.array_intersect(c, "today"))), F.lit(0)).alias(c) for c in ("likely", "common")]
+    publish_table(found.agg(F.count(F.lit(1)).alias("taxa"), *hits),
+                  out_dir or job_folder(spark, "range_prediction", tables_dir), "hits")
+    return found.select("taxon_id", F.posexplode("likely").alias("rank", "region")).withColumn(
+        "rank", F.col("rank") + 1)
