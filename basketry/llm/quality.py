@@ -1,9 +1,9 @@
 """Document quality by hierarchical empirical Bayes.
 
 A linear classifier on how a text is written gives each document its own evidence.  The
-sites a document comes from, and the sections of those sites, give it a prior: the mean
-classifier probability of all their documents, shrunk towards the level above by as much
-as the spread between sites warrants.  A large site speaks for itself; a site with a
+site a document comes from, and its section of that site, give it a prior: the mean
+classifier probability of all their other documents, shrunk towards the level above by as
+much as the spread between sites warrants.  A large site speaks for itself; a site with a
 handful of documents is judged almost like the corpus as a whole.
 """
 
@@ -52,12 +52,16 @@ def style(text: str | None) -> list[float]:
 
 @dataclass
 class QualityModel:
-    """Weights of the classifier, its base rate, and the priors of all sections."""
+    """Weights of the classifier, its base rate, what is known of all sections and their sites,
+    the rate of the whole corpus, and how much sites and sections differ."""
 
     weights: np.ndarray
     intercept: float
     base_rate: float
-    priors: DataFrame | None = None
+    sections: DataFrame | None = None
+    overall: float = 0.5
+    site_spread: float = 1e-6
+    section_spread: float = 1e-6
 
 
 def _logit(p: Column) -> Column:
@@ -65,6 +69,10 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
+def _chance(evidence: str) -> Column:
+    return 1 / (1 + F.exp(-F.col(evidence)))
+
+
 def _score(text: str, model: QualityModel) -> Column:
     """The classifier's log-odds that a text is good, within the range one text can tell."""
     weights, intercept = model.weights, model.intercept
@@ -98,16 +106,20 @@ def _fit_classifier(docs: DataFrame, labels: DataFrame, sample: int) -> QualityM
     return QualityModel(fitted.coefficients.toArray(), fitted.intercept, good / (good + bad))
 
 
-def _shrunk(groups: DataFrame, total: str, count: str, prior: Column) -> Column:
-    """Posterior mean of each group's rate under a Beta prior around ``prior``, whose
-    strength comes from how much the rates of all groups differ (method of moments)."""
+def _spread(groups: DataFrame, total: str, count: str, prior: Column) -> float:
+    """How much the rates of the groups differ from ``prior`` beyond chance (method of moments)."""
     rate = F.col(total) / F.col(count)
     spread, noise = groups.agg(
         F.sum(F.col(count) * (rate - prior) ** 2) / F.sum(count),
         F.sum(prior * (1 - prior)) / F.sum(count)).first()
-    between = max((spread or 0.0) - (noise or 0.0), 1e-6)
-    strength = F.greatest(prior * (1 - prior) / between - 1, F.lit(1.0))
-    return (F.col(total) + strength * prior) / (F.col(count) + strength)
+    return max((spread or 0.0) - (noise or 0.0), 1e-6)
+
+
+def _shrunk(total: Column, count: Column, prior: Column, spread: float) -> Column:
+    """Posterior mean of a group's rate under a Beta prior around ``prior``, which is the
+    stronger the less the groups differ."""
+    strength = F.greatest(prior * (1 - prior) / spread - 1, F.lit(1.0))
+    return (total + strength * prior) / (count + strength)
 
 
 def _places(site: str, section: str) -> list[Column]:
@@ -119,34 +131,40 @@ def _places(site: str, section: str) -> list[Column]:
 def fit_quality(docs: DataFrame, labels: DataFrame, site: str = "source", section: str = "lang",
                 sample: int = TRAINING_SAMPLE) -> QualityModel:
     """Fit the classifier on at most ``sample`` rows of ``labels`` (doc_id, quality 0 or 1)
-    and the priors on all of ``docs``.
+    and the rates of sites and sections on all of ``docs``.
 
     Without labels of both kinds no text tells anything, and all documents stay.
     """
     model = _fit_classifier(small_batches(docs), labels, sample)
-    chance = 1 / (1 + F.exp(-F.col("evidence")))
     sections = materialize(
         docs.select(*_places(site, section), _score("text", model).alias("evidence"))
-        .groupBy("site", "section").agg(F.sum(chance).alias("total"), F.count(F.lit(1)).cast("double").alias("count")))
+        .groupBy("site", "section").agg(F.sum(_chance("evidence")).alias("total"), F.count(F.lit(1)).cast("double").alias("count")))
     overall = sections.agg(F.sum("total") / F.sum("count")).first()[0]
-    overall = F.lit(0.5 if overall is None else overall)
+    model.overall = 0.5 if overall is None else overall
     sites = sections.groupBy("site").agg(F.sum("total").alias("site_total"), F.sum("count").alias("site_count"))
-    sites = sites.select("site", _shrunk(sites, "site_total", "site_count", overall).alias("site_prior"))
-    joined = sections.join(sites, "site")
-    model.priors = materialize(joined.select(
-        "section", "site_prior", _shrunk(joined, "total", "count", F.col("site_prior")).alias("prior")))
+    model.site_spread = _spread(sites, "site_total", "site_count", F.lit(model.overall))
+    model.sections = materialize(sections.join(sites, "site").drop("site"))
+    site_rate = _shrunk(F.col("site_total"), F.col("site_count"), F.lit(model.overall), model.site_spread)
+    model.section_spread = _spread(model.sections, "total", "count", site_rate)
     return model
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, site: str = "source", section: str = "lang") -> DataFrame:
-    """A row per row of ``docs``: the row as ``doc``, the classifier's ``evidence``, the priors
-    of its site and section, and ``quality``, the probability that it is good given all."""
+    """A row per row of ``docs``, the documents that ``model`` was fitted on: the row as ``doc``,
+    the classifier's ``evidence``, the priors that the other documents of its site and section
+    give it, and ``quality``, the probability that it is good given all."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                        _places(site, section)[1], _score("text", model).alias("evidence"))
-    odds = F.col("evidence") - _logit(F.lit(model.base_rate)) + _logit(F.col("prior"))
-    return rows.join(broadcast_if_small(model.priors), "section").select(
-        "doc", "evidence", "site_prior", F.col("prior").alias("section_prior"),
-        (1 / (1 + F.exp(-odds))).alias("quality"))
+
+    def others(total: str, count: str, prior: Column, spread: float) -> Column:
+        rest = F.greatest(F.col(total) - _chance("evidence"), F.lit(0.0))
+        return _shrunk(rest, F.col(count) - 1, prior, spread)
+
+    judged = (rows.join(broadcast_if_small(model.sections), "section")
+              .withColumn("site_prior", others("site_total", "site_count", F.lit(model.overall), model.site_spread))
+              .withColumn("section_prior", others("total", "count", F.col("site_prior"), model.section_spread)))
+    odds = F.col("evidence") - _logit(F.lit(model.base_rate)) + _logit(F.col("section_prior"))
+    return judged.select("doc", "evidence", "site_prior", "section_prior", (1 / (1 + F.exp(-odds))).alias("quality"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5, **places) -> DataFrame:
