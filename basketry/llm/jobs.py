@@ -91,7 +91,7 @@ def page_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages and list the captures that the archives hold."""
     return archive_pages(_table(spark, tables_dir, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured",
-        "range", "place")
+        "archive", "offset", "range", "place")
 
 
 def repeated_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 import bisect
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +30,9 @@ _RANGE = 50_000
 _SAMPLE = 10_000
 _END = "\r\n\r\n"
 _ENTRY = ("url_key string, captured string, page_id long, payload_bytes long, payload_digest string, "
-          "record_type string, refers_to long")
-_FIELDS = ["url_key", "captured", "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+          "record_type string, refers_to long, archive string, offset long")
+_FIELDS = [field.split()[0] for field in _ENTRY.split(", ")]
+_TYPES = [pa.string() if field.endswith("string") else pa.int64() for field in _ENTRY.split(", ")]
 
 
 def _header(name: str, value: Column) -> Column:
@@ -85,13 +88,13 @@ def url_key(url: str) -> str:
     return ",".join(reversed(rest[:end].lower().split("."))) + ")" + rest[end:]
 
 
-def _records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and blocks of the records in a stream cut at every double line end.
+def _records(pieces: Iterator[bytes]) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """Offsets, header fields and blocks of the records in an archive cut at every double line end.
 
     Payloads may hold or end with line ends themselves, so cuts can fall within a block or
     into the end of a record; only the lengths in the headers count.
     """
-    end, left = _END.encode(), b""
+    end, left, taken = _END.encode(), b"", 0
     while True:
         left = left.lstrip(b"\r\n")
         while end not in left:
@@ -101,6 +104,8 @@ def _records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
                     raise ValueError("an archive ends within a record")
                 return
             left = (left + piece + end).lstrip(b"\r\n")
+            taken += len(piece) + len(end)
+        offset = taken - len(left)
         head, _, left = left.partition(end)
         lines = head.decode("utf-8", "replace").split("\r\n")
         fields = {k.lower(): v for k, _, v in (line.partition(": ") for line in lines[1:])}
@@ -108,24 +113,32 @@ def _records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
         while have < size:
             parts += [next(pieces), end]
             have += len(parts[-2]) + len(end)
+            taken += len(parts[-2]) + len(end)
         block = b"".join(parts)
-        yield fields, block[:size]
+        yield offset, fields, block[:size]
         left = block[size:]
 
 
+def _archives(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, dict[str, str], bytes]]:
+    """Archive, offset, header fields and block of every record in the archives read."""
+    pieces = (piece for batch in batches for piece in zip(batch["archive"].to_pylist(), batch["value"].to_pylist()))
+    for archive, own in groupby(pieces, itemgetter(0)):
+        for record in _records(map(itemgetter(1), own)):
+            yield archive, *record
+
+
 def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def page(field: str | None) -> int | None:
         number = (field or "").removeprefix("<urn:x-page:").removesuffix(">")
         return int(number) if number else None
 
     def flush() -> pa.RecordBatch:
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)]
         rows.clear()
         return pa.RecordBatch.from_arrays(columns, names=_FIELDS)
 
-    types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
     rows: list[tuple] = []
-    for fields, block in _records(x for batch in batches for x in batch["value"].to_pylist()):
+    for archive, offset, fields, block in _archives(batches):
         http, _, payload = block.partition(_END.encode())
         kind = fields["warc-type"]
         if kind == "revisit":
@@ -134,18 +147,49 @@ def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         else:
             size, digest = len(payload), hashlib.sha256(payload).hexdigest()
         rows.append((url_key(fields["warc-target-uri"]), fields["warc-date"], page(fields["warc-record-id"]),
-                     size, digest, kind, page(fields.get("warc-refers-to"))))
+                     size, digest, kind, page(fields.get("warc-refers-to")), archive, offset))
         if len(rows) >= 5000:
             yield flush()
     if rows:
         yield flush()
 
 
+def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for archive, offset, fields, block in _archives(batches):
+        if fields["warc-type"] == "response":
+            columns = [[archive], [offset], [block.partition(_END.encode())[2]]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.binary()))],
+                names=["archive", "offset", "payload"])
+
+
+def _pieces(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """What stands between double line ends, and the name of its archive.  Compressed archives
+    are read whole, each by one task and in order."""
+    pieces = spark.read.option("lineSep", _END).text(folder)
+    return small_batches(pieces).select(F.col("_metadata.file_name").alias("archive"), F.col("value").cast("binary"))
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the archives in ``folder``, in file order; a response's size and
-    digest are taken from the payload read, a revisit's from its header."""
-    pieces = spark.read.option("lineSep", _END).text(folder).select(F.col("value").cast("binary"))
-    return small_batches(pieces).mapInArrow(_captures, _ENTRY)
+    digest are taken from the payload read, a revisit's from its header.
+
+    ``archive`` names the file and ``offset`` the record's first byte in its uncompressed content.
+    """
+    return _pieces(spark, folder).mapInArrow(_captures, _ENTRY)
+
+
+def fetch_payloads(spark: SparkSession, folder: str, captures: DataFrame) -> DataFrame:
+    """``archive, offset, payload`` of those ``captures`` (archive, offset) that are responses.
+
+    Only archives that hold one of them are read.  A revisit has no payload of its own: ask
+    for the capture of the page it refers to.
+    """
+    wanted = materialize(captures.select("archive", "offset").distinct())
+    names = [r.archive for r in wanted.select("archive").distinct().collect()]
+    found = _pieces(spark, [f"{folder}/{name}" for name in names] or folder).mapInArrow(
+        _payloads, "archive string, offset long, payload binary")
+    return found.join(broadcast_if_small(wanted), ["archive", "offset"], "left_semi")
 
 
 def _order(row: dict) -> tuple:
@@ -191,8 +235,7 @@ def _merge_range(pieces: pa.Table) -> pa.Table:
         __hash__ = None
 
     merged = [x[1] for x in merge_runs([map(Item, read(r)) for r in pieces["run"].to_pylist()])]
-    types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-    columns = [pa.array(c, t) for c, t in zip(zip(*merged), types)]
+    columns = [pa.array(c, t) for c, t in zip(zip(*merged), _TYPES)]
     number = pieces["range"][0].as_py()
     return pa.table([*columns, pa.array([number] * len(merged), pa.int64()), pa.array(range(len(merged)), pa.int64())],
                     names=[*_FIELDS, "range", "place"])
