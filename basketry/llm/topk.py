@@ -16,18 +16,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.llm.common import shuffle_partitions
 from basketry.session import materialize
 
-# Vectors and queries of one block pair, and bins that a range is divided into.
+# Components of a block of vectors and of a block of queries, on average, at most.
+VECTOR_BLOCK = 1 << 22
+QUERY_BLOCK = 1 << 20
+# Vectors that are worth a task of their own while there are idle ones.
 VECTORS = 8192
-QUERIES = 1024
+# Bins that a range is divided into, and scores computed at a time.
 _BINS = 1024
-_PIECE = 256
+_PIECE = 1 << 21
 _EXACT = 2**53
 # Scores stay within this, so that sums of them fit 64 bits.
 _LARGEST = 2.0**60
 
 
+def _pack(whole: np.ndarray) -> bytes:
+    """The numbers in as few bytes each as hold them: 1, 2, 4 or 8."""
+    most = np.abs(whole).max(initial=0)
+    return whole.astype(next(t for t in ("i1", "i2", "i4", "i8") if most <= np.iinfo(t).max)).tobytes()
+
+
 def _quantise(scale: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -37,7 +47,7 @@ def _quantise(scale: float):
                 usable = vector is not None and np.isfinite(x).all()
                 most = np.floor(np.sqrt(_LARGEST / max(len(x), 1)))
                 whole = np.clip(np.floor(scale * x), -most, most).astype(np.int64) if usable else None
-                packed.append(whole.tobytes() if usable else None)
+                packed.append(_pack(whole) if usable else None)
                 dims.append(len(whole) if usable else None)
                 norms.append(float(np.sqrt((whole.astype(np.float64) ** 2).sum())) if usable else None)
             yield pa.RecordBatch.from_arrays(
@@ -47,7 +57,13 @@ def _quantise(scale: float):
 
 
 def _matrix(column: pa.ChunkedArray, dim: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.int64).reshape(len(column), dim)
+    packed = column.to_pylist()
+    out = np.zeros((len(packed), dim), np.int64)
+    widths = np.array([len(p) // max(dim, 1) for p in packed], np.int64)
+    for width in np.unique(widths[widths > 0]):
+        own = np.flatnonzero(widths == width)
+        out[own] = np.frombuffer(b"".join(packed[i] for i in own), f"i{width}").reshape(len(own), dim)
+    return out
 
 
 def _scores(queries: pa.Table, vectors: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
@@ -58,8 +74,9 @@ def _scores(queries: pa.Table, vectors: pa.Table) -> Iterator[tuple[slice, np.nd
     if bound < _EXACT:  # doubles hold every sum exactly
         q, v = q.astype(np.float64), v.astype(np.float64)
     own, rows = queries["row"].to_numpy(), vectors["row"].to_numpy()
-    for at in range(0, len(q), _PIECE):
-        part = slice(at, at + _PIECE)
+    step = max(1, _PIECE // max(len(v), 1))
+    for at in range(0, len(q), step):
+        part = slice(at, at + step)
         scores = (q[part] @ v.T).astype(np.int64)
         scores[own[part, None] == rows] = np.iinfo(np.int64).min
         yield part, scores
@@ -123,10 +140,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: float = 256.0) ->
                        F.monotonically_increasing_id().alias("row"))
         .mapInArrow(_quantise(scale), "vec_id long, row long, dim int, norm double, vector binary")
         .where("vector IS NOT NULL"))
-    total, longest = known.agg(F.count(F.lit(1)), F.max("norm")).first()
-    lanes = total // VECTORS + 1
+    total, longest, dims = known.agg(F.count(F.lit(1)), F.max("norm"), F.max("dim")).first()
+    # Every vector meets every block of queries and every query every lane of vectors, so few
+    # large ones cost the least to exchange.
+    lanes = max(total * (dims or 0) // VECTOR_BLOCK, min(total // VECTORS, shuffle_partitions(vectors))) + 1
     queries = known.where(is_query)
-    blocks = queries.count() // QUERIES + 1
+    blocks = queries.count() * (dims or 0) // QUERY_BLOCK + 1
     reach = F.ceil(F.col("norm") * (longest or 0.0) * (1 + 1e-9)) + 1
     ranges = queries.select("row", (-reach).cast("long").alias("low"),
                             (2 * reach + 1).cast("long").alias("span"),

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -143,7 +144,8 @@ def test_permutation():
 
 
 def test_top_k(spark, monkeypatch):
-    monkeypatch.setattr(topk, "VECTORS", 40)
+    monkeypatch.setattr(topk, "VECTOR_BLOCK", 100)
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 4)
     rows = [(i, [0.5, float(i % 7), -i / 3]) for i in range(120)] + [(200, None), (250, [None, 1.0, 2.0]), (300, [float("nan")] * 3)]
     whole = {i: [int(np.floor(256 * x)) for x in v] for i, v in rows[:120]}
     expected = []
@@ -155,6 +157,14 @@ def test_top_k(spark, monkeypatch):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_vectors_are_packed_in_as_few_bytes_as_hold_them():
+    rows = [[0, -127], [128, 1], [-32768, 0], [2**31, 5], [-(2**40), 3]]
+    packed = [topk._pack(np.array(r)) for r in rows]
+    assert [len(p) for p in packed] == [2, 4, 8, 16, 16]
+    assert topk._matrix(pa.chunked_array([packed]), 2).tolist() == rows
+    assert topk._matrix(pa.chunked_array([[b"", b""]]), 0).shape == (2, 0)
+
+
 def test_loser_tree():
     draw = random.Random(3)
     for size in (0, 1, 2, 5, 8):
