@@ -1,8 +1,8 @@
 """Frequent item sets, association rules and rule measures.
 
-Frequent item sets come from MLlib's parallel FP-growth, which partitions
-conditional transactions by item group and never materialises candidate sets.
-An item set is frequent when its basket count is at least ``ceil(s * N)`` computed
+Frequent item sets are mined within blocks of baskets, each asking for its share of the
+support.  A set that is frequent overall is so in at least one block; those that some block
+left out are counted once more in all of them.  An item set is frequent when its basket count is at least ``ceil(s * N)`` computed
 in doubles, N counting every basket including empty ones.
 
 Rules are derived from the item sets with DataFrame joins rather than MLlib's
@@ -16,13 +16,18 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import broadcast_if_small, materialize
 from ..sources.checklists import mining_items
+from .basket_blocks import basket_blocks, count_in_blocks, frequent_by_block
+
+# A block has about so many baskets, and a set must be in at least so many of them to be frequent
+# there: in smaller shares, chance would make many sets frequent that are not so overall.
+BLOCK_BASKETS = 1 << 18
+BLOCK_LEAST = 1000
 
 ITEMSET_SCHEMA = T.StructType([
     T.StructField("items", T.ArrayType(T.StringType())),
@@ -140,15 +145,35 @@ def mine_itemsets(baskets: DataFrame, min_support: float, items_col: str = "item
     spark = baskets.sparkSession
     tx = (baskets.where(F.col(items_col).isNotNull())
           .select(mining_items(F.col(items_col)).alias("items")))
-    n = tx.count() if n_baskets is None else n_baskets
-    if n == 0:
+    # A null added to every basket counts the baskets themselves.
+    counts = materialize(tx.select(F.explode(F.array_append("items", F.lit(None))).alias("item")).groupBy("item").count())
+    total = sum(r["count"] for r in counts.where("item IS NULL").collect())
+    n = total if n_baskets is None else n_baskets
+    least = min_count(min_support, n)
+    # There are at most the average basket size divided by the support of them.
+    items = sorted(r["item"] for r in counts.where(F.col("item").isNotNull() & (F.col("count") >= least)).collect())
+    if not items:
         empty = spark.createDataFrame([], ITEMSET_SCHEMA)
-        return Mined(empty.withColumn("size", F.size("items")), 0, float(min_support))
-    model = FPGrowth(itemsCol="items", minSupport=float(min_support)).fit(tx)
-    itemsets = model.freqItemsets.select(
-        F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
-    itemsets = materialize(itemsets.withColumn("size", F.size("items")))
-    return Mined(itemsets, n, float(min_support))
+        return Mined(empty.withColumn("size", F.size("items")), n, float(min_support))
+    itemsets = _mine_blocks(tx, items, least, total)
+    return Mined(materialize(itemsets.withColumn("size", F.size("items"))), n, float(min_support))
+
+
+def _mine_blocks(tx: DataFrame, items: list[str], least: int, total: int) -> DataFrame:
+    """``items, freq`` of the sets of the frequent ``items`` that at least ``least`` of the ``total`` baskets hold."""
+    n_blocks = max(1, min(total // BLOCK_BASKETS, least // BLOCK_LEAST))
+    blocks = basket_blocks(tx, items, n_blocks)
+    if n_blocks == 1:
+        return frequent_by_block(blocks, items, least, total).select("items", "freq")
+    blocks = materialize(blocks)
+    found = materialize(frequent_by_block(blocks, items, least, total).groupBy("items").agg(
+        F.sum("freq").alias("freq"), F.count(F.lit(1)).alias("blocks"), F.sum(F.col("least") - 1).alias("below")))
+    # A block that left a set out has fewer baskets with it than it asks for.
+    below = sum(-(-least * r["n"] // total) - 1 for r in blocks.select("n").collect())
+    everywhere = F.col("blocks") == n_blocks
+    unsure = found.where(~everywhere & (F.col("freq") + below - F.col("below") >= least))
+    counted = count_in_blocks(blocks, items, unsure.select("items")).groupBy("items").agg(F.sum("freq").alias("freq"))
+    return found.where(everywhere).select("items", "freq").unionByName(counted).where(F.col("freq") >= least)
 
 
 def item_frequencies(baskets: DataFrame, items_col: str = "items") -> DataFrame:

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from basketry.operators import mining
 from basketry.plans import mining_jobs as M
 
 from . import brute
@@ -136,3 +137,15 @@ def test_sampled_itemsets_bounds(spark, mined):
     for items, est in got.items():
         true = low.get(frozenset(items), 0) / n
         assert true >= 0.09 and abs(est - true) <= 0.01
+
+
+def test_many_blocks_of_baskets(spark, monkeypatch):
+    """Sets that are frequent overall are found and counted in full, also where some blocks lack them."""
+    monkeypatch.setattr(mining, "BLOCK_BASKETS", 40)
+    monkeypatch.setattr(mining, "BLOCK_LEAST", 2)
+    baskets = [[c for j, c in enumerate("abcdefg") if (i * (j + 3) + i // 7) % (j + 2) == 0] for i in range(500)]
+    rows = spark.createDataFrame([(b + b[:1] + [None],) for b in baskets] + [(None,)], "items array<string>")
+    mined = mining.mine_itemsets(rows, 0.06)
+    got = {tuple(r["items"]): r["freq"] for r in mined.itemsets.collect()}
+    assert mined.n_baskets == 500
+    assert got == {tuple(sorted(k)): v for k, v in brute.frequent([set(b) for b in baskets], 0.06).items()}
