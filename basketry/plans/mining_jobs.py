@@ -149,19 +149,23 @@ def top_rules_by_lift_job(spark: SparkSession, tables_dir: str, n: int = 20) ->
 def recommend(baskets: DataFrame, rules: DataFrame, key: list[str]) -> DataFrame:
     """Items predicted for each basket by rules whose antecedent it holds and consequent it lacks.
 
-    A rule can only fire on a basket holding its antecedent's first item, so the
-    baskets' (item, basket) rows are equi-joined to the rules on that item, and the
-    full containment test runs on those candidates only.  The rule table is small
-    next to the baskets and is broadcast after a size check.
+    Only items that rules name matter, so the rules are applied once to each distinct list of
+    such items.  A rule can only fire on a list holding its antecedent's first item, so the
+    lists' items are equi-joined to the rules on that item, and the full containment test runs
+    on those candidates only.  Rules and lists are broadcast after a size check.
     """
     slim = rules.select(F.col("antecedent"), F.col("consequent")[0].alias("b"),
                         F.col("antecedent")[0].alias("first"))
-    slim = broadcast_if_small(slim)
-    held = baskets.select(*key, mining_items(F.col("items")).alias("_held"))
-    cand = held.select(*key, "_held", F.explode("_held").alias("first")).join(slim, "first")
+    slim = materialize(slim)
+    named = slim.select(F.explode(F.array_append("antecedent", F.col("b"))).alias("item")).agg(F.collect_set("item")).first()[0]
+    held = baskets.select(*key, F.array_sort(F.array_intersect("items", F.lit(named).cast("array<string>"))).alias("_held"))
+    held = held.where(F.size("_held") > 0)
+    cand = held.select("_held").distinct().select("_held", F.explode("_held").alias("first")).join(broadcast_if_small(slim), "first")
     fired = cand.where((F.size(F.array_except("antecedent", "_held")) == 0)
                        & ~F.array_contains("_held", F.col("b")))
-    return fired.groupBy(*key).agg(F.array_sort(F.collect_set("b")).alias("predicted"))
+    lists = broadcast_if_small(materialize(fired.groupBy("_held").agg(F.collect_set("b").alias("more"))))
+    return held.join(lists, "_held").groupBy(*key).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("more")))).alias("predicted"))
 
 
 def rule_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
