@@ -11,6 +11,11 @@ estimates it; with fewer features than bins the estimate is nearly exact.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import blake2b
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +60,40 @@ def sketch_similarity(sketches: DataFrame, entities: DataFrame) -> DataFrame:
     anys = F.aggregate(both, F.lit(0), lambda acc, s: acc + s["any"])
     return pairs.select("a", "b", F.when(anys > 0, hits.cast("double") / anys).otherwise(0.0)
                         .alias("jaccard_est"))
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    """The finishing step of splitmix64: every bit of a number changes half of the others."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def band_keys(sets: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``sets`` (with non-empty lists ``items``) and one ``key`` per band: a row for each.
+
+    A key stands for ``rows`` MinHash values.  Sets of Jaccard similarity ``j`` share a given
+    band's key with probability ``j ** rows``.
+    """
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = batch.column("items")
+            if not len(held):
+                continue
+            coded = held.flatten().dictionary_encode()
+            base = np.array([int.from_bytes(blake2b(x.encode(), digest_size=8).digest()) for x in coded.dictionary.to_pylist()], np.uint64)
+            item = coded.indices.to_numpy()
+            starts = held.offsets.to_numpy()[:-1] - held.offsets[0].as_py()
+            keys = np.empty((len(held), bands), np.uint64)
+            for band in range(bands):
+                key = np.full(len(held), band, np.uint64)
+                for number in range(band * rows, (band + 1) * rows):
+                    order = _mix(base + _mix(np.array([number + 1], np.uint64)))
+                    key = _mix(key * np.uint64(31) + np.minimum.reduceat(order[item], starts))
+                keys[:, band] = key
+            lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.view(np.int64).ravel())
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "keys"])
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sets.schema)
+    signed = sets.mapInArrow(sign, f"{schema}, keys array<bigint>")
+    return signed.select(*sets.columns, F.explode("keys").alias("key"))

@@ -13,6 +13,7 @@ from ..operators.mining import mine_itemsets
 from ..operators.numbering import dense_index
 from ..operators.ranking import top_n
 from ..operators.seeding import oversampled_seeds
+from ..operators.sketches import band_keys
 from ..operators.vectors import entity_sizes, incidence
 from ..session import materialize, output_root
 from ..sinks import publish_table
@@ -308,7 +309,7 @@ def taxon_kmeans_free_job(spark: SparkSession, tables_dir: str, k: int = 8,
             .select("taxon_id", "cluster"))
 
 
-def similar_taxa_lsh_job(spark: SparkSession, tables_dir: str, bands: int = 16, rows: int = 4,
+def similar_taxa_lsh_job(spark: SparkSession, tables_dir: str, bands: int = 46, rows: int = 8,
                          min_jaccard: float = 0.8) -> DataFrame:
     """Candidate synonyms: pairs of territory sets that are near-duplicates, found by LSH.
 
@@ -316,16 +317,12 @@ def similar_taxa_lsh_job(spark: SparkSession, tables_dir: str, bands: int = 16,
     signatures agree in one of ``bands`` bands of ``rows`` values are compared exactly, and
     every pair at ``min_jaccard`` or more is returned once: ``taxon_id, taxa`` (the class and
     its number of taxa), ``similar_to, similar_taxa, jaccard``.  A class of several taxa is
-    also paired with itself.  At a similarity of 0.8 the defaults miss 2 pairs in 10,000.
+    also paired with itself.  At a similarity of 0.8 the defaults miss 2 pairs in 10,000; of
+    the far more numerous pairs at 0.3 they compare 3 in 1,000.
     """
     classes = materialize(taxon_baskets(kept_records(spark, tables_dir)).groupBy("items").agg(
         F.min("taxon_id").alias("taxon_id"), F.count(F.lit(1)).alias("taxa")))
-    signature = F.transform(F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-                            lambda i: F.array_min(F.transform("items", lambda x: F.xxhash64(i, x))))
-    keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                       lambda b: F.xxhash64(b, F.slice("signature", b * rows + 1, rows)))
-    banded = classes.withColumn("signature", signature).select(
-        "taxon_id", "taxa", "items", F.explode(keys).alias("key"))
+    banded = band_keys(classes.select("taxon_id", "taxa", "items"), bands, rows)
     other = banded.select("key", F.col("taxon_id").alias("similar_to"), F.col("taxa").alias("similar_taxa"),
                           F.col("items").alias("others"))
     common = F.size(F.array_intersect("items", "others"))

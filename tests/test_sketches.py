@@ -6,7 +6,9 @@ import itertools
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from basketry.operators.sketches import band_keys
 from basketry.plans import occurrence_jobs as O
 from basketry.plans import territory_jobs as T
 from basketry.plans.oracles import REGION_JACCARD_ALL_PAIRS_SQL
@@ -70,3 +72,19 @@ def test_lsh_finds_nearly_all_similar_sets(spark, data_root, scale):
     found = {tuple(r)[:4]: r["jaccard"] for r in rows}
     assert len(found) == len(rows) and found.items() <= expected.items()
     assert len(found) >= 0.99 * len(expected)
+
+
+def test_bands_tell_similar_sets_from_others(spark):
+    """Made-up pairs of sets: nearly all at 0.8 share a key, and hardly any at 0.33."""
+    sets = []
+    for i in range(300):
+        words = [f"{i}-{n}" for n in range(12)]
+        sets += [(i, 0, words[:9]), (i, 1, words[1:10]), (i, 2, words[:3] + words[6:9] + [f"x{i}-{n}" for n in range(9)])]
+    keys = band_keys(spark.createDataFrame(sets, "pair int, side int, items array<string>"), 46, 8)
+    shared = {}
+    for row in keys.groupBy("pair", "key").agg(F.collect_set("side").alias("sides")).collect():
+        shared.setdefault(row["pair"], []).append(set(row["sides"]))
+    assert sum(any({0, 1} <= s for s in sides) for sides in shared.values()) >= 297
+    assert sum(any({0, 2} <= s for s in sides) for sides in shared.values()) <= 10
+    # Keys of different pairs never meet.
+    assert keys.select("key").distinct().count() == keys.select("pair", "key").distinct().count()
