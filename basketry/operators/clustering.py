@@ -22,11 +22,12 @@ Several runs (different k or seeds) advance in lockstep: every table carries a
 ``run`` column, a run that stops is set aside with its final state, and the
 number of Spark jobs per pass does not grow with the number of runs.
 
-Plan shape.  When the assignment table is small enough to broadcast (few
-entities, as with territories), the incidence is hash-partitioned by feature;
-the per-centre counts and the per-entity dot products then join and aggregate
-without shuffling the incidence.  With many entities (taxa), the incidence is
-partitioned by entity instead and the small centre-count table is broadcast.
+Plan shape.  With few entities (territories), all a pass needs are the features that
+each two of them share: ``dot`` is the sum of an entity's overlaps with the members of a
+centre, and ``q`` that of the members' own dot products.  The overlaps are counted once,
+and passes don't read the incidence again, however many features there are.  With many
+entities (taxa), the incidence is partitioned by entity, or
+by feature if the assignment table is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import BROADCAST_ROW_LIMIT, materialize, materialize_partitioned
+from .cooccurrence import pair_counts
 
 DEFAULT_MAX_ITER = 100
 _ROWS_PER_PARTITION = 100_000
@@ -134,6 +136,19 @@ def nearest_candidate(col: str) -> F.Column:
         f"IF(x.d < acc.d, x, acc), {exact}))")
 
 
+def few_entities(n_entities: int) -> bool:
+    """Whether a table of all pairs of entities is small enough to broadcast."""
+    return n_entities ** 2 <= BROADCAST_ROW_LIMIT
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Partitions for a table of ``rows`` rows: about 100k rows each, at least
+    the cluster's parallelism, at most the session's shuffle partitions."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor = spark.sparkContext.defaultParallelism
+    return max(1, min(cap, max(floor, math.ceil(rows / _ROWS_PER_PARTITION))))
+
+
 class _Engine:
     def __init__(self, inc: DataFrame, n_entities: int, runs: list[Run]):
         self.spark: SparkSession = inc.sparkSession
@@ -143,12 +158,13 @@ class _Engine:
         self.small_entities = n_entities * max(self.R, 1) <= BROADCAST_ROW_LIMIT
         key = "feature" if self.small_entities else "pos"
         slim = inc.select(F.col("pos").cast("bigint").alias("pos"), "feature").distinct()
-        self.inc = materialize_partitioned(slim, self._partitions(slim.count()), key)
+        self.inc = materialize_partitioned(slim, self._partitions(inc.count()), key)
         self.parts = self._partitions(n_entities * max(self.R, 1))
         sizes = self.inc.groupBy("pos").agg(F.count(F.lit(1)).alias("m"))
         ent = self.spark.range(n_entities).withColumnRenamed("id", "pos")
         self.ent = materialize(ent.join(sizes, "pos", "left").select(
             "pos", F.coalesce("m", F.lit(0)).cast("bigint").alias("m")))
+        self.shared = self._overlaps() if few_entities(n_entities) else None
         if not self.small_entities:
             n_feat = self.inc.select("feature").distinct().count()
             self.broadcast_counts = sum(r.k for r in runs) * n_feat <= BROADCAST_ROW_LIMIT
@@ -156,11 +172,14 @@ class _Engine:
             self.broadcast_counts = False
 
     def _partitions(self, rows: int) -> int:
-        """Partitions for a table of ``rows`` rows: about 100k rows each, at least
-        the cluster's parallelism, at most the session's shuffle partitions."""
-        cap = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        floor = self.spark.sparkContext.defaultParallelism
-        return max(1, min(cap, max(floor, math.ceil(rows / _ROWS_PER_PARTITION))))
+        return partitions_for(self.spark, rows)
+
+    def _overlaps(self) -> DataFrame:
+        """``pos, other, s``: features that two entities share, in both orders and with themselves."""
+        pairs = materialize(pair_counts(self.inc, "feature", "pos"))
+        return materialize(pairs.select(F.col("a").alias("pos"), F.col("b").alias("other"), F.col("together").alias("s"))
+                           .unionAll(pairs.select("b", "a", "together"))
+                           .unionAll(self.ent.where("m > 0").select("pos", "pos", "m")).coalesce(1))
 
     # -- centre statistics ------------------------------------------------------
     def counts(self, defs: DataFrame) -> DataFrame:
@@ -182,16 +201,22 @@ class _Engine:
         needs a join; the centre statistics are one broadcast row per run.
         """
         defs = defs.where(F.col("run").isin(active))
-        counts = self.counts(defs)
-        if self.broadcast_counts:
-            counts = F.broadcast(counts)
+        if self.shared is None:
+            counts = self.counts(defs)
+            if self.broadcast_counts:
+                counts = F.broadcast(counts)
+            dots = self.inc.join(counts, "feature").select("run", "pos", "cluster", "s")
+            squares = counts.select("run", "cluster", (F.col("s") * F.col("s")).alias("s2"))
+        else:
+            members = F.broadcast(defs)
+            dots = self.shared.join(members.withColumnRenamed("pos", "other"), "other").select("run", "pos", "cluster", "s")
+            squares = dots.join(members, ["run", "cluster", "pos"]).select("run", "cluster", F.col("s").alias("s2"))
         k_max = max(self.runs[r].k for r in active)
         # n (members) and q (sum of squared counts) of every centre: one aggregation
-        # keyed by run over the definition rows and the count rows together.
+        # keyed by run over the definition rows and what adds up to q together.
         one = F.lit(1).cast("bigint")
         parts = (defs.select("run", "cluster", one.alias("n1"), F.lit(None).cast("bigint").alias("s2"))
-                 .unionByName(counts.select("run", "cluster", F.lit(None).cast("bigint").alias("n1"),
-                                            (F.col("s") * F.col("s")).alias("s2"))))
+                 .unionByName(squares.select("run", "cluster", F.lit(None).cast("bigint").alias("n1"), "s2")))
         totals = parts.groupBy("run").agg(
             *[F.sum(F.when(F.col("cluster") == c, F.col("n1"))).alias(f"_n{c}") for c in range(k_max)],
             *[F.sum(F.when(F.col("cluster") == c, F.col("s2"))).alias(f"_q{c}") for c in range(k_max)])
@@ -204,7 +229,7 @@ class _Engine:
         per_run = F.broadcast(totals.select("run", st.alias("st")))
 
         none_i, none_l = F.lit(None).cast("int"), F.lit(None).cast("bigint")
-        dot_rows = self.inc.join(counts, "feature").select(
+        dot_rows = dots.select(
             "run", "pos", "cluster", "s", none_l.alias("m"), none_i.alias("prev"))
         runs = F.explode(F.array(*[F.lit(r).cast("int") for r in active]))
         ent_rows = self.ent.select(runs.alias("run"), "pos", none_i.alias("cluster"),
