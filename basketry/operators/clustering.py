@@ -26,7 +26,8 @@ Plan shape.  With few entities (territories), all a pass needs are the features
 each two of them share: ``dot`` is the sum of an entity's overlaps with the members of a
 centre, and ``q`` that of the members' own dot products.  The overlaps are counted once,
 and passes don't read the incidence again, however many features there are.  With many
-entities (taxa), the incidence is partitioned by entity, or
+entities and few features (taxa), vectors are packed as bits and each pass is one scan
+(``packed_clustering.py``).  With many of both, the incidence is partitioned by entity, or
 by feature if the assignment table is small enough to broadcast.
 """
 
@@ -36,15 +37,19 @@ import math
 import random
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import BROADCAST_ROW_LIMIT, materialize, materialize_partitioned
 from .cooccurrence import pair_counts
+from .packed_clustering import Centres, assigned, pack_vectors, pass_over
 
 DEFAULT_MAX_ITER = 100
 _ROWS_PER_PARTITION = 100_000
+# With more features than this, vectors are not packed.
+_PACKED_FEATURES = 4096
 
 _DEFS_SCHEMA = T.StructType([
     T.StructField("run", T.IntegerType()),
@@ -364,6 +369,55 @@ class _Engine:
         return KMeansResult(assignments, centroids, summaries)
 
 
+def _few_features(inc: DataFrame, n_entities: int, runs: list[Run]) -> list | None:
+    """The features of ``inc`` if vectors over them can be packed, else None."""
+    found = [r[0] for r in inc.where("feature IS NOT NULL").select("feature").distinct().limit(_PACKED_FEATURES + 1).collect()]
+    fits = (len(found) <= _PACKED_FEATURES and sum(r.k for r in runs) * len(found) <= BROADCAST_ROW_LIMIT
+            and (len(found) + 1) * n_entities ** 2 < 2 ** 61)
+    return sorted(found) if fits else None
+
+
+def _kmeans_packed(inc: DataFrame, n_entities: int, runs: list[Run], features: list) -> KMeansResult:
+    """:func:`kmeans` by scans of packed vectors; all runs still active share a scan."""
+    spark, width = inc.sparkSession, len(features)
+    vectors = pack_vectors(inc, n_entities, features, partitions_for(spark, n_entities))
+    drawn = [list(run.start or draw_seeds(n_entities, run.k, run.seed)) for run in runs]
+    held: dict[int, set] = {int(p): set() for seeds in drawn for p in seeds}
+    for row in inc.where(F.col("pos").isin(list(held))).select("pos", "feature").distinct().collect():
+        held[row["pos"]].add(row["feature"])
+    now = {r: Centres(np.ones(len(seeds), np.int64), np.array([[f in held[int(p)] for f in features] for p in seeds], np.int64))
+           for r, seeds in enumerate(drawn)}
+    summaries = [RunSummary(r.run_id, r.k, r.seed, r.max_iter) for r in runs]
+    before: dict[int, Centres] = {}
+    used, final = {}, {}
+    sizes = {}
+    while now:
+        for r, (found, moved) in pass_over(vectors, width, now, before).items():
+            old, summary = now[r], summaries[r]
+            summary.passes += 1
+            # What the members add up to gives the sum of their distances to the old centre.
+            cost = found.s.sum(axis=1) - 2 * (found.s * (old.s / old.n[:, None])).sum(axis=1) + found.n * (old.q / old.n.astype(float) ** 2)
+            summary.history.append((summary.passes, moved, float(cost.sum())))
+            # A cluster without members keeps its centre.
+            empty = found.n == 0
+            new = Centres(np.where(empty, old.n, found.n), np.where(empty[:, None], old.s, found.s))
+            summary.converged = summary.passes > 1 and moved == 0
+            if summary.converged or summary.passes >= runs[r].max_iter:
+                used[r], final[r], sizes[r] = old, new, found.n
+                summary.clusters = int((~empty).sum())
+                summary.cost = float((new.s.sum(axis=1) - new.q / new.n)[~empty].sum())
+                del now[r]
+                before.pop(r, None)
+            else:
+                before[r], now[r] = old, new
+    rows = [(r, c, features[f], int(final[r].s[c, f]), int(final[r].n[c]), float(final[r].s[c, f] / final[r].n[c]))
+            for r in final for c, f in zip(*map(np.ndarray.tolist, np.nonzero(final[r].s))) if sizes[r][c]]
+    schema = T.StructType([T.StructField("run", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
+                           T.StructField("feature", inc.schema["feature"].dataType), T.StructField("with", T.LongType()),
+                           T.StructField("size", T.LongType()), T.StructField("coord", T.DoubleType())])
+    return KMeansResult(assigned(vectors, width, used, final), spark.createDataFrame(rows, schema), summaries)
+
+
 def kmeans(inc: DataFrame, n_entities: int, runs: list[Run]) -> KMeansResult:
     """Run seeded Lloyd k-means for every run in ``runs`` over ``inc`` (``pos, feature``).
 
@@ -377,6 +431,9 @@ def kmeans(inc: DataFrame, n_entities: int, runs: list[Run]) -> KMeansResult:
         reason = invalid_reason(r, n_entities)
         if reason:
             raise ValueError(f"run {r.run_id}: {reason}")
+    features = None if few_entities(n_entities) else _few_features(inc, n_entities, runs)
+    if features is not None:
+        return _kmeans_packed(inc, n_entities, runs, features)
     return _Engine(inc, n_entities, runs).run()
 
 
