@@ -52,6 +52,13 @@ class Mined:
     def threshold(self) -> int:
         return min_count(self.min_support, self.n_baskets)
 
+    def at(self, min_support: float) -> Mined:
+        """The item sets that are frequent at a higher support as well."""
+        if min_support < self.min_support:
+            raise ValueError(f"mined at a support of {self.min_support}, which is above {min_support}")
+        often = F.col("freq") >= min_count(min_support, self.n_baskets)
+        return Mined(self.itemsets.where(often), self.n_baskets, float(min_support))
+
     def item_counts(self) -> DataFrame:
         """Counts of the frequent single items: ``item, item_freq``."""
         return self.itemsets.where(F.col("size") == 1).select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,17 @@ def folder_rules(spark: SparkSession, folder: str, min_support: float, min_confi
 
     Antecedents list their items rarest first; ``freq`` counts the consequent's baskets.
     """
-    mined = mine_itemsets(parse_lines(_read_lines(spark, folder)), min_support)
-    return mined.rules(min_confidence).select(
-        mined.frequency_order(F.col("antecedent")).alias("antecedent"), "consequent", "confidence",
-        F.col("consequent_freq").alias("freq"), "interest")
+    return folder_rule_runs(spark, folder, [(min_support, min_confidence)]).drop("run")
+
+
+def folder_rule_runs(spark: SparkSession, folder: str, thresholds: list[tuple[float, float]]) -> DataFrame:
+    """:func:`folder_rules` for each of several supports and confidences, with ``run`` from 1.
+
+    The files are mined once, at the lowest support: what is frequent at a higher one is among it.
+    """
+    mined = mine_itemsets(parse_lines(_read_lines(spark, folder)), min(s for s, _ in thresholds))
+    ordered = mined.frequency_order(F.col("antecedent"))
+    runs = [mined.at(s).rules(c).select(
+        F.lit(run).alias("run"), ordered.alias("antecedent"), "consequent", "confidence",
+        F.col("consequent_freq").alias("freq"), "interest") for run, (s, c) in enumerate(thresholds, 1)]
+    return reduce(DataFrame.unionAll, runs)

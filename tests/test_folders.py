@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from basketry.plans.folder_jobs import folder_rules, ingest_folder
+from basketry.plans import folder_jobs
+from basketry.plans.folder_jobs import folder_rule_runs, folder_rules, ingest_folder
 
 
 def test_lines_of_nested_files(spark, tmp_path):
@@ -21,3 +22,14 @@ def test_lines_of_nested_files(spark, tmp_path):
     rules = {(*r["antecedent"], *r["consequent"]): (r["confidence"], r["freq"], round(r["interest"], 9))
              for r in folder_rules(spark, str(tmp_path), 0.3, 0.6).collect()}
     assert rules == {("b", "c"): (2 / 3, 2, round(2 / 3 - 2 / 6, 9)), ("c", "b"): (1.0, 3, 0.5)}
+
+
+def test_several_thresholds_are_mined_once(spark, tmp_path, monkeypatch):
+    Path(tmp_path, "list.txt").write_text("".join(f"n{i},{'a,b,c,d'[:1 + 2 * (i % 4)]}\n" for i in range(20)))
+    thresholds = [(0.5, 0.3), (0.2, 0.6), (0.25, 0.9)]
+    want = [(run, *r) for run, (s, c) in enumerate(thresholds, 1) for r in folder_rules(spark, str(tmp_path), s, c).collect()]
+    calls, mine = [], folder_jobs.mine_itemsets
+    monkeypatch.setattr(folder_jobs, "mine_itemsets", lambda rows, s: calls.append(s) or mine(rows, s))
+    got = folder_rule_runs(spark, str(tmp_path), thresholds).collect()
+    assert sorted(map(tuple, got)) == sorted(want) and {r[0] for r in want} == {1, 2, 3}
+    assert calls == [0.2]
