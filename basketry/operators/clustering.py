@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import BROADCAST_ROW_LIMIT, materialize, materialize_partitioned
-from .cooccurrence import pair_counts
+from .cooccurrence import shared_counts
 from .packed_clustering import Centres, assigned, pack_vectors, pass_over
 
 DEFAULT_MAX_ITER = 100
@@ -163,13 +163,19 @@ class _Engine:
         self.small_entities = n_entities * max(self.R, 1) <= BROADCAST_ROW_LIMIT
         key = "feature" if self.small_entities else "pos"
         slim = inc.select(F.col("pos").cast("bigint").alias("pos"), "feature").distinct()
-        self.inc = materialize_partitioned(slim, self._partitions(inc.count()), key)
         self.parts = self._partitions(n_entities * max(self.R, 1))
-        sizes = self.inc.groupBy("pos").agg(F.count(F.lit(1)).alias("m"))
+        if few_entities(n_entities):
+            # Passes need no more than the overlaps; the incidence is read again only for the centres.
+            self.inc = slim
+            self.shared = materialize(shared_counts(inc, "feature", "pos", n_entities).coalesce(1))
+            sizes = self.shared.where("pos = other").select("pos", F.col("s").alias("m"))
+        else:
+            self.inc = materialize_partitioned(slim, self._partitions(inc.count()), key)
+            self.shared = None
+            sizes = self.inc.groupBy("pos").agg(F.count(F.lit(1)).alias("m"))
         ent = self.spark.range(n_entities).withColumnRenamed("id", "pos")
         self.ent = materialize(ent.join(sizes, "pos", "left").select(
             "pos", F.coalesce("m", F.lit(0)).cast("bigint").alias("m")))
-        self.shared = self._overlaps() if few_entities(n_entities) else None
         if not self.small_entities:
             n_feat = self.inc.select("feature").distinct().count()
             self.broadcast_counts = sum(r.k for r in runs) * n_feat <= BROADCAST_ROW_LIMIT
@@ -179,13 +185,6 @@ class _Engine:
     def _partitions(self, rows: int) -> int:
         return partitions_for(self.spark, rows)
 
-    def _overlaps(self) -> DataFrame:
-        """``pos, other, s``: features that two entities share, in both orders and with themselves."""
-        pairs = materialize(pair_counts(self.inc, "feature", "pos"))
-        return materialize(pairs.select(F.col("a").alias("pos"), F.col("b").alias("other"), F.col("together").alias("s"))
-                           .unionAll(pairs.select("b", "a", "together"))
-                           .unionAll(self.ent.where("m > 0").select("pos", "pos", "m")).coalesce(1))
-
     # -- centre statistics ------------------------------------------------------
     def counts(self, defs: DataFrame) -> DataFrame:
         """``run, cluster, feature, s``: members of each centre holding each feature."""

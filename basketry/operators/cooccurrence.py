@@ -12,6 +12,11 @@ countries), which bounds the size of every pattern.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +44,26 @@ def pair_counts(groups: DataFrame, group_col: str, member_col: str) -> DataFrame
     pairs = patterns.select(F.explode(ordered_pairs(F.col("members"))).alias("p"), "groups")
     return pairs.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(
         F.sum("groups").cast("bigint").alias("together"))
+
+
+def shared_counts(groups: DataFrame, group_col: str, member_col: str, n_members: int) -> DataFrame:
+    """``pos, other, s``: groups holding both members, in both orders and with themselves.
+
+    Members are numbers below ``n_members``, few enough for a table of all their pairs.  Each
+    task adds up its groups in such a table, so no pair is written per group or pattern.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = np.zeros((n_members, n_members), np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), 4096):
+                held = batch.column(0).slice(start, 4096)
+                # Sums of so few ones are exact.
+                has = np.zeros((len(held), n_members), np.float32)
+                has[pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()] = 1
+                both += (has.T @ has).astype(np.int64)
+        pos, other = np.nonzero(both)
+        yield pa.RecordBatch.from_pydict({"pos": pos, "other": other, "s": both[pos, other]})
+
+    held = groups.groupBy(group_col).agg(F.collect_set(F.col(member_col).cast("bigint")).alias("held")).select("held")
+    return (held.mapInArrow(count, "pos bigint, other bigint, s bigint")
+            .groupBy("pos", "other").agg(F.sum("s").alias("s")))

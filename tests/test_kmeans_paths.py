@@ -54,3 +54,15 @@ def test_many_vectors_without_features(spark, monkeypatch):
     monkeypatch.setattr(K, "few_entities", lambda n: False)
     got = K.kmeans(spark.createDataFrame([], "pos long, feature int"), 3, [K.Run(0, 2, 1)])
     assert [(r["cluster"], r["dist2"]) for r in got.assignments.collect()] == [(0, 0.0)] * 3
+
+
+def test_few_entities_are_clustered_without_a_copy_of_their_features(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the incidence is copied")
+    monkeypatch.setattr(K, "materialize_partitioned", refuse)
+    rows = [(p, f) for f in range(50) for p in range(6) if (f + p) % 3]
+    engine = K._Engine(spark.createDataFrame(rows + rows[:5], "pos long, feature int"), 7, [K.Run(0, 2, 1)])
+    held = {p: {f for q, f in rows if q == p} for p in range(7)}
+    assert {(r["pos"], r["other"]): r["s"] for r in engine.shared.collect()} == {
+        (a, b): len(held[a] & held[b]) for a in held for b in held if held[a] & held[b]}
+    assert {r["pos"]: r["m"] for r in engine.ent.collect()} == {p: len(f) for p, f in held.items()}
