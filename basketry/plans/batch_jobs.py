@@ -3,14 +3,16 @@
 A *batch* is every feed row loaded on one calendar date; batches apply in date
 order.  The state is the current version of every record, merged batch after
 batch by "latest ``loaded_at`` wins", which makes re-applying a batch a no-op.
-After each commit the basket table is upserted: baskets of the taxa touched by
-the commit are recomputed from the state and replace their old rows; taxa left
-with no items lose their row.  A progress file records the rows applied of every date,
-so a restarted job resumes at the first unapplied batch, and a date that has gained
-rows since is applied again.  The state and basket
-tables of a commit are written to fresh version folders and become current
-together, when the progress file naming both is renamed into place; a stop in
-between leaves the previous commit current.
+Commits upsert the basket table: baskets of the taxa that a commit touches replace their
+old rows, and taxa left with no items lose their row.  A progress file records the rows
+applied of every date, so a restarted job resumes at the first unapplied batch, and a date
+that has gained rows since is applied again.
+
+Record versions and baskets are tables with a period each: a row holds from the commit
+``since`` until the commit ``until``.  All batches that are waiting are worked into them at
+once, so records are shuffled and written once and not again with every commit.  A commit
+then renames the progress file into place, which names the tables and how far they are
+applied; a stop in between leaves the previous commit current.
 
 ``dates_per_commit`` groups consecutive batches into one commit: because the
 merge is associative, the tables after a commit equal those after applying its
@@ -23,7 +25,7 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.border import count_with_border, update_with_border
@@ -34,6 +36,9 @@ from ..sources.territories import small_domain
 from ..streaming.feed import job_folder
 
 STATE_COLS = ["taxon_id", "region_code", "status"]
+VERSIONS_SCHEMA = "occ_id bigint, loaded_at timestamp_ntz, taxon_id bigint, region_code string, status string"
+# The commit that ends what still holds.
+NEVER = 2**31 - 1
 BASKETS_SCHEMA = "taxon_id bigint, items array<string>, records bigint, updated_at timestamp_ntz"
 
 
@@ -82,67 +87,70 @@ class NightlyBaskets:
         dom, _ = small_domain(spark, tables_dir)
         self.codes = dom.select(F.col("code").alias("region"))
 
-    def _current(self) -> tuple[dict[str, int], str, str] | None:
-        """Rows applied of every date, and the state and basket versions written with them."""
-        text = read_text_file(self.spark, f"{self.base}/_progress")
-        if not text:
-            return None
-        found = json.loads(text)
-        return found["applied"], found["state"], found["baskets"]
-
-    def _baskets_of(self, state: DataFrame, taxa: DataFrame) -> DataFrame:
-        """Baskets recomputed from the state for the given taxa."""
-        own = with_region(state.join(taxa, "taxon_id", "left_semi"))
+    def _current(self) -> dict | None:
+        """Rows ``applied`` of every date, the folder of the tables, and the last commit of them."""
+        found = json.loads(read_text_file(self.spark, f"{self.base}/_progress") or "{}")
+        return found if "tables" in found else None
+
+    def _table(self, name: str, current: dict, schema: str) -> DataFrame:
+        """The rows of a table that hold as of the ``current`` commit."""
+        rows = self.spark.read.schema(f"{schema}, since int, until int").parquet(f"{current['tables']}/{name}")
+        return rows.where((F.col("since") <= current["commit"]) & (F.col("until") > current["commit"])).drop("since", "until")
+
+    def _versions(self, feed: DataFrame, commits: list[list[dt.date]], current: dict | None) -> DataFrame:
+        """Record versions of the ``commits`` (numbered from 1) and those current before them (0), each with its period."""
+        dates = self.spark.createDataFrame([(d, i) for i, some in enumerate(commits, 1) for d in some], "load_date date, since int")
+        rows = feed.join(F.broadcast(dates), "load_date").select("occ_id", "loaded_at", *STATE_COLS, "since")
+        if current:
+            rows = rows.unionByName(self._table("versions", current, VERSIONS_SCHEMA).withColumn("since", F.lit(0)))
+        newest = rows.groupBy("occ_id", "since").agg(F.max(F.struct("loaded_at", *STATE_COLS)).alias("v"))
+        # A later version ends an earlier one, and one that comes too late never holds.
+        later = Window.partitionBy("occ_id").orderBy(F.col("v").desc(), "since").rowsBetween(Window.unboundedPreceding, -1)
+        return (newest.withColumn("until", F.coalesce(F.min("since").over(later), F.lit(NEVER)))
+                .where("since < until").select("occ_id", "v.*", "since", "until"))
+
+    def _baskets(self, versions: DataFrame) -> DataFrame:
+        """The basket of every taxon after each commit that touches it, with its period."""
         known = self.codes.withColumn("known", F.lit(True))
         place = F.when((F.col("status") == "present") & F.col("known"), F.col("region"))
         # Withdrawn records have no place but count for the time of the last update.
-        return own.join(known, "region", "left").groupBy("taxon_id").agg(
-            F.array_sort(F.collect_set(place)).alias("items"),
-            F.count(place).alias("records"),
-            F.max("loaded_at").alias("updated_at")).where("records > 0")
+        parts = (with_region(versions.where("taxon_id IS NOT NULL")).join(known, "region", "left")
+                 .groupBy("taxon_id", "since", "until", place.alias("place"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("at")))
+        taxa = parts.groupBy("taxon_id").agg(F.collect_list(F.struct("since", "until", "place", "n", "at")).alias("parts"))
+        turns = F.array_sort(F.array_union("parts.since", "parts.until"))
+        periods = F.arrays_zip(turns.alias("since"), F.slice(turns, 2, F.size(turns)).alias("until"))
+        turned = taxa.select("taxon_id", "parts", F.explode(periods).alias("p")).select(
+            "taxon_id", F.col("p.since").alias("since"), F.coalesce("p.until", F.lit(NEVER)).alias("until"),
+            F.filter("parts", lambda x: (x["since"] <= F.col("p.since")) & (x["until"] > F.col("p.since"))).alias("held"))
+        placed = turned.withColumn("placed", F.filter("held", lambda x: x["place"].isNotNull())).where(F.size("placed") > 0)
+        return placed.select(
+            "taxon_id", F.array_sort(F.array_distinct("placed.place")).alias("items"),
+            F.aggregate("placed.n", F.lit(0).cast("bigint"), lambda total, n: total + n).alias("records"),
+            F.array_max("held.at").alias("updated_at"), "since", "until")
 
     def run(self, max_commits: int | None = None) -> DataFrame:
         """Apply every unapplied batch (or the next ``max_commits`` commits of them)."""
         feed = read_occurrences(self.spark, self.tables_dir).withColumn("load_date", F.to_date("loaded_at"))
         current = self._current()
-        applied = current[0] if current else {}
-        rows = unapplied_dates(feed, applied)
-        todo = [dt.date.fromisoformat(d) for d in rows]
-        commits = _commits(todo, self.dates_per_commit)
-        for commit in commits if max_commits is None else commits[:max_commits]:
-            batch = feed.where(F.col("load_date").isin(commit)).select(
-                "occ_id", "loaded_at", *STATE_COLS)
-            current = self._current()
-            if current is None:
-                old_state = self.spark.createDataFrame([], batch.schema)
-                old_baskets = self.spark.createDataFrame([], BASKETS_SCHEMA)
-            else:
-                old_state = self.spark.read.parquet(current[1])
-                old_baskets = self.spark.read.schema(BASKETS_SCHEMA).parquet(current[2])
-            version = uuid.uuid4().hex
-            state_path = f"{self.base}/state/v={version}"
-            baskets_path = f"{self.base}/baskets/v={version}"
-            current_records(old_state.unionByName(batch), cols=STATE_COLS).write.parquet(state_path)
-            state = self.spark.read.parquet(state_path)
-            touched_ids = batch.select("occ_id").distinct()
-            touched = (old_state.join(touched_ids, "occ_id", "left_semi").select("taxon_id")
-                       .unionByName(batch.select("taxon_id"))
-                       .where(F.col("taxon_id").isNotNull()).distinct())
-            fresh = self._baskets_of(state, touched)
-            baskets = (old_baskets.join(touched, "taxon_id", "left_anti")
-                       .unionByName(fresh.select("taxon_id", "items", "records", "updated_at")))
-            baskets.write.parquet(baskets_path)
+        rows = unapplied_dates(feed, current["applied"] if current else {})
+        commits = _commits([dt.date.fromisoformat(d) for d in rows], self.dates_per_commit)[:max_commits]
+        if commits:
+            tables = f"{self.base}/tables/v={uuid.uuid4().hex}"
+            self._versions(feed, commits, current).write.parquet(f"{tables}/versions")
+            self._baskets(self.spark.read.parquet(f"{tables}/versions")).write.parquet(f"{tables}/baskets")
+            baskets = self.spark.read.parquet(f"{tables}/baskets")
+        for number, commit in enumerate(commits, 1):
+            before, applied = current, current["applied"] if current else {}
+            current = {"applied": applied | {d.isoformat(): rows[d.isoformat()] for d in commit}, "tables": tables, "commit": number}
             if self.on_commit:
-                written = self.spark.read.schema(BASKETS_SCHEMA).parquet(baskets_path)
-                self.on_commit(current and current[2], baskets_path, old_baskets.join(touched, "taxon_id", "left_semi"),
-                               written.join(touched, "taxon_id", "left_semi"), written)
-            applied |= {d.isoformat(): rows[d.isoformat()] for d in commit}
-            write_text_file(self.spark, f"{self.base}/_progress", json.dumps(
-                {"applied": applied, "state": state_path, "baskets": baskets_path}))
-        current = self._current()
+                self.on_commit(before and f"{before['tables']}/commit-{before['commit']}", f"{tables}/commit-{number}",
+                               baskets.where(F.col("until") == number), baskets.where(F.col("since") == number),
+                               self._table("baskets", current, BASKETS_SCHEMA))
+            write_text_file(self.spark, f"{self.base}/_progress", json.dumps(current))
         if current is None:
             return self.spark.createDataFrame([], BASKETS_SCHEMA)
-        return self.spark.read.schema(BASKETS_SCHEMA).parquet(current[2])
+        return self._table("baskets", current, BASKETS_SCHEMA)
 
 
 def basket_upsert_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

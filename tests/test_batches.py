@@ -31,6 +31,17 @@ def test_upsert_resumes_after_stop(spark, data_root):
     assert rows_of_spark(again) == rows_of_spark(final)
 
 
+def test_records_are_written_once_for_all_waiting_commits(spark, data_root):
+    tables, base = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="run-")
+    seen = []
+    B.NightlyBaskets(spark, tables, base, dates_per_commit=300, on_commit=lambda before, after, gone, new, baskets: seen.append(
+        (gone.count(), new.count(), baskets.count()))).run()
+    assert len(seen) == 4
+    for (_, _, n), (gone, new, after) in zip([(0, 0, 0), *seen], seen):
+        assert n - gone + new == after
+    assert len(os.listdir(f"{base}/tables")) == 1
+
+
 def test_rows_that_arrive_late_for_an_applied_date_count(spark, data_root):
     whole = spark.read.parquet(os.path.join(data_root, "sf0.001", "occurrences.parquet"))
     tables, base = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
