@@ -368,18 +368,25 @@ class _Engine:
         return KMeansResult(assignments, centroids, summaries)
 
 
-def _few_features(inc: DataFrame, n_entities: int, runs: list[Run]) -> list | None:
+def _few_features(inc: DataFrame, n_entities: int, k: int) -> list | None:
     """The features of ``inc`` if vectors over them can be packed, else None."""
     found = [r[0] for r in inc.where("feature IS NOT NULL").select("feature").distinct().limit(_PACKED_FEATURES + 1).collect()]
-    fits = (len(found) <= _PACKED_FEATURES and sum(r.k for r in runs) * len(found) <= BROADCAST_ROW_LIMIT
+    fits = (len(found) <= _PACKED_FEATURES and k * len(found) <= BROADCAST_ROW_LIMIT
             and (len(found) + 1) * n_entities ** 2 < 2 ** 61)
     return sorted(found) if fits else None
 
 
-def _kmeans_packed(inc: DataFrame, n_entities: int, runs: list[Run], features: list) -> KMeansResult:
+def packed_vectors(inc: DataFrame, n_entities: int, k: int) -> tuple[DataFrame, list] | None:
+    """The vectors as bits and the features, for runs with ``k`` clusters in all, or None if that doesn't suit them."""
+    features = None if few_entities(n_entities) else _few_features(inc, n_entities, k)
+    if features is None:
+        return None
+    return pack_vectors(inc, n_entities, features, partitions_for(inc.sparkSession, n_entities)), features
+
+
+def _kmeans_packed(inc: DataFrame, n_entities: int, runs: list[Run], vectors: DataFrame, features: list) -> KMeansResult:
     """:func:`kmeans` by scans of packed vectors; all runs still active share a scan."""
     spark, width = inc.sparkSession, len(features)
-    vectors = pack_vectors(inc, n_entities, features, partitions_for(spark, n_entities))
     drawn = [list(run.start or draw_seeds(n_entities, run.k, run.seed)) for run in runs]
     held: dict[int, set] = {int(p): set() for seeds in drawn for p in seeds}
     for row in inc.where(F.col("pos").isin(list(held))).select("pos", "feature").distinct().collect():
@@ -417,22 +424,22 @@ def _kmeans_packed(inc: DataFrame, n_entities: int, runs: list[Run], features: l
     return KMeansResult(assigned(vectors, width, used, final), spark.createDataFrame(rows, schema), summaries)
 
 
-def kmeans(inc: DataFrame, n_entities: int, runs: list[Run]) -> KMeansResult:
+def kmeans(inc: DataFrame, n_entities: int, runs: list[Run], packed: tuple[DataFrame, list] | None = None) -> KMeansResult:
     """Run seeded Lloyd k-means for every run in ``runs`` over ``inc`` (``pos, feature``).
 
     Each pass assigns every entity to its nearest centre (ties to the lowest
     cluster, i.e. the earliest draw) and then moves each centre to the exact mean
     of its members; an empty cluster keeps its centre.  A run stops after a pass
     that changes no assignment, or after ``max_iter`` passes.  Runs must be valid
-    (see ``invalid_reason``).
+    (see ``invalid_reason``).  What :func:`packed_vectors` gave for ``inc`` may be passed on.
     """
     for r in runs:
         reason = invalid_reason(r, n_entities)
         if reason:
             raise ValueError(f"run {r.run_id}: {reason}")
-    features = None if few_entities(n_entities) else _few_features(inc, n_entities, runs)
-    if features is not None:
-        return _kmeans_packed(inc, n_entities, runs, features)
+    packed = packed or packed_vectors(inc, n_entities, sum(r.k for r in runs))
+    if packed:
+        return _kmeans_packed(inc, n_entities, runs, *packed)
     return _Engine(inc, n_entities, runs).run()
 
 

@@ -98,6 +98,35 @@ def unpacked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np
             yield pos, np.unpackbits(lines, axis=1, count=width).astype(float)
 
 
+def features_at(vectors: DataFrame, features: list, positions: list[int]) -> dict[int, frozenset]:
+    """The features of each of a few entities, by position."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pos, has in unpacked(batches, len(features)):
+            for i in np.flatnonzero(np.isin(pos, positions)):
+                yield pa.RecordBatch.from_pydict({"pos": pos[i:i + 1], "at": pa.array([np.flatnonzero(has[i]).tolist()], pa.list_(pa.int64()))})
+    rows = vectors.mapInArrow(pick, "pos bigint, at array<bigint>").collect()
+    return {r["pos"]: frozenset(features[i] for i in r["at"]) for r in rows}
+
+
+def nearest_vectors(vectors: DataFrame, features: list, centres: dict[int, frozenset]) -> DataFrame:
+    """``pos, near``: the squared distance of every vector to the nearest of ``centres``, and which it is.
+
+    ``centres`` has the features of each centre by its position; the lowest position wins a tie.
+    """
+    width, order = len(features), sorted(centres)
+    lines = np.array([[f in centres[p] for f in features] for p in order], float).reshape(len(order), width)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes, places = lines.sum(axis=1), np.array(order, np.int64)
+        for pos, has in unpacked(batches, width):
+            more = sizes - 2 * (has @ lines.T)
+            best = more.argmin(axis=1)
+            dist2 = has.sum(axis=1) + more[np.arange(len(pos)), best]
+            near = pa.StructArray.from_arrays([pa.array(dist2.astype(np.int64)), pa.array(places[best])], ["dist2", "centre"])
+            yield pa.RecordBatch.from_arrays([pa.array(pos), near], ["pos", "near"])
+    return vectors.mapInArrow(compare, "pos bigint, near struct<dist2: bigint, centre: bigint>")
+
+
 def pass_over(vectors: DataFrame, width: int, now: dict[int, Centres],
               before: dict[int, Centres]) -> dict[int, tuple[Centres, int]]:
     """Each run's members per centre after assigning every vector to the nearest centre of ``now``,

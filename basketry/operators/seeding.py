@@ -8,11 +8,13 @@ out to k.  A run from such centres needs fewer restarts than one from centres dr
 from __future__ import annotations
 
 import random
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .packed_clustering import features_at, nearest_vectors
 
 
 def _nearest(inc: DataFrame, sizes: DataFrame, centres: DataFrame) -> DataFrame:
@@ -47,6 +49,11 @@ def _thin_out(vectors: dict[int, frozenset], weights: dict[int, int], k: int, dr
     return chosen
 
 
+def _chance(seed: int, number: int) -> Column:
+    """A number between 0 and 1 for every entity in draw ``number``."""
+    return (F.xxhash64(F.lit(seed), F.lit(number), "pos").bitwiseAND(2**53 - 1) + 0.5) / 2.0**53
+
+
 def oversampled_seeds(inc: DataFrame, sizes: DataFrame, k: int, seed: int, rounds: int = 4, factor: int = 2) -> list[int]:
     """Positions of k starting centres among the entities ``sizes`` (pos, size; size 0 included)
     with the features ``inc`` (pos, feature).
@@ -54,9 +61,7 @@ def oversampled_seeds(inc: DataFrame, sizes: DataFrame, k: int, seed: int, round
     Each round draws about ``factor * k`` candidates; they alone are gathered here.  If fewer
     than k entities are apart from each other, the rest are drawn evenly.
     """
-    def chance(number: int):
-        return (F.xxhash64(F.lit(seed), F.lit(number), "pos").bitwiseAND(2**53 - 1) + 0.5) / 2.0**53
-
+    chance = partial(_chance, seed)
     sizes = materialize(sizes.select("pos", "size"))
     candidates = materialize(sizes.orderBy(chance(0), "pos").limit(1))
     near = materialize(_nearest(inc, sizes, candidates))
@@ -80,3 +85,27 @@ def oversampled_seeds(inc: DataFrame, sizes: DataFrame, k: int, seed: int, round
     vectors = {r.pos: frozenset(r.has or ()) for r in candidates.select("pos").join(features, "pos", "left").collect()}
     weights = {r.centre: r["count"] for r in near.groupBy(F.col("near.centre").alias("centre")).count().collect()}
     return _thin_out(vectors, weights, k, random.Random(seed))
+
+
+def packed_seeds(vectors: DataFrame, features: list, n_entities: int, k: int, seed: int, rounds: int = 4, factor: int = 2) -> list[int]:
+    """The centres that :func:`oversampled_seeds` draws, for ``vectors`` packed as bits over few ``features``.
+
+    A round scans the vectors instead of joining them by feature, so it costs no shuffle.
+    """
+    chance, every = partial(_chance, seed), vectors.sparkSession.range(n_entities).select(F.col("id").alias("pos"))
+    drawn = [r.pos for r in every.orderBy(chance(0), "pos").limit(1).collect()]
+    chosen = features_at(vectors, features, drawn)
+    near = materialize(nearest_vectors(vectors, features, chosen))
+    for number in range(1, rounds + 1):
+        cost = near.agg(F.sum("near.dist2")).first()[0]
+        if not cost:
+            break
+        drawn = [r.pos for r in near.where(chance(number) < factor * k * F.col("near.dist2") / cost).select("pos").collect()]
+        if drawn:
+            chosen |= features_at(vectors, features, drawn)
+            near = materialize(nearest_vectors(vectors, features, chosen))
+    if len(chosen) < k:
+        rest = every.where(~F.col("pos").isin(list(chosen))).orderBy(chance(-1), "pos").limit(k - len(chosen))
+        chosen |= features_at(vectors, features, [r.pos for r in rest.collect()])
+    weights = {r.centre: r["count"] for r in near.groupBy(F.col("near.centre").alias("centre")).count().collect()}
+    return _thin_out(chosen, weights, k, random.Random(seed))

@@ -12,7 +12,7 @@ from ..operators.cooccurrence import pair_counts
 from ..operators.mining import mine_itemsets
 from ..operators.numbering import dense_index
 from ..operators.ranking import top_n
-from ..operators.seeding import oversampled_seeds
+from ..operators.seeding import oversampled_seeds, packed_seeds
 from ..operators.sketches import band_keys
 from ..operators.vectors import entity_sizes, incidence
 from ..session import materialize, output_root
@@ -301,9 +301,14 @@ def taxon_kmeans_free_job(spark: SparkSession, tables_dir: str, k: int = 8,
                           seeds: tuple[int, ...] = (1, 2), max_iter: int = 100) -> DataFrame:
     """Eight taxon groups: the lower-cost of two runs from spread-out centres, carried out together."""
     inc, ids, n = taxon_vectors(spark, tables_dir)
-    sizes = inc.groupBy("pos").agg(F.count(F.lit(1)).alias("size"))  # every taxon has a territory
-    runs = [K.Run(s, k, s, max_iter, tuple(oversampled_seeds(inc, sizes, k, s))) for s in seeds]
-    res = K.kmeans(inc, n, runs)
+    packed = K.packed_vectors(inc, n, k * len(seeds))
+    if packed:
+        starts = [packed_seeds(*packed, n, k, s) for s in seeds]
+    else:
+        sizes = inc.groupBy("pos").agg(F.count(F.lit(1)).alias("size"))  # every taxon has a territory
+        starts = [oversampled_seeds(inc, sizes, k, s) for s in seeds]
+    runs = [K.Run(s, k, s, max_iter, tuple(start)) for s, start in zip(seeds, starts)]
+    res = K.kmeans(inc, n, runs, packed)
     best = min(range(len(runs)), key=lambda i: (res.summaries[i].cost, i))
     return (res.assignments.where(F.col("run") == best).join(ids, "pos")
             .select("taxon_id", "cluster"))

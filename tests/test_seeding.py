@@ -6,7 +6,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from basketry.operators.seeding import _nearest, oversampled_seeds
+from basketry.operators.packed_clustering import pack_vectors
+from basketry.operators.seeding import _nearest, oversampled_seeds, packed_seeds
 
 
 def _tables(spark, sets: list[set]):
@@ -35,3 +36,13 @@ def test_every_far_group_gets_a_centre(spark):
 def test_fewer_distinct_entities_than_centres(spark):
     inc, sizes = _tables(spark, [{"a"}] * 5 + [set()])
     assert len(set(oversampled_seeds(inc, sizes, 4, seed=1))) == 4
+
+
+def test_packed_vectors_give_the_same_centres(spark):
+    draw = random.Random(2)
+    sets = [set(draw.sample("abcdefgh", draw.randrange(6))) for _ in range(60)]
+    for some in (sets, [{"a"}] * 5 + [set()]):
+        inc, sizes = _tables(spark, some)
+        features = sorted(set().union(*some))
+        packed = pack_vectors(inc, len(some), features, 3)
+        assert packed_seeds(packed, features, len(some), 4, seed=3) == oversampled_seeds(inc, sizes, 4, seed=3)
