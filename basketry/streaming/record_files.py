@@ -2,27 +2,24 @@
 
 The newest version of every record lives in the state store of the stream, one value per
 record, so a batch costs what it brings and not what was kept before.  Only records that a
-batch changes are written, under the batch's id: a batch that is repeated after a failure
+batch brings lines of are written, under the batch's id: a batch that is repeated after a failure
 writes the same rows again.  Lines that can't be read are set aside by a stream of their own.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from .feed import run_available
 
 _FIELDS = "occ_id long, version long, taxon_id long, region_code string, observed_on string, status string"
 _LINE = "file_name string, line_no int"
-_TYPES = {"long": LongType(), "string": StringType(), "int": IntegerType()}
-_RECORD = StructType([StructField(name, _TYPES[kind]) for name, kind in map(str.split, f"{_LINE}, {_FIELDS}".split(", "))])
+_RECORD = pa.struct([(name, {"long": pa.int64(), "string": pa.string()}[kind]) for name, kind in map(str.split, _FIELDS.split(", "))])
+_NEWEST = ["version", "file_name", "line_no", "taxon_id", "region_code", "observed_on", "status"]
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
@@ -55,17 +52,16 @@ def read_record(line: str) -> dict | None:
     return ids | {name: _text(found.get(name)) for name in ("region_code", "observed_on", "status")}
 
 
-def _records(lines: pd.Series) -> pd.Series:
-    found = map(read_record, lines)
-    return pd.Series([None if record is None else json.dumps(record) for record in found], dtype=object)
+def _records(lines: pa.Array) -> pa.Array:
+    return pa.array(map(read_record, lines.to_pylist()), _RECORD)
 
 
-_records.__annotations__ = {"lines": pd.Series, "return": pd.Series}
+_records.__annotations__ = {"lines": pa.Array, "return": pa.Array}
 
 
 def _parsed(line: str) -> Column:
-    # As text, since 64-bit ids would lose digits in a pandas frame with missing values.
-    return F.from_json(F.pandas_udf(_records, "string")(F.col(line)), _FIELDS)
+    # Called so, Spark does not parse lines once to filter them and again for their fields.
+    return F.arrow_udf(_records, _FIELDS).asNondeterministic()(F.col(line))
 
 
 def file_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -85,27 +81,10 @@ def file_lines(spark: SparkSession, folder: str, files_per_batch: int | None = N
             .select("file_name", (F.col("pos") + 1).alias("line_no"), F.col("col").alias("line"), _parsed("col").alias("record")))
 
 
-def _age(record: Row) -> tuple:
-    return record.version, record.file_name.encode(), record.line_no
-
-
-class NewestRecord(StatefulProcessor):
-    """Keeps the newest line of one record and returns it whenever it changes."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._newest = handle.getValueState("newest", _RECORD)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        best = max(rows, key=_age)
-        if self._newest.exists():
-            before = Row(*_RECORD.names)(*self._newest.get())
-            if _age(before) >= _age(best):
-                return
-        self._newest.update(tuple(best[name] for name in _RECORD.names))
-        yield Row(**{name: best[name] for name in _RECORD.names})
-
-    def close(self) -> None:
-        pass
+def _newest(lines: DataFrame) -> DataFrame:
+    """The newest line of every record: greatest version, then last by file name and line."""
+    last = lines.groupBy("occ_id").agg(F.max(F.struct(*_NEWEST)).alias("r"))
+    return last.select("occ_id", "r.*")
 
 
 def take_in_records(spark: SparkSession, folder: str, base: str, files_per_batch: int | None = None) -> DataFrame:
@@ -117,11 +96,10 @@ def take_in_records(spark: SparkSession, folder: str, base: str, files_per_batch
     into batches, or on files and lines that come twice.
     """
     before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)  # the only store that holds such state
+    spark.conf.set(_PROVIDER, _ROCKSDB)  # keeps the records on disk, not in memory
     try:
         lines = file_lines(spark, folder, files_per_batch)
-        changed = (lines.where("record IS NOT NULL").select("file_name", "line_no", "record.*").groupBy("occ_id")
-                   .transformWithState(NewestRecord(), _RECORD, "Update", "None"))
+        changed = _newest(lines.where("record IS NOT NULL").select("file_name", "line_no", "record.*"))
 
         def write(batch: DataFrame, batch_id: int) -> None:
             batch.write.mode("overwrite").parquet(f"{base}/changes/batch={batch_id}")
@@ -139,7 +117,5 @@ def take_in_records(spark: SparkSession, folder: str, base: str, files_per_batch
 def newest_records(spark: SparkSession, base: str) -> DataFrame:
     """The records taken in under ``base``: the last change of each, without deleted ones."""
     changes = spark.read.schema(f"batch long, {_LINE}, {_FIELDS}").parquet(f"{base}/changes")
-    last = changes.groupBy("occ_id").agg(F.max(F.struct("version", "file_name", "line_no", "taxon_id", "region_code",
-                                                        "observed_on", "status")).alias("r"))
-    kept = last.where("r.status IS DISTINCT FROM 'deleted'")
-    return kept.select("occ_id", *[f"r.{c}" for c in ("version", "taxon_id", "region_code", "observed_on", "status")])
+    kept = _newest(changes).where("status IS DISTINCT FROM 'deleted'")
+    return kept.select("occ_id", "version", "taxon_id", "region_code", "observed_on", "status")

@@ -7,7 +7,7 @@ import json
 import os
 import random
 
-from basketry.streaming.record_files import read_record, take_in_records
+from basketry.streaming.record_files import file_lines, read_record, take_in_records
 
 
 def test_only_whole_objects_are_records():
@@ -45,3 +45,8 @@ def test_newest_versions_over_several_runs(spark, tmp_path):
     assert {tuple(r) for r in spark.read.parquet(f"{base}/rejected").collect()} == bad
     again = take_in_records(spark, str(drop), base)
     assert sorted(again.collect()) == sorted(rows)
+
+
+def test_lines_are_parsed_once(spark, tmp_path, capsys):
+    file_lines(spark, str(tmp_path)).where("record IS NOT NULL").select("file_name", "record.*").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
