@@ -15,18 +15,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Baskets of a block, where they are packed as they come.
+_BLOCK = 1 << 18
+
+
+def _bits(held: pa.Array, items: pa.Array) -> np.ndarray:
+    """A line of bits per item, with a bit for each of the lists in ``held``."""
+    at = pc.index_in(held.flatten(), value_set=items)
+    basket = pc.list_parent_indices(held).filter(at.is_valid())
+    # Baskets that fill up the last word hold nothing.
+    holds = np.zeros((len(items), -(-len(held) // 64) * 64), bool)
+    holds[at.drop_null().to_numpy(), basket.to_numpy()] = True
+    return np.packbits(holds, axis=1)
+
+
 def basket_blocks(baskets: DataFrame, items: list[str], blocks: int) -> DataFrame:
     """``n, n_items, bits``: the baskets (one column of item lists) dealt evenly over ``blocks`` blocks."""
     def pack(batches):
         packed, n = [], 0
         for batch in batches:
             held = batch.column(0)
-            at = pc.index_in(held.flatten(), value_set=pa.array(items, held.type.value_type))
-            basket = pc.list_parent_indices(held).filter(at.is_valid())
-            # Baskets that fill up the last word hold nothing.
-            holds = np.zeros((len(items), -(-len(held) // 64) * 64), bool)
-            holds[at.drop_null().to_numpy(), basket.to_numpy()] = True
-            packed.append(np.packbits(holds, axis=1))
+            packed.append(_bits(held, pa.array(items, held.type.value_type)))
             n += len(held)
         if n:
             bits = np.concatenate(packed, axis=1).tobytes()
@@ -34,6 +43,27 @@ def basket_blocks(baskets: DataFrame, items: list[str], blocks: int) -> DataFram
     return baskets.repartition(blocks).mapInArrow(pack, "n bigint, n_items bigint, bits binary")
 
 
+def weighted_blocks(baskets: DataFrame, items: list[str]) -> DataFrame:
+    """``weight, n_items, bits``: the baskets (item lists and a whole number that each counts for)
+    packed where they are, in blocks of one weight."""
+    def block(weight, packed):
+        bits = np.concatenate(packed, axis=1).tobytes()
+        return pa.RecordBatch.from_pydict({"weight": pa.array([weight], pa.int64()), "n_items": [len(items)], "bits": [bits]})
+
+    def pack(batches):
+        waiting = {}
+        for batch in batches:
+            held, weights = batch.columns
+            for weight in weights.unique().to_pylist():
+                packed = waiting.setdefault(weight, [])
+                packed.append(_bits(held.filter(pc.equal(weights, weight)), pa.array(items, held.type.value_type)))
+                if sum(bits.shape[1] for bits in packed) * 8 >= _BLOCK:
+                    yield block(weight, waiting.pop(weight))
+        for weight, packed in waiting.items():
+            yield block(weight, packed)
+    return baskets.mapInArrow(pack, "weight bigint, n_items bigint, bits binary")
+
+
 def _over_blocks(blocks: DataFrame, items: list[str], count: Callable) -> DataFrame:
     """``items, freq, least`` of what ``count`` yields of each block: places in ``items``, and two numbers.
 
@@ -75,12 +105,13 @@ def frequent_by_block(blocks: DataFrame, items: list[str], least: int, total: in
 
 
 def count_in_blocks(blocks: DataFrame, items: list[str], sets: DataFrame) -> DataFrame:
-    """``items, freq, least``: how many baskets of each block hold each of the ``sets`` (items); ``least`` is 0."""
+    """``items, freq, least``: how many baskets of each block hold each of the ``sets`` (items), times
+    the block's weight if it has one; ``least`` is 0."""
     def count(row, words):
         place = {item: i for i, item in enumerate(items)}
         for found in row["sets"]:
             places = [place[item] for item in found]
             held = np.bitwise_and.reduce(words[places])
-            yield places, int(np.bitwise_count(held).sum(dtype=np.int64)), 0
+            yield places, int(np.bitwise_count(held).sum(dtype=np.int64)) * row.get("weight", 1), 0
     some = sets.groupBy(F.pmod(F.xxhash64("items"), F.lit(16))).agg(F.collect_list("items").alias("sets"))
     return _over_blocks(blocks.crossJoin(some.select("sets")), items, count)

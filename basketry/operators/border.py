@@ -11,26 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small, materialize
+from ..session import materialize
+from .basket_blocks import count_in_blocks, weighted_blocks
 from .mining import min_count, mine_itemsets
 
 
-def _lists(baskets: DataFrame) -> DataFrame:
-    """``held, weight``: distinct item lists and how many baskets have each (or gain and lose it)."""
-    weight = F.col("weight") if "weight" in baskets.columns else F.lit(1)
-    held = F.array_sort(F.array_distinct(F.array_compact("items")))
-    return baskets.select(held.alias("held"), weight.alias("w")).groupBy("held").agg(F.sum("w").alias("weight")).where("weight <> 0")
+def _item_counts(baskets: DataFrame) -> DataFrame:
+    """``items, freq`` of every single item in ``baskets`` (items, weight)."""
+    return (baskets.select("weight", F.explode(F.array_distinct(F.array_compact("items"))).alias("item"))
+            .groupBy("item").agg(F.sum("weight").cast("bigint").alias("freq")).select(F.array("item").alias("items"), "freq"))
 
 
 def count_sets(sets: DataFrame, baskets: DataFrame) -> DataFrame:
-    """``items, freq`` of the given non-empty ``sets`` (items) that occur in ``baskets`` (items, weight).
+    """``items, freq`` of the given non-empty ``sets`` (items) in ``baskets`` (items, weight).
 
-    A set is looked for in the lists that hold its last item; the others are checked in place.
+    Sets of several items are counted in blocks of bits.  Every part of them is frequent,
+    which bounds the number of their items; single items may be any number.
     """
-    lists = _lists(baskets).select("held", "weight", F.explode("held").alias("last"))
-    wanted = broadcast_if_small(materialize(sets.select("items", F.element_at("items", -1).alias("last"))))
-    return (lists.join(wanted, "last").where(F.size(F.array_except("items", "held")) == 0)
-            .groupBy("items").agg(F.sum("weight").cast("bigint").alias("freq")))
+    if "weight" not in baskets.columns:
+        baskets = baskets.withColumn("weight", F.lit(1))
+    single = F.size("items") == 1
+    found = _item_counts(baskets).join(sets.where(single), "items", "left_semi")
+    several = sets.where(~single)
+    items = sorted(r["item"] for r in several.select(F.explode("items").alias("item")).distinct().collect())
+    if not items:
+        return found
+    blocks = materialize(weighted_blocks(baskets.select("items", F.col("weight").cast("bigint")), items))
+    return found.unionByName(count_in_blocks(blocks, items, several).groupBy("items").agg(F.sum("freq").alias("freq")))
 
 
 def next_sets(frequent: DataFrame) -> DataFrame:
@@ -60,9 +67,8 @@ def _settle(counted: DataFrame, baskets: DataFrame, least: int) -> DataFrame:
 def count_with_border(baskets: DataFrame, min_support: float) -> DataFrame:
     """``items, freq`` of the frequent sets of ``baskets`` (items) and of their border."""
     mined = mine_itemsets(baskets, min_support)
-    singles = _lists(baskets).select("weight", F.explode("held").alias("item")).groupBy("item").agg(F.sum("weight").alias("freq"))
-    counted = singles.select(F.array("item").alias("items"), F.col("freq").cast("bigint").alias("freq")).unionByName(
-        mined.itemsets.where("size > 1").select("items", "freq"))
+    singles = _item_counts(baskets.withColumn("weight", F.lit(1)))
+    counted = singles.unionByName(mined.itemsets.where("size > 1").select("items", "freq"))
     return _settle(materialize(counted), baskets, mined.threshold)
 
 
@@ -74,7 +80,7 @@ def update_with_border(counted: DataFrame, gone: DataFrame, new: DataFrame, bask
     changes = materialize(changes)
     # Items met for the first time were in no basket before.
     seen = changes.select(F.explode(F.array_compact("items")).alias("item")).distinct().select(F.array("item").alias("items"))
-    known = counted.unionByName(seen.join(counted, "items", "left_anti").withColumn("freq", F.lit(0).cast("bigint")))
+    known = materialize(counted.unionByName(seen.join(counted, "items", "left_anti").withColumn("freq", F.lit(0).cast("bigint"))))
     moved = count_sets(known.select("items"), changes).withColumnRenamed("freq", "change")
     after = known.join(moved, "items", "left").select("items", (F.col("freq") + F.coalesce("change", F.lit(0))).alias("freq"))
     return _settle(materialize(after), baskets, min_count(min_support, baskets.count()))
